@@ -162,3 +162,16 @@ def file_topic_file_enrich(
     exported = read_topic(spark, store, "results").select(decode_utf8("value").alias("line"))
     write_lines(exported, f"{work_dir}/output", RESULT_HEADER)
     return read_topic(spark, store, "results").select(decode_utf8("value").alias("line"))
+
+
+def lookup_failure_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score the distinct queries of the request files that have no recorded
+    reply yet, with a failure model learned from the recorded replies."""
+    from linesmith.operators import model
+
+    replies = tables.service_replies(spark, tables_dir)
+    fitted = model.train(replies)
+    queries = kept_requests(spark, tables_dir).select("query").distinct().join(
+        replies.select("query"), "query", "left_anti"
+    )
+    return model.score(fitted, queries)
