@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 # and underscore (Java's non-Unicode \W).
 TOKEN_DELIMITER = "[^A-Za-z0-9_]+"
 
-_EMPTY_STRING_ARRAY = F.array().cast("array<string>")
+
+
+def _no_strings() -> Column:
+    return F.array().cast("array<string>")
 
 
 def _col(c: Column | str) -> Column:
@@ -50,7 +53,7 @@ def split_fields(text: Column | str, sep: str = ",") -> Column:
     rest = F.rtrim(t, F.lit(sep))
     return (
         F.when(t == "", F.array(F.lit("")))
-        .when(rest == "", _EMPTY_STRING_ARRAY)
+        .when(rest == "", _no_strings())
         .otherwise(F.split(rest, _regex_literal(sep), -1))
     )
 
@@ -64,9 +67,9 @@ def split_tokens(text: Column | str) -> Column:
     t = _col(text)
     rest = F.regexp_replace(t, TOKEN_DELIMITER + "\\z", "")
     return (
-        F.when(t.isNull(), _EMPTY_STRING_ARRAY)
+        F.when(t.isNull(), _no_strings())
         .when(t == "", F.array(F.lit("")))
-        .when(rest == "", _EMPTY_STRING_ARRAY)
+        .when(rest == "", _no_strings())
         .otherwise(F.split(rest, TOKEN_DELIMITER, -1))
     )
 
