@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from linesmith import fs
 from linesmith.config import ship_package
@@ -80,7 +81,7 @@ def distinct_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def normalize_text(s: pd.Series) -> pd.Series:
     """Unicode NFC, lower case (no locale), outer white space removed, inner
     runs of white space as one space."""
