@@ -57,6 +57,11 @@ def heavy_hitters(tokens: DataFrame, col: str, phi: float) -> DataFrame:
 
 
 def distinct_estimate(col: str, lg_entries: int = 14):
-    """Theta-sketch estimate of distinct values: exact below 2^lg_entries
-    values, about 1/sqrt(2^lg_entries) relative error above."""
-    return F.theta_sketch_estimate(F.theta_sketch_agg(F.col(col), lg_entries)).cast("long")
+    """Theta-sketch estimate of distinct non-null values: exact below
+    2^lg_entries values, about 1/sqrt(2^lg_entries) relative error above.
+
+    Sketches skip empty strings, so every value is prefixed with one fixed
+    character first; the empty string is then counted like any other value.
+    """
+    tagged = F.concat(F.lit("v"), F.col(col).cast("string"))
+    return F.theta_sketch_estimate(F.theta_sketch_agg(tagged, lg_entries)).cast("long")
