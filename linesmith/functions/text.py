@@ -26,12 +26,14 @@ def _col(c: Column | str) -> Column:
 
 def drop_trailing_cr(line: Column | str) -> Column:
     """Remove one trailing carriage return, as left by CRLF line endings."""
-    return F.regexp_replace(_col(line), "\r\\z", "")
+    t = _col(line)
+    return F.when(t.endswith("\r"), F.substring(t, F.lit(1), F.length(t) - 1)).otherwise(t)
 
 
 def strip_bom(line: Column | str) -> Column:
     """Remove a leading byte-order mark (U+FEFF)."""
-    return F.regexp_replace(_col(line), "^\ufeff", "")
+    t = _col(line)
+    return F.when(t.startswith("\ufeff"), F.substring(t, F.lit(2), F.length(t))).otherwise(t)
 
 
 def clean_line(line: Column | str, line_no: Column | str | None = None) -> Column:
@@ -63,14 +65,26 @@ def split_tokens(text: Column | str) -> Column:
 
     An empty text gives one empty token, a leading delimiter a leading empty
     token, a text of only delimiters no token, and null no token.
+
+    One regex split does the work: delimiter runs are merged, so the split
+    ends in at most one empty token, or is ``["", ""]`` for a text made only
+    of delimiters; both are trimmed by slicing. The split is bound once as a
+    lambda variable so it is not evaluated again for each reference.
     """
     t = _col(text)
-    rest = F.regexp_replace(t, TOKEN_DELIMITER + "\\z", "")
+
+    def trim(parts: Column) -> Column:
+        n = F.size(parts)
+        return (
+            F.when(F.element_at(parts, -1) != "", parts)
+            .when((n == 2) & (F.element_at(parts, 1) == ""), _no_strings())
+            .otherwise(F.slice(parts, 1, n - 1))
+        )
+
     return (
         F.when(t.isNull(), _no_strings())
         .when(t == "", F.array(F.lit("")))
-        .when(rest == "", _no_strings())
-        .otherwise(F.split(rest, TOKEN_DELIMITER, -1))
+        .otherwise(F.element_at(F.transform(F.array(F.split(t, TOKEN_DELIMITER, -1)), trim), 1))
     )
 
 

@@ -73,12 +73,18 @@ def run_incremental_dedup(
 
 
 def incremental_dedup_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Candidate rows read and rows written by one deduplication run."""
-    lines = tables.basket_lines(spark, tables_dir)
+    """Candidate rows read and rows written by one deduplication run.
+
+    The run uses its own session on the same application: observed metrics
+    register an observation manager on the session, and a session holding
+    one cannot serialize some later plans (Spark ML transforms among them).
+    """
+    run_session = spark.newSession()
+    lines = tables.basket_lines(run_session, tables_dir)
     role = ops.role_of("file")
     out_dir = config.run_dir(spark, "incremental-dedup")
     counts = run_incremental_dedup(
-        spark, lines.where(role == "baseline"), lines.where(role == "candidate"),
+        run_session, lines.where(role == "baseline"), lines.where(role == "candidate"),
         f"{out_dir}/new_orders.csv.gz", mode="drop",
     )
     return spark.createDataFrame(

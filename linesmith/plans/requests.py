@@ -141,10 +141,21 @@ def hot_requesters(spark: SparkSession, tables_dir: str, min_share: float = 0.01
 def query_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lower-cased query tokens: occurrences and the lines whose query holds each."""
     kept = kept_requests(spark, tables_dir)
-    per_line = kept.select("file", "line_no", F.explode(token_array("query", lower=True)).alias("word")).groupBy(
-        "word", "file", "line_no"
-    ).agg(F.count("*").alias("n"))
-    return per_line.groupBy("word").agg(F.sum("n").alias("count"), F.count("*").alias("queries"))
+    return per_line_counts(kept.select(token_array("query", lower=True).alias("items")), "word").withColumnRenamed(
+        "occurrences", "count"
+    ).withColumnRenamed("lines", "queries")
+
+
+def per_line_counts(df: DataFrame, item_col: str) -> DataFrame:
+    """``item, occurrences, lines`` from one array of items per line.
+
+    Each line contributes one row per distinct item with its multiplicity,
+    so both counts come from a single partially aggregated shuffle.
+    """
+    per_line = df.select(F.explode(F.array_distinct("items")).alias(item_col), "items").select(
+        item_col, F.size(F.filter("items", lambda x: x == F.col(item_col))).alias("n")
+    )
+    return per_line.groupBy(item_col).agg(F.sum("n").alias("occurrences"), F.count("*").alias("lines"))
 
 
 def top_query_words(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
@@ -165,15 +176,8 @@ def unknown_query_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Query words (split at runs of spaces) missing from the word vocabulary."""
     kept = kept_requests(spark, tables_dir)
     trimmed = F.regexp_replace("query", r"^\s+|\s+$", "")
-    words = kept.select("file", "line_no", F.explode(F.split(trimmed, " +")).alias("word")).where(
-        F.col("word") != ""
-    )
-    per_word = (
-        words.groupBy("word", "file", "line_no")
-        .agg(F.count("*").alias("n"))
-        .groupBy("word")
-        .agg(F.sum("n").alias("occurrences"), F.count("*").alias("lines"))
-    )
+    words = F.filter(F.split(trimmed, " +"), lambda w: w != "")
+    per_word = per_line_counts(kept.select(words.alias("items")), "word")
     vocab = tables.word_list(spark, tables_dir).select("word").distinct()
     return per_word.join(vocab, "word", "left_anti")
 
