@@ -330,6 +330,13 @@ SELECT id,
 FROM ids, names n, words w
 """
 
+HOT_PRODUCTS_SQL = f"""
+WITH {ORDER_CTE},
+per AS (SELECT f[3] AS tpnb, count(*) AS rows, count(DISTINCT order_key) AS distinct_keys FROM rows GROUP BY f[3])
+SELECT tpnb, rows, distinct_keys, rows / (SELECT count(*) FROM rows)::DOUBLE AS share FROM per
+WHERE rows / (SELECT count(*) FROM rows)::DOUBLE >= 0.01
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "parse_requests": PARSE_REQUESTS_SQL,
     "split_request_fields": SPLIT_REQUEST_FIELDS_SQL,
@@ -365,4 +372,5 @@ ORACLE_SQL: dict[str, str] = {
     "topic_late_records": TOPIC_LATE_RECORDS_SQL,
     "topic_resent_records": TOPIC_RESENT_RECORDS_SQL,
     "generate_requests": GENERATE_REQUESTS_SQL,
+    "hot_products": HOT_PRODUCTS_SQL,
 }

@@ -175,3 +175,23 @@ def lookup_failure_model(spark: SparkSession, tables_dir: str) -> DataFrame:
         replies.select("query"), "query", "left_anti"
     )
     return model.score(fitted, queries)
+
+
+LATENCY_PROBABILITIES = (0.5, 0.9, 0.99)
+
+
+def service_latency_profile(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Per reply status (null: no response): replies, and latency quantiles in
+    milliseconds, to size the client's timeout and concurrency."""
+    replies = tables.service_replies(spark, tables_dir)
+    probs = F.array(*[F.lit(p) for p in LATENCY_PROBABILITIES])
+    per_status = replies.groupBy("status").agg(
+        F.count("*").alias("replies"),
+        F.count("latency_ms").alias("timed_replies"),
+        F.percentile_approx("latency_ms", probs, accuracy).alias("q"),
+        F.max("latency_ms").alias("max_ms"),
+    )
+    return per_status.select(
+        "status", "replies", "timed_replies",
+        F.col("q")[0].alias("p50_ms"), F.col("q")[1].alias("p90_ms"), F.col("q")[2].alias("p99_ms"), "max_ms",
+    )

@@ -184,3 +184,16 @@ def new_orders_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     return new.select(field(fields, 3).alias("tpnb"), qty.alias("qty")).groupBy("tpnb").agg(
         F.count("*").alias("new_keys"), F.coalesce(F.sum("qty"), F.lit(0)).cast("bigint").alias("new_units")
     )
+
+
+def hot_products(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Products (``tpnb``, field 3) holding at least ``min_share`` of all order
+    rows, with their distinct order keys: the key skew an order job must plan for."""
+    rows = keyed_rows(spark, tables_dir)
+    total = rows.agg(F.count("*")).scalar()
+    per = rows.groupBy(field("fields", 3).alias("tpnb")).agg(
+        F.count("*").alias("rows"), F.count_distinct("order_key").alias("distinct_keys")
+    )
+    return per.select("tpnb", "rows", "distinct_keys", (F.col("rows") / total).alias("share")).where(
+        F.col("share") >= min_share
+    )

@@ -44,6 +44,7 @@ JOBS = {
     "topic_late_records": topics.topic_late_records,
     "topic_resent_records": topics.topic_resent_records,
     "generate_requests": generate.generate_requests,
+    "hot_products": orders.hot_products,
 }
 
 
