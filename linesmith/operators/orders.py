@@ -66,17 +66,29 @@ def smallest_per_key(rows: DataFrame, keys: list[str] | None = None) -> DataFram
     return rows.groupBy(*keys).agg(F.min("fields").alias("fields"))
 
 
+def absent_keys(rows: DataFrame, held: DataFrame, value_col: str) -> DataFrame:
+    """Rows (one per ``order_key``) whose key ``held`` lacks.
+
+    The join condition also reads the aggregated ``value_col``; without it
+    Catalyst pushes the anti join below the per-key aggregation, which would
+    shuffle every raw candidate row (hot keys included) into a sort-merge
+    join whenever the baseline is too large to broadcast. Kept after the
+    aggregation, both sides are one row per key and already hash-partitioned
+    by it, so the join adds no exchange and has no skew.
+    """
+    cond = (rows["order_key"] == held["order_key"]) & rows[value_col].isNotNull()
+    return rows.join(held, cond, "left_anti")
+
+
 def new_orders(baseline: DataFrame, candidate: DataFrame) -> DataFrame:
     """``order_key, line`` for every candidate key no baseline row has.
 
-    Both sides are reduced to one row per key before they meet, so the anti
-    join is skew-free and reuses the aggregation's hash partitioning.
+    Both sides are reduced to one row per key before they meet (partial
+    aggregation first), so the anti join is skew-free.
     """
     best = smallest_per_key(candidate)
     held = baseline.select("order_key").distinct()
-    return best.join(held, "order_key", "left_anti").select(
-        "order_key", F.array_join("fields", ",").alias("line")
-    )
+    return absent_keys(best, held, "fields").select("order_key", F.array_join("fields", ",").alias("line"))
 
 
 def merge_into_baseline(baseline: DataFrame, candidate: DataFrame) -> DataFrame:
@@ -103,7 +115,7 @@ def first_delivery_per_key(baseline: DataFrame, candidate: DataFrame) -> DataFra
     """
     best = candidate.groupBy("order_key").agg(F.min(F.struct("file", "fields")).alias("_best"))
     held = baseline.select("order_key").distinct()
-    return best.join(held, "order_key", "left_anti").select(
+    return absent_keys(best, held, "_best").select(
         F.col("_best.file").alias("file"), "order_key", F.array_join("_best.fields", ",").alias("line")
     )
 

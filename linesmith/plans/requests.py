@@ -149,8 +149,9 @@ def query_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def per_line_counts(df: DataFrame, item_col: str) -> DataFrame:
     """``item, occurrences, lines`` from one array of items per line.
 
-    Each line contributes one row per distinct item with its multiplicity,
-    so both counts come from a single partially aggregated shuffle.
+    Each line contributes one row per distinct item with its multiplicity
+    in the line, so both counts come from a single partially aggregated
+    shuffle. The multiplicity scan is quadratic only in the items of one line.
     """
     per_line = df.select(F.explode(F.array_distinct("items")).alias(item_col), "items").select(
         item_col, F.size(F.filter("items", lambda x: x == F.col(item_col))).alias("n")
