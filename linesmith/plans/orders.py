@@ -118,9 +118,9 @@ def incremental_dedup_series(spark: SparkSession, tables_dir: str, output_dir: s
     done = [n for n in fs.list_names(spark, output_dir) if n.startswith("delivery=")]
     if done:
         earlier = spark.read.parquet(*[f"{output_dir}/{n}" for n in done])
-        finished = [r.file for r in earlier.select("file").distinct().collect()]
+        finished = earlier.select("file").distinct()
         baseline = baseline.select("order_key").unionByName(earlier.select("order_key"))
-        candidate = candidate.where(~F.col("file").isin(finished))
+        candidate = candidate.join(finished, "file", "left_anti")
     out = ops.first_delivery_per_key(baseline, candidate)
     out.withColumn("delivery", F.regexp_replace("file", "[^A-Za-z0-9._-]", "_")).write.mode("append").partitionBy(
         "delivery"

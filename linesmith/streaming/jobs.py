@@ -60,6 +60,8 @@ def enrich_topic(
     stream = read_topic_stream(spark, source, in_topic)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        if quarantine_dir is not None:
+            batch = batch.persist()
         text = decode_utf8("value")
         fields = split_fields(text)
         parsed = batch.select(
@@ -72,6 +74,8 @@ def enrich_topic(
         kept = req.enforce_mode(parsed, F.col("n_fields") < 2, mode, "topic record")
         out = service.answer(kept).select(F.concat_ws(",", "name", results_from("status", "body")).alias("value"))
         publish(out, sink, out_topic, batch_id=batch_id)
+        if quarantine_dir is not None:
+            batch.unpersist()
 
     return _each_batch(stream, per_batch, checkpoint, once=once)
 
@@ -128,10 +132,13 @@ def word_count(
     counts = running_word_counts(read_topic_stream(spark, source, in_topic))
 
     def per_batch(changed: DataFrame, batch_id: int) -> None:
+        if table_dir is not None:
+            changed = changed.persist()
         publish(changed.select(F.col("word").alias("key"), long_to_bytes("count").alias("value")), sink, out_topic,
                 batch_id=batch_id)
         if table_dir is not None:
-            keyed_table.upsert(changed, table_dir, batch_id)
+            keyed_table.upsert(changed, table_dir, batch_id, ["word"])
+            changed.unpersist()
 
     return _each_batch(counts, per_batch, checkpoint, output_mode="update", once=once)
 
@@ -153,7 +160,7 @@ def dedup_values(
     best = stream.groupBy("value").agg(F.min(F.struct("timestamp", "partition", "offset")).alias("first"))
     changed = best.select("value", F.col("first.partition").alias("partition"), F.col("first.offset").alias("offset"),
                           F.col("first.timestamp").alias("timestamp"))
-    return _each_batch(changed, lambda b, i: keyed_table.upsert(b, table_dir, i), checkpoint,
+    return _each_batch(changed, lambda b, i: keyed_table.upsert(b, table_dir, i, ["value"]), checkpoint,
                        output_mode="update", once=once)
 
 
@@ -245,6 +252,6 @@ def stream_incremental_dedup(
         earlier = keyed_table.read(batch.sparkSession, accepted_dir, ["order_key"], below=batch_id)
         if earlier is not None:
             known = known.unionByName(earlier.select("order_key"))
-        keyed_table.upsert(order_ops.first_delivery_per_key(known, rows), accepted_dir, batch_id)
+        keyed_table.upsert(order_ops.first_delivery_per_key(known, rows), accepted_dir, batch_id, ["order_key"])
 
     return _each_batch(candidate_stream, per_batch, checkpoint, once=once)

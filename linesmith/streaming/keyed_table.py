@@ -15,10 +15,21 @@ from pyspark.sql import functions as F
 from linesmith import fs
 
 
-def upsert(batch: DataFrame, table_dir: str, batch_id: int) -> None:
+# Batch folders after the latest snapshot that trigger a compaction.
+COMPACT_EVERY = 32
+
+
+def upsert(batch: DataFrame, table_dir: str, batch_id: int, keys: list[str] | None = None,
+           compact_every: int = COMPACT_EVERY) -> None:
+    """Write one batch's changed rows; with ``keys``, compact every
+    ``compact_every`` batches so reads stay bounded."""
     batch.withColumn("_batch", F.lit(int(batch_id)).cast("long")).write.mode("overwrite").parquet(
         f"{table_dir}/batch-{int(batch_id):012d}"
     )
+    if keys is not None:
+        spark = batch.sparkSession
+        if len(_parts(spark, table_dir)) > compact_every:
+            compact(spark, table_dir, keys)
 
 
 def _parts(spark: SparkSession, table_dir: str, below: int | None = None) -> list[str]:
