@@ -330,6 +330,26 @@ SELECT id,
 FROM ids, names n, words w
 """
 
+DEDUP_FILE_TO_TOPIC_SQL = f"""
+WITH {REQUEST_CTE}
+SELECT DISTINCT text AS value FROM req WHERE text <> 'name,query'
+"""
+
+FILE_TOPIC_FILE_ENRICH_SQL = f"""
+WITH {REQUEST_CTE},
+lines AS (SELECT DISTINCT text, f[1] AS name, f[2] AS query FROM req WHERE text <> 'name,query' AND len(f) >= 2),
+asked AS (SELECT DISTINCT query FROM lines),
+{SERVICE_CTE}
+SELECT l.name || ',' || r.results AS line FROM lines l JOIN results r USING (query)
+"""
+
+PARSE_BASKET_LINES_SQL = f"""
+WITH {ORDER_CTE}
+SELECT file, line_no, role, f AS fields, f[1] AS basket_id, f[2] AS quantity, f[3] AS tpnb,
+       f[4] AS regular_product_price, f[5] AS total_price_with_discount, f[6] AS ad_id, f[7] AS order_timestamp
+FROM ord
+"""
+
 HOT_PRODUCTS_SQL = f"""
 WITH {ORDER_CTE},
 per AS (SELECT f[3] AS tpnb, count(*) AS rows, count(DISTINCT order_key) AS distinct_keys FROM rows GROUP BY f[3])
@@ -373,4 +393,7 @@ ORACLE_SQL: dict[str, str] = {
     "topic_resent_records": TOPIC_RESENT_RECORDS_SQL,
     "generate_requests": GENERATE_REQUESTS_SQL,
     "hot_products": HOT_PRODUCTS_SQL,
+    "dedup_file_to_topic": DEDUP_FILE_TO_TOPIC_SQL,
+    "file_topic_file_enrich": FILE_TOPIC_FILE_ENRICH_SQL,
+    "parse_basket_lines": PARSE_BASKET_LINES_SQL,
 }
