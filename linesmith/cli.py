@@ -32,7 +32,7 @@ from linesmith.plans.topics import export_topic
 from linesmith.schemas import REQUEST_HEADER, RESULT_HEADER
 from linesmith.sinks.text import write_lines
 from linesmith.sinks.topics import publish
-from linesmith.sources.text_files import read_lines, read_numbered_lines
+from linesmith.sources.text_files import read_numbered_lines
 from linesmith.sources.topics import TopicStore, read_topic
 from linesmith.streaming import jobs
 
@@ -132,8 +132,7 @@ def run(spark: SparkSession, argv: list[str]) -> dict:
         return {}
     if args.command == "incremental-dedup":
         return run_incremental_dedup(
-            spark, read_lines(spark, args.baseline), read_lines(spark, args.candidate), args.output,
-            mode=args.mode, single_file=not args.sharded,
+            spark, args.baseline, args.candidate, args.output, mode=args.mode, single_file=not args.sharded
         )
     if args.command == "file-to-topic":
         values = req.request_texts(read_numbered_lines(spark, args.input)).distinct()

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import Union
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ from linesmith.operators import orders as ops
 from linesmith.schemas import ORDER_HEADER
 from linesmith.sinks.text import write_lines
 from linesmith.sources import tables
+from linesmith.sources.text_files import read_lines
 
 
 def keyed_rows(spark: SparkSession, tables_dir: str, mode: str = "drop") -> DataFrame:
@@ -55,37 +59,52 @@ def incremental_dedup(
     return out
 
 
+OrderInput = Union[str, list, Callable[[SparkSession], DataFrame]]
+
+
+def _order_lines(session: SparkSession, source: OrderInput) -> DataFrame:
+    if callable(source):
+        return source(session)
+    return read_lines(session, source)
+
+
 def run_incremental_dedup(
-    spark: SparkSession, baseline_lines: DataFrame, candidate_lines: DataFrame, output: str,
+    spark: SparkSession, baseline: OrderInput, candidate: OrderInput, output: str,
     *, mode: str = "fail", single_file: bool = True,
 ) -> dict:
     """The order deduplication job: write the new rows and report the counts.
 
-    Both counts are observed on the run that writes the file: candidate rows
-    read (after headers and, in ``drop`` mode, short rows) and rows written.
+    ``baseline`` and ``candidate`` are order files (a path, glob or list, gzip
+    by their ``.gz`` name) or a function that loads the lines (``file``,
+    ``line``) in a given session. Both counts are observed on the run that
+    writes the file: candidate rows read (after headers and, in ``drop``
+    mode, short rows) and rows written.
+
+    The run uses its own session on the same application: observed metrics
+    register an observation manager on a session, and a session holding one
+    can no longer be serialized into some later plans (Spark ML functions
+    among them), so the caller's session is kept free of it.
     """
-    base = ops.keyed_orders(baseline_lines, mode)
+    run_session = spark.newSession()
+    base = ops.keyed_orders(_order_lines(run_session, baseline), mode)
     cand_obs, out_obs = Observation("candidates"), Observation("written")
-    cand = ops.keyed_orders(candidate_lines, mode).observe(cand_obs, F.count(F.lit(1)).alias("rows"))
+    cand = ops.keyed_orders(_order_lines(run_session, candidate), mode).observe(
+        cand_obs, F.count(F.lit(1)).alias("rows")
+    )
     out = ops.new_orders(base, cand).observe(out_obs, F.count(F.lit(1)).alias("rows"))
     write_lines(out, output, ORDER_HEADER, single_file=single_file, compression="gzip")
     return {"candidate_rows": cand_obs.get["rows"], "output_rows": out_obs.get["rows"]}
 
 
 def incremental_dedup_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Candidate rows read and rows written by one deduplication run.
+    """Candidate rows read and rows written by one deduplication run."""
+
+    def side(role: str):
+        return lambda session: tables.basket_lines(session, tables_dir).where(ops.role_of("file") == role)
 
-    The run uses its own session on the same application: observed metrics
-    register an observation manager on the session, and a session holding
-    one cannot serialize some later plans (Spark ML transforms among them).
-    """
-    run_session = spark.newSession()
-    lines = tables.basket_lines(run_session, tables_dir)
-    role = ops.role_of("file")
     out_dir = config.run_dir(spark, "incremental-dedup")
     counts = run_incremental_dedup(
-        run_session, lines.where(role == "baseline"), lines.where(role == "candidate"),
-        f"{out_dir}/new_orders.csv.gz", mode="drop",
+        spark, side("baseline"), side("candidate"), f"{out_dir}/new_orders.csv.gz", mode="drop"
     )
     return spark.createDataFrame(
         [(int(counts["candidate_rows"]), int(counts["output_rows"]))], "candidate_rows bigint, output_rows bigint"

@@ -42,11 +42,13 @@ def test_incremental_dedup_fixture(spark, tables_dir):
     }
 
 
+def _side(folder, role):
+    return lambda s: s.read.parquet(f"{folder}/basket_lines.parquet").where(ops.role_of("file") == role)
+
+
 def test_counts_are_observed_on_the_writing_run(spark, tables_dir, tmp_dir):
-    lines = spark.read.parquet(f"{tables_dir}/basket_lines.parquet")
-    role = ops.role_of("file")
     out = os.path.join(tmp_dir, "new.csv.gz")
-    counts = orders.run_incremental_dedup(spark, lines.where(role == "baseline"), lines.where(role == "candidate"), out)
+    counts = orders.run_incremental_dedup(spark, _side(tables_dir, "baseline"), _side(tables_dir, "candidate"), out)
     assert counts == {"candidate_rows": 5, "output_rows": 3}
     with gzip.open(out, "rt", encoding="utf-8") as f:
         written = f.read().split("\n")
@@ -54,14 +56,13 @@ def test_counts_are_observed_on_the_writing_run(spark, tables_dir, tmp_dir):
 
 
 def test_empty_baseline_and_empty_candidate(spark, tmp_dir):
-    lines = _lines(spark, [(BASE, [ORDER_HEADER]), (CAND, CANDIDATE)])
-    role = ops.role_of("file")
+    a = write_tables(spark, f"{tmp_dir}/a", basket_lines=_lines(spark, [(BASE, [ORDER_HEADER]), (CAND, CANDIDATE)]))
     out = os.path.join(tmp_dir, "a.csv.gz")
-    got = orders.run_incremental_dedup(spark, lines.where(role == "baseline"), lines.where(role == "candidate"), out)
+    got = orders.run_incremental_dedup(spark, _side(a, "baseline"), _side(a, "candidate"), out)
     assert got == {"candidate_rows": 5, "output_rows": 4}
-    lines = _lines(spark, [(BASE, BASELINE), (CAND, [ORDER_HEADER])])
+    b = write_tables(spark, f"{tmp_dir}/b", basket_lines=_lines(spark, [(BASE, BASELINE), (CAND, [ORDER_HEADER])]))
     out = os.path.join(tmp_dir, "b.csv.gz")
-    got = orders.run_incremental_dedup(spark, lines.where(role == "baseline"), lines.where(role == "candidate"), out)
+    got = orders.run_incremental_dedup(spark, _side(b, "baseline"), _side(b, "candidate"), out)
     assert got == {"candidate_rows": 0, "output_rows": 0}
     with gzip.open(out, "rt", encoding="utf-8") as f:
         assert f.read() == ORDER_HEADER + "\n"
