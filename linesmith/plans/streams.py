@@ -92,8 +92,8 @@ def word_count_table_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_dedup_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct non-null value of ``request_feed`` with its first record."""
-    base, _ = _run(spark, "stream-dedup")
-    jobs.dedup_values(spark, table_topics(tables_dir), f"{base}/table", f"{base}/checkpoint")
+    base, sink = _run(spark, "stream-dedup")
+    jobs.dedup_values(spark, table_topics(tables_dir), f"{base}/table", f"{base}/checkpoint", sink=sink)
     return keyed_table.read(spark, f"{base}/table", ["value"]).select("value", "partition", "offset")
 
 

@@ -147,21 +147,43 @@ def word_count(
 
 def dedup_values(
     spark: SparkSession, source: TopicStore, table_dir: str, checkpoint: str, *,
-    in_topic: str = "request_feed", once: bool = True,
+    in_topic: str = "request_feed", sink: TopicStore | None = None, out_topic: str = "request_feed_distinct",
+    once: bool = True,
 ) -> StreamingQuery:
-    """Remember each distinct non-null value with its first record.
+    """Emit each distinct non-null value once and remember its first record.
 
     The first record is the one with the earliest timestamp, then the
-    smaller partition and offset. The state store keeps the best record per
-    value; each micro-batch upserts the values it changed into ``table_dir``.
+    smaller partition and offset. The state store keeps, per value, the best
+    record and the micro-batch time it was first seen; each micro-batch
+    upserts the values it changed into ``table_dir`` and, with ``sink``,
+    publishes the values first seen in it (null key) - once per value, also
+    across restarts.
     """
     _use_rocksdb(spark)
-    stream = read_topic_stream(spark, source, in_topic).where(F.col("value").isNotNull())
-    best = stream.groupBy("value").agg(F.min(F.struct("timestamp", "partition", "offset")).alias("first"))
-    changed = best.select("value", F.col("first.partition").alias("partition"), F.col("first.offset").alias("offset"),
-                          F.col("first.timestamp").alias("timestamp"))
-    return _each_batch(changed, lambda b, i: keyed_table.upsert(b, table_dir, i, ["value"]), checkpoint,
-                       output_mode="update", once=once)
+    stream = (
+        read_topic_stream(spark, source, in_topic)
+        .where(F.col("value").isNotNull())
+        .withColumn("seen_at", F.current_timestamp())
+    )
+    best = stream.groupBy("value").agg(
+        F.min(F.struct("timestamp", "partition", "offset")).alias("first"),
+        F.min("seen_at").alias("first_seen_at"),
+    )
+    changed = best.select(
+        "value", F.col("first.partition").alias("partition"), F.col("first.offset").alias("offset"),
+        F.col("first.timestamp").alias("timestamp"), "first_seen_at",
+    )
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        target = f"{table_dir}/batch-{int(batch_id):012d}"
+        keyed_table.upsert(batch, table_dir, batch_id, ["value"])
+        if sink is not None:
+            written = batch.sparkSession.read.parquet(target)
+            newest = written.agg(F.max("first_seen_at")).scalar()
+            publish(written.where(F.col("first_seen_at") == newest).select("value"), sink, out_topic,
+                    batch_id=batch_id)
+
+    return _each_batch(changed, per_batch, checkpoint, output_mode="update", once=once)
 
 
 # --- landing folders --------------------------------------------------------

@@ -89,3 +89,15 @@ def test_stream_jobs_match_plain_python(spark):
             first[r["value"]] = k
     got = {bytes(r.value): (r.partition, r.offset) for r in streams.stream_dedup_topic(spark, d).collect()}
     assert got == {v: (k[1], k[2]) for v, k in first.items()}
+
+
+def test_stream_dedup_emits_each_value_once_across_restarts(spark, tmp_dir):
+    source, sink = TopicStore(path=f"{tmp_dir}/src"), TopicStore(path=f"{tmp_dir}/out")
+    ck, table = f"{tmp_dir}/ck", f"{tmp_dir}/table"
+    _land(spark, source.path, "d1", ["x", "y", "x"])
+    jobs.dedup_values(spark, source, table, ck, sink=sink)
+    _land(spark, source.path, "d2", ["y", "z"])
+    jobs.dedup_values(spark, source, table, ck, sink=sink)
+    emitted = [bytes(r.value).decode() for r in read_topic(spark, sink, "request_feed_distinct").collect()]
+    assert sorted(emitted) == ["x", "y", "z"]
+    assert sorted(bytes(r.value).decode() for r in keyed_table.read(spark, table, ["value"]).collect()) == ["x", "y", "z"]
