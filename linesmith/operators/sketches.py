@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linesmith.config import ship_package
+from linesmith.config import run_dir, ship_package
 
 
 def _merge(counters: pd.Series, k: int) -> pd.Series:
@@ -29,15 +29,24 @@ def _merge(counters: pd.Series, k: int) -> pd.Series:
 
 
 def misra_gries(tokens: DataFrame, col: str, k: int) -> DataFrame:
-    """Per-partition Misra-Gries summaries of ``col``: rows ``item, count``."""
+    """Per-partition Misra-Gries summaries of ``col``: rows ``item, count``.
+
+    Each partition also emits one row with a null ``item`` whose ``count`` is
+    the number of items the partition saw, so totals need no second pass.
+    """
     ship_package(tokens.sparkSession)
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters = pd.Series(dtype="int64")
+        seen = 0
         for pdf in batches:
-            counts = pdf[col].value_counts()
-            counters = _merge(counters.add(counts, fill_value=0).astype("int64"), k)
-        yield pd.DataFrame({"item": counters.index.astype(object), "count": counters.values.astype("int64")})
+            items = pdf[col].dropna()
+            seen += len(items)
+            counters = _merge(counters.add(items.value_counts(), fill_value=0).astype("int64"), k)
+        yield pd.DataFrame({
+            "item": list(counters.index.astype(object)) + [None],
+            "count": list(counters.values.astype("int64")) + [seen],
+        })
 
     return tokens.select(col).mapInPandas(summarise, "item string, count long")
 
@@ -47,11 +56,18 @@ def heavy_hitters(tokens: DataFrame, col: str, phi: float) -> DataFrame:
 
     Every item of count at least ``phi * N`` is reported, none of count below
     ``phi * N / 2``, and each estimate is within ``phi * N / 2`` of the truth.
+    The input is read once: the partition summaries (at most ``k + 1`` rows
+    per partition) are written to the work folder, and both N and the
+    estimates come from them.
     """
     k = math.ceil(2.0 / phi)
-    total = tokens.agg(F.count("*")).scalar()
-    summary = misra_gries(tokens, col, k).groupBy("item").agg(F.sum("count").alias("count"))
-    return summary.where(F.col("count") >= F.lit(phi / 2.0) * total).select(
+    spark = tokens.sparkSession
+    path = run_dir(spark, "heavy-hitters")
+    misra_gries(tokens, col, k).write.parquet(path)
+    summaries = spark.read.parquet(path)
+    total = summaries.where(F.col("item").isNull()).agg(F.sum("count")).scalar()
+    merged = summaries.where(F.col("item").isNotNull()).groupBy("item").agg(F.sum("count").alias("count"))
+    return merged.where(F.col("count") >= F.lit(phi / 2.0) * total).select(
         F.col("item").alias(col), F.col("count").cast("long").alias("count")
     )
 
