@@ -350,6 +350,24 @@ SELECT file, line_no, role, f AS fields, f[1] AS basket_id, f[2] AS quantity, f[
 FROM ord
 """
 
+ENRICHMENT_RETRY_CANDIDATES_SQL = f"""
+WITH {REQUEST_CTE}
+SELECT k.query, r.status, r.replied_at, count(*) AS request_lines, count(DISTINCT k.name) AS names
+FROM kept k JOIN service_replies r ON k.query = r.query
+WHERE r.status IS NULL OR r.status >= 500
+GROUP BY k.query, r.status, r.replied_at
+"""
+
+LATE_DELIVERY_IMPACT_SQL = f"""
+WITH {REQUEST_CTE},
+files AS (SELECT file, min(landed_at) AS landed_at, count(*) AS data_lines FROM kept GROUP BY file),
+late AS (SELECT *, ((landed_at AT TIME ZONE 'UTC')::DATE
+                    - regexp_extract(file, '(^|/)(\d{{4}}-\d{{2}}-\d{{2}})/', 2)::DATE)::INT AS days_late FROM files),
+firsts AS (SELECT arg_min(file, (landed_at, file)) AS file FROM kept GROUP BY name, query)
+SELECT l.file, l.landed_at, l.days_late, l.data_lines, (SELECT count(*) FROM firsts f WHERE f.file = l.file) AS first_pairs
+FROM late l WHERE l.days_late >= 2
+"""
+
 HOT_PRODUCTS_SQL = f"""
 WITH {ORDER_CTE},
 per AS (SELECT f[3] AS tpnb, count(*) AS rows, count(DISTINCT order_key) AS distinct_keys FROM rows GROUP BY f[3])
@@ -393,6 +411,8 @@ ORACLE_SQL: dict[str, str] = {
     "topic_resent_records": TOPIC_RESENT_RECORDS_SQL,
     "generate_requests": GENERATE_REQUESTS_SQL,
     "hot_products": HOT_PRODUCTS_SQL,
+    "enrichment_retry_candidates": ENRICHMENT_RETRY_CANDIDATES_SQL,
+    "late_delivery_impact": LATE_DELIVERY_IMPACT_SQL,
     "dedup_file_to_topic": DEDUP_FILE_TO_TOPIC_SQL,
     "file_topic_file_enrich": FILE_TOPIC_FILE_ENRICH_SQL,
     "parse_basket_lines": PARSE_BASKET_LINES_SQL,

@@ -195,3 +195,15 @@ def service_latency_profile(spark: SparkSession, tables_dir: str, accuracy: int
         "status", "replies", "timed_replies",
         F.col("q")[0].alias("p50_ms"), F.col("q")[1].alias("p90_ms"), F.col("q")[2].alias("p99_ms"), "max_ms",
     )
+
+
+def enrichment_retry_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Queries still requested whose recorded reply was a transient failure
+    (a 5xx status or no response), with the request lines waiting on them."""
+    replies = tables.service_replies(spark, tables_dir).where(
+        F.col("status").isNull() | (F.col("status") >= 500)
+    ).select("query", "status", "replied_at")
+    per_query = kept_requests(spark, tables_dir).groupBy("query").agg(
+        F.count("*").alias("request_lines"), F.count_distinct("name").alias("names")
+    )
+    return per_query.join(replies, "query").select("query", "status", "replied_at", "request_lines", "names")

@@ -315,3 +315,21 @@ def requests_topic_reconcile(spark: SparkSession, tables_dir: str, topic: str =
         F.when(F.col("in_topic").isNull(), F.lit("files")).otherwise(F.lit("topic")).alias("side"),
         F.coalesce("in_files", "in_topic").alias("occurrences"),
     )
+
+
+def late_delivery_impact(spark: SparkSession, tables_dir: str, min_days_late: int = 2) -> DataFrame:
+    """Per request file landing ``min_days_late`` or more days after its path
+    date: how late it was, its kept lines, and the pairs it delivered first
+    (no file earlier in landing order held them)."""
+    kept = kept_requests(spark, tables_dir)
+    files = kept.groupBy("file").agg(F.min("landed_at").alias("landed_at"), F.count("*").alias("data_lines"))
+    path_day = F.to_date(F.regexp_extract("file", r"(?:^|/)(\d{4}-\d{2}-\d{2})/", 1))
+    late = files.withColumn("days_late", F.datediff(F.to_date("landed_at"), path_day)).where(
+        F.col("days_late") >= min_days_late
+    )
+    first = kept.groupBy("name", "query").agg(F.min(F.struct("landed_at", "file")).getField("file").alias("file"))
+    firsts = first.groupBy("file").agg(F.count("*").alias("first_pairs"))
+    return late.join(firsts, "file", "left").select(
+        "file", "landed_at", F.col("days_late").cast("int").alias("days_late"), "data_lines",
+        F.coalesce("first_pairs", F.lit(0)).alias("first_pairs"),
+    )

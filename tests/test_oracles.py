@@ -45,6 +45,8 @@ JOBS = {
     "topic_resent_records": topics.topic_resent_records,
     "generate_requests": generate.generate_requests,
     "hot_products": orders.hot_products,
+    "enrichment_retry_candidates": enrichment.enrichment_retry_candidates,
+    "late_delivery_impact": requests.late_delivery_impact,
     "dedup_file_to_topic": enrichment.dedup_file_to_topic,
     "file_topic_file_enrich": enrichment.file_topic_file_enrich,
     "parse_basket_lines": orders.parse_basket_lines,
