@@ -362,7 +362,7 @@ LATE_DELIVERY_IMPACT_SQL = f"""
 WITH {REQUEST_CTE},
 files AS (SELECT file, min(landed_at) AS landed_at, count(*) AS data_lines FROM kept GROUP BY file),
 late AS (SELECT *, ((landed_at AT TIME ZONE 'UTC')::DATE
-                    - regexp_extract(file, '(^|/)(\d{{4}}-\d{{2}}-\d{{2}})/', 2)::DATE)::INT AS days_late FROM files),
+                    - regexp_extract(file, '(^|/)(\\d{{4}}-\\d{{2}}-\\d{{2}})/', 2)::DATE)::INT AS days_late FROM files),
 firsts AS (SELECT arg_min(file, (landed_at, file)) AS file FROM kept GROUP BY name, query)
 SELECT l.file, l.landed_at, l.days_late, l.data_lines, (SELECT count(*) FROM firsts f WHERE f.file = l.file) AS first_pairs
 FROM late l WHERE l.days_late >= 2

@@ -2,6 +2,7 @@
 
 import gzip
 import os
+from pathlib import Path
 
 from linesmith import cli
 from linesmith.schemas import ORDER_HEADER
@@ -43,7 +44,7 @@ def test_dedup_enrich_over_text_files(spark, tmp_dir):
     out = f"{tmp_dir}/out.csv"
     cli.run(spark, ["dedup-enrich", "--input", f"{tmp_dir}/req", "--output", out, "--replies", f"{tmp_dir}/replies",
                     "--single-file"])
-    lines = open(out, encoding="utf-8").read().split("\n")
+    lines = Path(out).read_text(encoding="utf-8").split("\n")
     assert lines[0] == "name,results"
     assert sorted(lines[1:-1]) == ["Ann Lee,xof der", "Bo,", "Cy,"]
 
@@ -57,7 +58,7 @@ def test_topic_round_trip(spark, tmp_dir):
     cli.run(spark, ["enrich-topic", "--in-topic", "demo", "--out-topic", "demo_enriched", "--checkpoint",
                     f"{tmp_dir}/ck", "--available-now", "--replies", _empty_replies(spark, tmp_dir), *store])
     report = cli.run(spark, ["export-topic", "--topic", "demo_enriched", "--output", f"{tmp_dir}/x.csv", *store])
-    lines = open(f"{tmp_dir}/x.csv", encoding="utf-8").read().split("\n")
+    lines = Path(f"{tmp_dir}/x.csv").read_text(encoding="utf-8").split("\n")
     assert lines[0] == "name,results" and sorted(lines[1:-1]) == ["Ann,xof", "Bo,bac"]
     assert report["next_offsets"]
 

@@ -1,4 +1,5 @@
 import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -73,7 +74,7 @@ def test_dedup_enrich_file_rows(spark, tables_dir):
 def test_enrich_written_file_has_header_first(spark, tables_dir, tmp_dir):
     out = f"{tmp_dir}/results.csv"
     enrichment.dedup_enrich_file(spark, tables_dir, output=out, single_file=True)
-    text = open(out, encoding="utf-8").read().split("\n")
+    text = Path(out).read_text(encoding="utf-8").split("\n")
     assert text[0] == "name,results"
     assert "name,results" not in text[1:-1]
     assert sorted(text[1:-1]) == sorted(

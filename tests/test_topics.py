@@ -2,6 +2,7 @@
 
 import datetime
 from collections import Counter
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -67,7 +68,7 @@ def test_export_writes_header_then_values(spark, tmp_dir):
     d = data_dir("sf0.001")
     out = f"{tmp_dir}/export.csv"
     rows = topics.export_topic_to_file(spark, d, n=50, output=out).collect()
-    text = open(out, encoding="utf-8").read().split("\n")
+    text = Path(out).read_text(encoding="utf-8").split("\n")
     assert text[0] == "name,results" and len(text) == 52
     assert sorted(text[1:-1]) == sorted(r.value for r in rows)
 
