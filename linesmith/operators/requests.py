@@ -78,6 +78,23 @@ def quarantine_requests(lines: DataFrame, *, header: str = REQUEST_HEADER) -> Da
     )
 
 
+def route_requests(lines: DataFrame, *, header: str = REQUEST_HEADER) -> DataFrame:
+    """Every non-header line once, with ``kind`` ``parsed`` (name, query,
+    extra_fields set) or ``quarantined`` (reason set)."""
+    df = with_fields(lines).where(F.col("text") != header)
+    bad = F.col("n_fields") < 2
+    return df.select(
+        "file",
+        "line_no",
+        F.col("text").alias("line"),
+        F.when(~bad, field("fields", 1)).alias("name"),
+        F.when(~bad, field("fields", 2)).alias("query"),
+        F.when(~bad, F.greatest(F.col("n_fields") - 2, F.lit(0))).cast("int").alias("extra_fields"),
+        F.when(bad & (F.col("text") == ""), F.lit("empty")).when(bad, F.lit("one_field")).alias("reason"),
+        F.when(bad, F.lit("quarantined")).otherwise(F.lit("parsed")).alias("kind"),
+    )
+
+
 def request_texts(lines: DataFrame, *, header: str = REQUEST_HEADER) -> DataFrame:
     """Cleaned non-header line texts, unparsed, one row per line (``value``)."""
     text = clean_line("line", "line_no")

@@ -26,24 +26,18 @@ def parse_requests(spark: SparkSession, tables_dir: str, mode: str = "drop") ->
     return kept_requests(spark, tables_dir, mode).select("file", "line_no", "name", "query", "extra_fields")
 
 
-def quarantine_malformed_requests(
-    spark: SparkSession, tables_dir: str, *, quarantine_dir: str | None = None, parsed_dir: str | None = None
-) -> DataFrame:
+def quarantine_malformed_requests(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Malformed request lines with their reason.
 
-    With ``quarantine_dir`` and ``parsed_dir`` the job also writes the
-    quarantined lines and the well-formed parsed rows to their own folders,
-    from one pass over the input that is cached for the two writes.
+    With ``output_dir`` the job routes every line in one pass: well-formed
+    lines go on, parsed, to ``<output_dir>/kind=parsed`` and malformed ones to
+    ``<output_dir>/kind=quarantined`` with their reason; headers go nowhere.
     """
     lines = tables.request_lines(spark, tables_dir)
-    bad = req.quarantine_requests(lines)
-    if quarantine_dir is not None:
-        bad.write.mode("overwrite").parquet(quarantine_dir)
-    if parsed_dir is not None:
-        req.parse_requests(lines, "drop").select("file", "line_no", "name", "query", "extra_fields").write.mode(
-            "overwrite"
-        ).parquet(parsed_dir)
-    return bad
+    if output_dir is not None:
+        routed = req.route_requests(lines)
+        routed.write.mode("overwrite").partitionBy("kind").parquet(output_dir)
+    return req.quarantine_requests(lines)
 
 
 def split_request_fields(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -54,11 +54,13 @@ def test_quarantine_reasons(spark, tables_dir):
 
 
 def test_quarantine_writes_both_outputs(spark, tables_dir, tmp_dir):
-    requests.quarantine_malformed_requests(
-        spark, tables_dir, quarantine_dir=f"{tmp_dir}/q", parsed_dir=f"{tmp_dir}/p"
-    )
-    assert spark.read.parquet(f"{tmp_dir}/q").count() == 3
-    assert spark.read.parquet(f"{tmp_dir}/p").count() == requests.parse_requests(spark, tables_dir).count()
+    requests.quarantine_malformed_requests(spark, tables_dir, output_dir=f"{tmp_dir}/routed")
+    quarantined = spark.read.parquet(f"{tmp_dir}/routed/kind=quarantined")
+    assert sorted((r.line, r.reason) for r in quarantined.collect()) == [("", "empty"), ("solo", "one_field"),
+                                                                        ("solo,", "one_field")]
+    parsed = spark.read.parquet(f"{tmp_dir}/routed/kind=parsed").select("file", "line_no", "name", "query",
+                                                                         "extra_fields")
+    assert sorted(parsed.collect()) == sorted(requests.parse_requests(spark, tables_dir).collect())
 
 
 def test_dedup_enrich_file_rows(spark, tables_dir):
