@@ -92,3 +92,11 @@ def test_series_takes_first_file_and_resumes(spark, tmp_dir):
     first = sorted(orders.incremental_dedup_series(spark, d, output_dir=out).collect())
     again = sorted(orders.incremental_dedup_series(spark, d, output_dir=out).collect())
     assert first == again == sorted(orders.incremental_dedup_series(spark, d).collect())
+
+
+def test_baseline_merge_rerun_leaves_the_same_table(spark, tables_dir, tmp_dir):
+    out = f"{tmp_dir}/merged"
+    orders.baseline_merge(spark, tables_dir, output=out)
+    first = sorted(spark.read.parquet(out).collect())
+    orders.baseline_merge(spark, tables_dir, output=out)
+    assert sorted(spark.read.parquet(out).collect()) == first
