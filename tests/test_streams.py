@@ -101,3 +101,28 @@ def test_stream_dedup_emits_each_value_once_across_restarts(spark, tmp_dir):
     emitted = [bytes(r.value).decode() for r in read_topic(spark, sink, "request_feed_distinct").collect()]
     assert sorted(emitted) == ["x", "y", "z"]
     assert sorted(bytes(r.value).decode() for r in keyed_table.read(spark, table, ["value"]).collect()) == ["x", "y", "z"]
+
+
+def test_stream_quarantine_matches_batch_quarantine(spark, tmp_dir):
+    from linesmith.plans import enrichment, topics
+    from linesmith.sources.topics import table_topics
+
+    d = data_dir("odd")
+    sink = TopicStore(path=f"{tmp_dir}/out")
+    jobs.enrich_topic(spark, table_topics(d), sink, enrichment.recorded_service(spark, d), f"{tmp_dir}/ck",
+                      mode="drop", quarantine_dir=f"{tmp_dir}/q")
+    streamed = sorted(tuple(r) for r in spark.read.parquet(f"{tmp_dir}/q/batch-*").collect())
+    batch = sorted(tuple(r) for r in topics.quarantine_malformed_records(spark, d).collect())
+    assert streamed == batch and len(batch) > 0
+
+
+def test_fail_mode_stops_the_stream(spark, tmp_dir):
+    import pytest
+
+    from linesmith.plans import enrichment
+    from linesmith.sources.topics import table_topics
+
+    d = data_dir("odd")
+    with pytest.raises(Exception, match="malformed topic record"):
+        jobs.enrich_topic(spark, table_topics(d), TopicStore(path=f"{tmp_dir}/out"),
+                          enrichment.recorded_service(spark, d), f"{tmp_dir}/ck", mode="fail")
