@@ -31,16 +31,11 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file, replacing it atomically where the store allows."""
+    """Write a small text file, replacing an earlier version of it."""
     fs, p = _fs_and_path(spark, path)
-    jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(path + ".tmp")
-    out = fs.create(tmp, True)
+    out = fs.create(p, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -57,7 +52,8 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 def move_single_part(spark: SparkSession, folder: str, target: str) -> None:
     """Move the one data file a single-shard write made in ``folder`` to ``target``.
 
-    ``folder`` must be a folder this run wrote; it is removed afterwards.
+    ``folder`` must be a folder this run wrote; it is removed afterwards. An
+    earlier output file at ``target`` is replaced, like an overwrite.
     """
     fs, p = _fs_and_path(spark, folder)
     parts = [s.getPath() for s in fs.listStatus(p) if str(s.getPath().getName()).startswith("part-")]
@@ -65,7 +61,8 @@ def move_single_part(spark: SparkSession, folder: str, target: str) -> None:
         raise RuntimeError(f"expected one part file in {folder}, found {len(parts)}")
     jvm = spark.sparkContext._jvm
     dest = jvm.org.apache.hadoop.fs.Path(target)
-    if fs.exists(dest):
+    if fs.exists(dest) and fs.getFileStatus(dest).isFile():
         fs.delete(dest, False)
-    fs.rename(parts[0], dest)
+    if not fs.rename(parts[0], dest):
+        raise RuntimeError(f"could not move the output to {target}")
     fs.delete(p, True)
