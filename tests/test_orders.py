@@ -100,3 +100,25 @@ def test_baseline_merge_rerun_leaves_the_same_table(spark, tables_dir, tmp_dir):
     first = sorted(spark.read.parquet(out).collect())
     orders.baseline_merge(spark, tables_dir, output=out)
     assert sorted(spark.read.parquet(out).collect()) == first
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_output_added_to_baseline_makes_a_rerun_empty(spark, folder):
+    from pyspark.sql import functions as F
+
+    from tests.conftest import data_dir
+
+    d = data_dir(folder)
+    lines = spark.read.parquet(f"{d}/basket_lines.parquet")
+    role = ops.role_of("file")
+    rows = ops.keyed_orders(lines, "drop")
+    out = orders.incremental_dedup(spark, d)
+    keys = [r.order_key for r in out.collect()]
+    assert len(keys) == len(set(keys))
+    held = {r.order_key for r in rows.where(role == "baseline").select("order_key").collect()}
+    assert not held & set(keys)
+    extended = lines.where(role == "baseline").select("file", "line").unionByName(
+        out.select(F.lit(BASE).alias("file"), "line")
+    )
+    again = ops.new_orders(ops.keyed_orders(extended, "drop"), rows.where(role == "candidate"))
+    assert again.count() == 0
