@@ -126,3 +126,25 @@ def test_fail_mode_stops_the_stream(spark, tmp_dir):
     with pytest.raises(Exception, match="malformed topic record"):
         jobs.enrich_topic(spark, table_topics(d), TopicStore(path=f"{tmp_dir}/out"),
                           enrichment.recorded_service(spark, d), f"{tmp_dir}/ck", mode="fail")
+
+
+def test_stream_order_dedup_restart_does_not_reaccept(spark, tmp_dir):
+    from linesmith.schemas import BASKET_LINES_SCHEMA, ORDER_HEADER
+
+    # Order lines made up for the test, delivered as two candidate files.
+    base = spark.createDataFrame([("o/1.baseline.csv.gz", 1, "b1,1,100,2.50,2.50,ad1,t1")], BASKET_LINES_SCHEMA)
+    first = [("o/2.candidate.csv.gz", 1, ORDER_HEADER), ("o/2.candidate.csv.gz", 2, "c2,2,200,3.00,6.00,ad2,t2"),
+             ("o/2.candidate.csv.gz", 3, "c1,1,100,2.50,2.50,ad1,t2")]
+    second = [("o/3.candidate.csv.gz", 1, "d2,2,200,3.00,6.00,ad2,t9"), ("o/3.candidate.csv.gz", 2, "d3,3,300,1.00,3.00,,t9")]
+    land = f"{tmp_dir}/land"
+    spark.createDataFrame(first, BASKET_LINES_SCHEMA).write.parquet(f"{land}/d1")
+    stream = spark.readStream.schema(BASKET_LINES_SCHEMA).option("recursiveFileLookup", "true").parquet(land)
+    jobs.stream_incremental_dedup(spark, base, stream, f"{tmp_dir}/acc", f"{tmp_dir}/ck")
+    spark.createDataFrame(second, BASKET_LINES_SCHEMA).write.parquet(f"{land}/d2")
+    stream = spark.readStream.schema(BASKET_LINES_SCHEMA).option("recursiveFileLookup", "true").parquet(land)
+    jobs.stream_incremental_dedup(spark, base, stream, f"{tmp_dir}/acc", f"{tmp_dir}/ck")
+    got = sorted((r.file, r.order_key, r.line) for r in keyed_table.read(spark, f"{tmp_dir}/acc", ["order_key"]).collect())
+    assert got == [
+        ("o/2.candidate.csv.gz", "2,200,3.00,6.00,ad2", "c2,2,200,3.00,6.00,ad2,t2"),
+        ("o/3.candidate.csv.gz", "3,300,1.00,3.00,", "d3,3,300,1.00,3.00,,t9"),
+    ]
