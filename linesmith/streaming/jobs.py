@@ -25,6 +25,9 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 
 def _use_rocksdb(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (off the JVM heap, spilling to local
+    disk, checkpointed with the query). This is a session setting read when a
+    query starts; a checkpoint keeps the provider it was created with."""
     key = "spark.sql.streaming.stateStore.providerClass"
     if spark.conf.get(key, None) != ROCKSDB_PROVIDER:
         spark.conf.set(key, ROCKSDB_PROVIDER)
