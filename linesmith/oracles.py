@@ -368,6 +368,19 @@ SELECT l.file, l.landed_at, l.days_late, l.data_lines, (SELECT count(*) FROM fir
 FROM late l WHERE l.days_late >= 2
 """
 
+ORDER_DELIVERY_LAG_SQL = f"""
+WITH {ORDER_CTE},
+t AS (SELECT file, role, coalesce(try_strptime(f[7], '%Y-%m-%d %H:%M:%S'),
+                                  try_strptime(f[7], '%Y-%m-%dT%H:%M:%SZ')) AS order_at FROM rows),
+p AS (SELECT file, role, count(*) AS rows, count(order_at) AS timed_rows, min(order_at) AS first_order_at,
+             max(order_at) AS last_order_at FROM t GROUP BY file, role)
+SELECT file, role, regexp_extract(file, '(\\d{{4}}-\\d{{2}}-\\d{{2}})-\\d+\\.[a-z]+\\.csv\\.gz$', 1)::DATE AS file_date,
+       rows, timed_rows, first_order_at, last_order_at,
+       (regexp_extract(file, '(\\d{{4}}-\\d{{2}}-\\d{{2}})-\\d+\\.[a-z]+\\.csv\\.gz$', 1)::DATE
+        - first_order_at::DATE)::INT AS max_lag_days
+FROM p
+"""
+
 HOT_PRODUCTS_SQL = f"""
 WITH {ORDER_CTE},
 per AS (SELECT f[3] AS tpnb, count(*) AS rows, count(DISTINCT order_key) AS distinct_keys FROM rows GROUP BY f[3])
@@ -411,6 +424,7 @@ ORACLE_SQL: dict[str, str] = {
     "topic_resent_records": TOPIC_RESENT_RECORDS_SQL,
     "generate_requests": GENERATE_REQUESTS_SQL,
     "hot_products": HOT_PRODUCTS_SQL,
+    "order_delivery_lag": ORDER_DELIVERY_LAG_SQL,
     "enrichment_retry_candidates": ENRICHMENT_RETRY_CANDIDATES_SQL,
     "late_delivery_impact": LATE_DELIVERY_IMPACT_SQL,
     "dedup_file_to_topic": DEDUP_FILE_TO_TOPIC_SQL,

@@ -216,3 +216,29 @@ def hot_products(spark: SparkSession, tables_dir: str, min_share: float = 0.01)
     return per.select("tpnb", "rows", "distinct_keys", (F.col("rows") / total).alias("share")).where(
         F.col("share") >= min_share
     )
+
+
+def order_delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per order file: how far its order times lie behind the date in its name.
+
+    Times are field 7 in either usual form (``YYYY-MM-DD hh:mm:ss`` or ISO
+    ``YYYY-MM-DDThh:mm:ssZ``, both UTC); others count as unparsed.
+    ``max_lag_days`` is the file date minus the date of its earliest order.
+    """
+    rows = keyed_rows(spark, tables_dir)
+    ts = field("fields", 7)
+    at = F.coalesce(
+        F.try_to_timestamp(ts, F.lit("yyyy-MM-dd HH:mm:ss")),
+        F.try_to_timestamp(ts, F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'")),
+    )
+    file_date = F.to_date(F.regexp_extract("file", r"(\d{4}-\d{2}-\d{2})-\d+\.[a-z]+\.csv\.gz$", 1))
+    per_file = rows.groupBy("file", "role").agg(
+        F.count("*").alias("rows"),
+        F.count(at).alias("timed_rows"),
+        F.min(at).alias("first_order_at"),
+        F.max(at).alias("last_order_at"),
+    )
+    return per_file.select(
+        "file", "role", file_date.alias("file_date"), "rows", "timed_rows", "first_order_at", "last_order_at",
+        F.datediff(file_date, F.to_date("first_order_at")).alias("max_lag_days"),
+    )

@@ -45,6 +45,7 @@ JOBS = {
     "topic_resent_records": topics.topic_resent_records,
     "generate_requests": generate.generate_requests,
     "hot_products": orders.hot_products,
+    "order_delivery_lag": orders.order_delivery_lag,
     "enrichment_retry_candidates": enrichment.enrichment_retry_candidates,
     "late_delivery_impact": requests.late_delivery_impact,
     "dedup_file_to_topic": enrichment.dedup_file_to_topic,
