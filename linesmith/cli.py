@@ -157,8 +157,10 @@ def run(spark: SparkSession, argv: list[str]) -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    argv = sys.argv[1:] if argv is None else argv
+    parser().parse_args(argv)
     spark = SparkSession.builder.appName("linesmith").getOrCreate()
-    report = run(spark, sys.argv[1:] if argv is None else argv)
+    report = run(spark, argv)
     if report:
         print(json.dumps(report))
 
