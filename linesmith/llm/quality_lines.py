@@ -69,8 +69,9 @@ def with_repeated_words(df: DataFrame, words: str, name: str, window: int = 8) -
     each adds the words that the one before it does not cover. The work per
     text grows with n log n.
     """
-    at = F.sequence(F.lit(1), F.size(words) - window + 1)
-    hashes = F.when(F.size(words) >= window, F.transform(at, lambda i: F.xxhash64(F.slice(words, i, window))))
+    at = F.sequence(F.lit(0), F.size(words) - window)
+    # Single words are read in place; slice() would copy the whole array for each window.
+    hashes = F.when(F.size(words) >= window, F.transform(at, lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(window)))))
     pairs = F.when(
         F.size(F.array_distinct("_hashes")) < F.size("_hashes"),
         F.sort_array(F.transform("_hashes", lambda h, i: F.struct(h.alias("h"), i.alias("i")))),
@@ -123,7 +124,10 @@ def with_line_quality(docs: DataFrame, *, text_column: str = "text", rules: Line
 
 def cleaned_documents(docs: DataFrame, *, text_column: str = "text", rules: LineRules = LineRules()) -> DataFrame:
     """The documents that are kept, with the text that the line rules leave of them; columns stay as they are."""
-    found = with_line_quality(docs, text_column=text_column, rules=rules, prefix="_quality_").where("_quality_kept")
+    found = with_line_quality(docs, text_column=text_column, rules=rules, prefix="_quality_")
+    # The row number keeps the optimizer from moving the filter below the steps that compute the verdict,
+    # where each would be repeated for every use of its result.
+    found = found.withColumn("_quality_row", F.monotonically_increasing_id()).where("_quality_kept and _quality_row >= 0")
     return found.withColumn(text_column, F.col("_quality_text")).select(docs.columns)
 
 
