@@ -30,6 +30,15 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def finished_runs(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """Names under ``folder`` that start with ``prefix`` and hold a completed write.
+
+    Spark adds ``_SUCCESS`` when a write job has committed, so what a stopped
+    run left behind is not taken for data.
+    """
+    return [n for n in list_names(spark, folder) if n.startswith(prefix) and exists(spark, f"{folder}/{n}/_SUCCESS")]
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file, replacing an earlier version of it."""
     fs, p = _fs_and_path(spark, path)

@@ -49,14 +49,14 @@ def dedup_enrich_file(
     """Distinct request pairs enriched once each, as ``name, results``.
 
     The output is not deduplicated again, so two pairs of one name whose
-    lookups both fail give equal rows. With ``output`` the lines are written
+    lookups both fail give equal rows. The lines are written to ``output`` (a run folder by default)
     under the ``name,results`` header, unquoted.
     """
     service = service or recorded_service(spark, tables_dir)
     out = en.enrich_pairs(distinct_pairs(spark, tables_dir, mode), service, once_per="pair")
-    if output is not None:
-        write_lines(out.select(F.concat_ws(",", "name", "results").alias("line")), output, RESULT_HEADER,
-                    single_file=single_file)
+    output = output or f"{config.run_dir(spark, 'results')}/results"
+    write_lines(out.select(F.concat_ws(",", "name", "results").alias("line")), output, RESULT_HEADER,
+                single_file=single_file)
     return out
 
 
@@ -67,9 +67,9 @@ def enrich_distinct_queries(
     """Like :func:`dedup_enrich_file`, asking the service once per distinct query."""
     service = service or recorded_service(spark, tables_dir)
     out = en.enrich_pairs(distinct_pairs(spark, tables_dir, mode), service, once_per="query")
-    if output is not None:
-        write_lines(out.select(F.concat_ws(",", "name", "results").alias("line")), output, RESULT_HEADER,
-                    single_file=single_file)
+    output = output or f"{config.run_dir(spark, 'results')}/results"
+    write_lines(out.select(F.concat_ws(",", "name", "results").alias("line")), output, RESULT_HEADER,
+                single_file=single_file)
     return out
 
 
@@ -105,7 +105,7 @@ def lookup_cache_upsert(
     kept = kept_requests(spark, tables_dir)
     first = kept.groupBy("query").agg(F.min(F.struct("landed_at", "file")).getField("file").alias("first_file"))
     cache_dir = cache_dir or f"{config.run_dir(spark, 'lookup-cache')}"
-    runs = [n for n in fs.list_names(spark, cache_dir) if n.startswith("run-")]
+    runs = fs.finished_runs(spark, cache_dir, "run-")
     if runs:
         cached = spark.read.parquet(*[f"{cache_dir}/{n}" for n in runs]).select("query")
         first = first.join(cached, "query", "left_anti")
@@ -120,11 +120,11 @@ def dedup_file_to_topic(
 ) -> DataFrame:
     """The distinct non-header lines of the request files, unparsed (``value``).
 
-    With ``store`` they are published to ``topic`` as UTF-8 with a null key.
+    They are published to ``topic`` of ``store`` (by default recorded in a run
+    folder) as UTF-8 with a null key.
     """
     values = req.request_texts(tables.request_lines(spark, tables_dir)).distinct()
-    if store is not None:
-        publish(values, store, topic)
+    publish(values, store or TopicStore(config.run_dir(spark, "published")), topic)
     return values
 
 

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 from typing import Union
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linesmith import config, fs
@@ -49,13 +50,13 @@ def incremental_dedup(
 ) -> DataFrame:
     """One candidate row per order key missing from the baseline.
 
-    With ``output`` the rows are written as gzip CSV under the order header
+    The rows are written to ``output`` (by default in a run folder) as gzip CSV under the order header
     (one file by default, a folder of shards with ``single_file=False``).
     """
     baseline, candidate = _sides(spark, tables_dir, mode)
     out = ops.new_orders(baseline, candidate)
-    if output is not None:
-        write_lines(out, output, ORDER_HEADER, single_file=single_file, compression="gzip")
+    output = output or f"{config.run_dir(spark, 'new-orders')}/new_orders.csv.gz"
+    write_lines(out, output, ORDER_HEADER, single_file=single_file, compression="gzip")
     return out
 
 
@@ -114,37 +115,39 @@ def incremental_dedup_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def baseline_merge(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """The baseline after upserting the candidate delivery, one row per key.
 
-    With ``output`` the merged table is written there (replacing an earlier
-    attempt), ready to serve as the next baseline.
+    The merged table is written to ``output`` (a run folder by default,
+    replacing an earlier attempt), ready to serve as the next baseline.
     """
     baseline, candidate = _sides(spark, tables_dir, "drop")
     merged = ops.merge_into_baseline(baseline, candidate)
-    if output is not None:
-        merged.write.mode("overwrite").parquet(output)
-    return merged
+    output = output or config.run_dir(spark, "baseline")
+    merged.write.mode("overwrite").parquet(output)
+    return spark.read.schema(merged.schema).parquet(output)
 
 
 def incremental_dedup_series(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Candidate deliveries deduplicated one after another, in file-path order.
 
-    With ``output_dir`` each delivery's rows go to their own folder and a
-    ``_deliveries`` marker per finished delivery is kept; a rerun skips the
-    finished deliveries and treats their output as part of the baseline.
+    Each delivery's rows go to one file of their own under a folder per run in
+    ``output_dir`` (a run folder by default). A rerun skips the deliveries of
+    completed runs and treats their output as part of the baseline; what a
+    stopped run left is ignored and done again.
     """
     baseline, candidate = _sides(spark, tables_dir, "drop")
-    if output_dir is None:
-        return ops.first_delivery_per_key(baseline, candidate)
-    done = [n for n in fs.list_names(spark, output_dir) if n.startswith("delivery=")]
+    output_dir = output_dir or config.run_dir(spark, "order-series")
+    done = fs.finished_runs(spark, output_dir, "run-")
     if done:
         earlier = spark.read.parquet(*[f"{output_dir}/{n}" for n in done])
         finished = earlier.select("file").distinct()
         baseline = baseline.select("order_key").unionByName(earlier.select("order_key"))
         candidate = candidate.join(finished, "file", "left_anti")
     out = ops.first_delivery_per_key(baseline, candidate)
-    out.withColumn("delivery", F.regexp_replace("file", "[^A-Za-z0-9._-]", "_")).write.mode("append").partitionBy(
-        "delivery"
-    ).parquet(output_dir)
-    return spark.read.parquet(output_dir).select("file", "order_key", "line")
+    begun = [int(n.split("-")[1]) for n in fs.list_names(spark, output_dir) if n.startswith("run-")]
+    run = f"run-{max(begun, default=0) + 1:08d}"
+    named = out.withColumn("delivery", F.regexp_replace("file", "[^A-Za-z0-9._-]", "_"))
+    named.repartition("delivery").write.partitionBy("delivery").parquet(f"{output_dir}/{run}")
+    runs = [spark.read.schema(named.schema).parquet(f"{output_dir}/{n}") for n in [*done, run]]
+    return reduce(DataFrame.unionByName, runs).select("file", "order_key", "line")
 
 
 def basket_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,25 +182,32 @@ def order_timestamp_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).where(F.col("issue").isNotNull())
 
 
+def _plain_amount(price: Column) -> Column:
+    """A decimal text without needless zeros, so equal amounts of any length are equal texts."""
+    whole = F.regexp_replace(F.substring_index(price, ".", 1), "^0+", "")
+    part = F.when(F.contains(price, F.lit(".")), F.regexp_replace(F.substring_index(price, ".", -1), "0+$", "")).otherwise("")
+    return F.concat(F.when(whole == "", "0").otherwise(whole), F.when(part == "", "").otherwise(F.concat(F.lit("."), part)))
+
+
 def price_text_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products whose regular price amount is written in two or more text forms."""
     rows = keyed_rows(spark, tables_dir).where(F.col("n_fields").isin(6, 7))
     price = field("fields", 4)
     plain = price.rlike(r"^(?:[0-9]+(?:\.[0-9]+)?|\.[0-9]+)\z")
     priced = rows.where(plain).select(
-        field("fields", 3).alias("tpnb"), price.alias("text"), price.cast("decimal(18,4)").alias("amount")
+        field("fields", 3).alias("tpnb"), price.alias("text"), _plain_amount(price).alias("plain")
     )
     return (
-        priced.groupBy("tpnb", "amount")
+        priced.groupBy("tpnb", "plain")
         .agg(F.sort_array(F.collect_set("text")).alias("texts"), F.count("*").alias("rows"))
         .where(F.size("texts") >= 2)
-        .select("tpnb", "amount", "texts", "rows")
+        .select("tpnb", F.col("plain").try_cast("decimal(38,10)").alias("amount"), "texts", "rows")
     )
 
 
 def new_orders_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per product, the new order keys the deduplication accepts and their units."""
-    new = incremental_dedup(spark, tables_dir)
+    new = ops.new_orders(*_sides(spark, tables_dir, "drop"))
     fields = F.split("line", ",", -1)
     qty = F.trim(field(fields, 2)).try_cast("bigint")
     return new.select(field(fields, 3).alias("tpnb"), qty.alias("qty")).groupBy("tpnb").agg(
@@ -231,7 +241,7 @@ def order_delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.try_to_timestamp(ts, F.lit("yyyy-MM-dd HH:mm:ss")),
         F.try_to_timestamp(ts, F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'")),
     )
-    file_date = F.to_date(F.regexp_extract("file", r"(\d{4}-\d{2}-\d{2})-\d+\.[a-z]+\.csv\.gz$", 1))
+    file_date = F.regexp_extract("file", r"(\d{4}-\d{2}-\d{2})-\d+\.[a-z]+\.csv\.gz$", 1).try_cast("date")
     per_file = rows.groupBy("file", "role").agg(
         F.count("*").alias("rows"),
         F.count(at).alias("timed_rows"),

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linesmith import fs
+from linesmith import config, fs
 from linesmith.config import ship_package
 from linesmith.functions import decode_utf8, drop_trailing_cr, split_fields
 from linesmith.operators import requests as req
@@ -29,14 +29,14 @@ def parse_requests(spark: SparkSession, tables_dir: str, mode: str = "drop") ->
 def quarantine_malformed_requests(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Malformed request lines with their reason.
 
-    With ``output_dir`` the job routes every line in one pass: well-formed
+    The job routes every line in one pass (to a run folder by default): well-formed
     lines go on, parsed, to ``<output_dir>/kind=parsed`` and malformed ones to
     ``<output_dir>/kind=quarantined`` with their reason; headers go nowhere.
     """
     lines = tables.request_lines(spark, tables_dir)
-    if output_dir is not None:
-        routed = req.route_requests(lines)
-        routed.write.mode("overwrite").partitionBy("kind").parquet(output_dir)
+    routed = req.route_requests(lines)
+    output_dir = output_dir or config.run_dir(spark, "routed-requests")
+    routed.write.mode("overwrite").partitionBy("kind").parquet(output_dir)
     return req.quarantine_requests(lines)
 
 
@@ -177,6 +177,16 @@ def unknown_query_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_word.join(vocab, "word", "left_anti")
 
 
+def utc_date(time: str) -> Column:
+    """The UTC date of an instant, whatever the session's time zone."""
+    return F.to_date(F.to_utc_timestamp(time, F.current_timezone()))
+
+
+def path_date(file: str) -> Column:
+    """The date folder of a delivered file's path; null where there is none."""
+    return F.regexp_extract(file, r"(?:^|/)(\d{4}-\d{2}-\d{2})/", 1).try_cast("date")
+
+
 def daily_request_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landing day (UTC): files, data lines, distinct pairs and late files.
 
@@ -185,14 +195,13 @@ def daily_request_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     lines = tables.request_lines(spark, tables_dir)
     files = lines.groupBy("file").agg(F.min("landed_at").alias("landed_at")).select(
-        F.to_date("landed_at").alias("day"),
-        F.to_date(F.regexp_extract("file", r"(?:^|/)(\d{4}-\d{2}-\d{2})/", 1)).alias("path_day"),
+        utc_date("landed_at").alias("day"), path_date("file").alias("path_day")
     )
     per_day_files = files.groupBy("day").agg(
         F.count("*").alias("files"),
         F.count(F.when(F.datediff("day", "path_day") >= 2, 1)).alias("late_files"),
     )
-    kept = req.parse_requests(lines, "drop").withColumn("day", F.to_date("landed_at"))
+    kept = req.parse_requests(lines, "drop").withColumn("day", utc_date("landed_at"))
     per_day_data = kept.groupBy("day").agg(
         F.count("*").alias("data_lines"), F.count_distinct("name", "query").alias("distinct_pairs")
     )
@@ -253,7 +262,7 @@ def resent_delivery_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incremental_new_requests(spark: SparkSession, tables_dir: str, seen_dir: str | None = None) -> DataFrame:
     """Each distinct pair with the first file (by landing time, then path) that delivered it.
 
-    With ``seen_dir`` the seen pairs persist between runs: pairs already
+    The seen pairs persist in ``seen_dir`` (a run folder by default): pairs already
     seen are kept as they are, new ones are appended as one run folder, and a
     rerun over the same files adds nothing.
     """
@@ -261,9 +270,7 @@ def incremental_new_requests(spark: SparkSession, tables_dir: str, seen_dir: str
     first = kept.groupBy("name", "query").agg(F.min(F.struct("landed_at", "file")).alias("_first")).select(
         "name", "query", F.col("_first.file").alias("file"), F.col("_first.landed_at").alias("landed_at")
     )
-    if seen_dir is None:
-        return first
-    return append_new_keys(spark, first, seen_dir, ["name", "query"])
+    return append_new_keys(spark, first, seen_dir or config.run_dir(spark, "seen-requests"), ["name", "query"])
 
 
 def append_new_keys(spark: SparkSession, rows: DataFrame, store_dir: str, keys: list[str]) -> DataFrame:
@@ -272,7 +279,7 @@ def append_new_keys(spark: SparkSession, rows: DataFrame, store_dir: str, keys:
     The store is a folder of run folders (``run-<n>``), each written once by
     one job and never changed, so existing keys are never rewritten.
     """
-    runs = [n for n in fs.list_names(spark, store_dir) if n.startswith("run-")]
+    runs = fs.finished_runs(spark, store_dir, "run-")
     if runs:
         held = spark.read.parquet(*[f"{store_dir}/{n}" for n in runs])
         new = rows.join(held.select(*keys), keys, "left_anti")
@@ -317,8 +324,7 @@ def late_delivery_impact(spark: SparkSession, tables_dir: str, min_days_late: in
     (no file earlier in landing order held them)."""
     kept = kept_requests(spark, tables_dir)
     files = kept.groupBy("file").agg(F.min("landed_at").alias("landed_at"), F.count("*").alias("data_lines"))
-    path_day = F.to_date(F.regexp_extract("file", r"(?:^|/)(\d{4}-\d{2}-\d{2})/", 1))
-    late = files.withColumn("days_late", F.datediff(F.to_date("landed_at"), path_day)).where(
+    late = files.withColumn("days_late", F.datediff(utc_date("landed_at"), path_date("file"))).where(
         F.col("days_late") >= min_days_late
     )
     first = kept.groupBy("name", "query").agg(F.min(F.struct("landed_at", "file")).getField("file").alias("file"))

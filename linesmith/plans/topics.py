@@ -109,6 +109,14 @@ def decode_topic_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def quarantine_malformed_records(spark: SparkSession, tables_dir: str, topic: str = "request_feed") -> DataFrame:
-    """Records of ``topic`` the enrichment cannot parse, with the reason."""
-    return ops.quarantine_records(_topic(spark, tables_dir, topic))
+def quarantine_malformed_records(
+    spark: SparkSession, tables_dir: str, topic: str = "request_feed", output: str | None = None
+) -> DataFrame:
+    """Records of ``topic`` the enrichment cannot parse, with the reason.
+
+    They are set aside in ``output`` (a run folder by default) and read back.
+    """
+    output = output or config.run_dir(spark, "quarantined-records")
+    found = ops.quarantine_records(_topic(spark, tables_dir, topic))
+    found.write.mode("overwrite").parquet(output)
+    return spark.read.schema(found.schema).parquet(output)

@@ -76,7 +76,7 @@ def enrich_topic(
             quarantine_records(batch).write.mode("overwrite").parquet(f"{quarantine_dir}/batch-{batch_id:012d}")
         kept = req.enforce_mode(parsed, F.col("n_fields") < 2, mode, "topic record")
         out = service.answer(kept).select(F.concat_ws(",", "name", results_from("status", "body")).alias("value"))
-        publish(out, sink, out_topic, batch_id=batch_id)
+        publish(out, sink, out_topic, producer=checkpoint, batch_id=batch_id)
         if quarantine_dir is not None:
             batch.unpersist()
 
@@ -91,7 +91,7 @@ def copy_topic(
 ) -> StreamingQuery:
     """Copy every record's key and value bytes unchanged, nulls included."""
     stream = read_topic_stream(spark, source, in_topic).select("key", "value")
-    return _each_batch(stream, lambda b, i: publish(b, sink, out_topic, batch_id=i), checkpoint, once=once)
+    return _each_batch(stream, lambda b, i: publish(b, sink, out_topic, producer=checkpoint, batch_id=i), checkpoint, once=once)
 
 
 def token_records(records: DataFrame) -> DataFrame:
@@ -108,7 +108,7 @@ def split_topic_lines(
     """Publish one record per token, keyed by the input record's key."""
     stream = token_records(read_topic_stream(spark, source, in_topic))
     out = stream.select(F.col("key").alias("key"), F.col("token").alias("value"))
-    return _each_batch(out, lambda b, i: publish(b, sink, out_topic, batch_id=i), checkpoint, once=once)
+    return _each_batch(out, lambda b, i: publish(b, sink, out_topic, producer=checkpoint, batch_id=i), checkpoint, once=once)
 
 
 # --- running word count -----------------------------------------------------
@@ -138,7 +138,7 @@ def word_count(
         if table_dir is not None:
             changed = changed.persist()
         publish(changed.select(F.col("word").alias("key"), long_to_bytes("count").alias("value")), sink, out_topic,
-                batch_id=batch_id)
+                producer=checkpoint, batch_id=batch_id)
         if table_dir is not None:
             keyed_table.upsert(changed, table_dir, batch_id, ["word"])
             changed.unpersist()
@@ -171,10 +171,11 @@ def dedup_values(
     best = stream.groupBy("value").agg(
         F.min(F.struct("timestamp", "partition", "offset")).alias("first"),
         F.min("seen_at").alias("first_seen_at"),
+        F.max("seen_at").alias("last_seen_at"),
     )
     changed = best.select(
         "value", F.col("first.partition").alias("partition"), F.col("first.offset").alias("offset"),
-        F.col("first.timestamp").alias("timestamp"), "first_seen_at",
+        F.col("first.timestamp").alias("timestamp"), "first_seen_at", "last_seen_at",
     )
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -182,9 +183,8 @@ def dedup_values(
         keyed_table.upsert(batch, table_dir, batch_id, ["value"])
         if sink is not None:
             written = batch.sparkSession.read.parquet(target)
-            newest = written.agg(F.max("first_seen_at")).scalar()
-            publish(written.where(F.col("first_seen_at") == newest).select("value"), sink, out_topic,
-                    batch_id=batch_id)
+            new = written.where(F.col("first_seen_at") == F.col("last_seen_at")).select("value")
+            publish(new, sink, out_topic, producer=checkpoint, batch_id=batch_id)
 
     return _each_batch(changed, per_batch, checkpoint, output_mode="update", once=once)
 
@@ -250,7 +250,7 @@ def publish_landed_lines(
         )
         target = f"{log_dir}/batch-{batch_id:012d}"
         numbered.write.mode("overwrite").parquet(target)
-        publish(batch.sparkSession.read.parquet(target).select("value"), sink, out_topic, batch_id=batch_id)
+        publish(batch.sparkSession.read.parquet(target).select("value"), sink, out_topic, producer=checkpoint, batch_id=batch_id)
 
     return _each_batch(raw, per_batch, checkpoint, once=once)
 

@@ -4,7 +4,8 @@ Each micro-batch writes the rows whose value changed as its own folder
 ``batch-<id>`` (an attempt of the same batch replaces it, so a replayed batch
 leaves the table unchanged). Reading resolves every key to the row of its
 latest batch. :func:`compact` folds the batch folders into a snapshot so
-reads stay cheap; rows are never deleted.
+reads stay cheap; a snapshot counts only once its write has completed, and rows
+are never deleted.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ def upsert(batch: DataFrame, table_dir: str, batch_id: int, keys: list[str] | No
 
 def _parts(spark: SparkSession, table_dir: str, below: int | None = None) -> list[str]:
     names = fs.list_names(spark, table_dir)
-    snaps = sorted(n for n in names if n.startswith("snapshot-"))
+    snaps = sorted(fs.finished_runs(spark, table_dir, "snapshot-"))
     start = int(snaps[-1].split("-")[1]) if snaps else -1
     keep = [f"{table_dir}/{snaps[-1]}"] if snaps else []
     for n in sorted(n for n in names if n.startswith("batch-")):
@@ -60,5 +61,5 @@ def compact(spark: SparkSession, table_dir: str, keys: list[str]) -> None:
     table = read(spark, table_dir, keys)
     if table is None:
         return
-    last = max(int(n.split("-")[1]) for n in fs.list_names(spark, table_dir) if n.startswith(("batch-", "snapshot-")))
+    last = max(int(p.rsplit("-", 1)[1]) for p in _parts(spark, table_dir))
     table.write.mode("overwrite").parquet(f"{table_dir}/snapshot-{last:012d}")
