@@ -40,7 +40,7 @@ def _encoder(definition, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, offset = ByteEncoder(definition.value), 0
         shard = TaskContext.get().partitionId()
-        for batch in bounded_batches(batches, "text"):
+        for batch in bounded_batches(batches, "text", 8 << 20):
             ids = encode(texts_of(batch.column("text")))
             ends = np.asarray(ids.offsets).astype(np.int64)
             n = len(ids)
@@ -80,13 +80,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, *, end_id
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id, start, n_tokens, ids``: ``start`` counts the ids of all documents before.
 
-    Only the totals per shard are added up in one place.
+    Only the totals per shard are added up in one place. They are one row per
+    task that wrote, so they are sent to all readers and no ids are shuffled.
     """
     rows = spark.read.schema(SCHEMA).parquet(path)
     totals = rows.groupBy("shard").agg(F.sum("n_tokens").alias("total"))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     bases = totals.select("shard", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("base"))
-    return rows.join(bases, "shard").select("doc_id", (F.col("base") + F.col("shard_offset")).alias("start"), "n_tokens", "ids")
+    return rows.join(F.broadcast(bases), "shard").select("doc_id", (F.col("base") + F.col("shard_offset")).alias("start"), "n_tokens", "ids")
 
 
 def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
