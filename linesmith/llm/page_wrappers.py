@@ -142,7 +142,8 @@ def wrapper_of(blocks: list[Block], context: str, within_main: bool) -> list:
     """Wrapper nodes ``[label, text digest, contexts, children]`` of sibling blocks.
 
     Neighbours with the same label are one repeated node. The digest is null
-    where the text varies.
+    where the text varies. So a fixed line is template in an element of its
+    own kind, but stays if it is one paragraph among others.
     """
     nodes: list = []
     for block in blocks:

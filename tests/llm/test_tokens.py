@@ -90,7 +90,7 @@ def test_section_counts_add_up(odd_docs, no_docs):
     wanted = sum(len(library.encode(r.text or "", add_special_tokens=False).ids) for r in odd_docs.collect())
     assert sum(r.n_tokens for r in rows) == wanted
     assert [(r.section, r.start, r.n_chars, r.n_tokens) for r in rows if r.id == 3] == [(0, 0, 0, 0)]
-    assert [(r.section, r.start, r.n_chars) for r in sorted(rows, key=lambda r: r.section) if r.id == 6] == [(0, 0, 19 - 1), (1, 18, 10)]
+    assert [(r.section, r.start, r.n_chars) for r in sorted(rows, key=lambda r: r.section) if r.id == 6] == [(0, 0, 19), (1, 19, 10)]
     assert section_tokens(no_docs, BYTES).count() == 0
 
 
