@@ -36,6 +36,8 @@ FOLD = lower_ascii_and_blank(SPACES)
 SKETCH_BITS = 18
 #: Size (as a power of two) of the bitmap that tells which sets are needed whole. It only saves work.
 MARK_BITS = 22
+#: Counters of a set's profile, one byte each. They only save work; see ``_possible``.
+PROFILE = 256
 
 
 def shingle_sets(texts: pa.StringArray, n_words: int) -> list[np.ndarray]:
@@ -70,12 +72,20 @@ def set_key(tokens: np.ndarray) -> int:
     return int(mixed(np.atleast_1d(mixed(tokens).sum(dtype=np.uint64) + np.uint64(len(tokens))))[0].astype(np.int64))
 
 
+def set_profile(tokens: np.ndarray) -> bytes:
+    """How many tokens of a set fall into each of ``PROFILE`` buckets, modulo 256."""
+    return np.bincount((tokens % np.uint64(PROFILE)).astype(np.int64), minlength=PROFILE).astype(np.uint8).tobytes()
+
+
 def _bucket(tokens: np.ndarray) -> np.ndarray:
     return (tokens >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
 
 
+KEYED = ["id", "set_key", "n_shingles", "profile", "counts"]
+
+
 def _keyed(n_words: int, id_column: str, text_column: str):
-    """Per document its set key and size, and per task one row with its shingle counts."""
+    """Per document its set key, size and profile, and per task one row with its shingle counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << SKETCH_BITS, np.int64)
@@ -87,9 +97,10 @@ def _keyed(n_words: int, id_column: str, text_column: str):
                     batch.column(id_column).cast(pa.int64()),
                     pa.array([set_key(s) if len(s) else None for s in sets], pa.int64()),
                     pa.array([len(s) for s in sets], pa.int64()),
+                    pa.array([set_profile(s) if len(s) else None for s in sets], pa.binary()),
                     pa.nulls(len(sets), pa.binary()),
                 ],
-                ["id", "set_key", "n_shingles", "counts"],
+                KEYED,
             )
         yield _counts_row(counts)
 
@@ -98,8 +109,7 @@ def _keyed(n_words: int, id_column: str, text_column: str):
 
 def _counts_row(counts: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
-        [pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.array([counts.astype("<i8").tobytes()])],
-        ["id", "set_key", "n_shingles", "counts"],
+        [*(pa.nulls(1, pa.int64()) for _ in range(3)), pa.nulls(1, pa.binary()), pa.array([counts.astype("<i8").tobytes()])], KEYED
     )
 
 
@@ -178,6 +188,25 @@ def _packed_sets(n_words: int, text_column: str, marks):
     return run
 
 
+def _possible(num: int, den: int):
+    """Drop the pairs whose profiles prove them too different.
+
+    Two counters of a bucket can't differ by more than the tokens that only
+    one of the sets has there; counting modulo 256 can only lessen the
+    difference. So the sum over all buckets never exceeds the number of tokens
+    that the sets don't share, and no similar pair is lost.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, PROFILE) for c in ("profile_a", "profile_b"))
+            apart = np.abs((x - y).view(np.int8).astype(np.int64)).sum(axis=1)
+            sizes = batch.column("sizes").to_numpy()
+            yield batch.select(["a", "b"]).filter(pa.array((num + den) * (sizes - apart) >= 2 * num * sizes))
+
+    return run
+
+
 def _linked(num: int, den: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -192,14 +221,16 @@ def _linked(num: int, den: int):
     return run
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, n_words: int, num: int, den: int) -> DataFrame:
+def _verified(pairs: DataFrame, profiles: DataFrame, texts: DataFrame, n_words: int, num: int, den: int) -> DataFrame:
     """Keep the pairs ``(a, b)`` of set keys whose whole token sets are similar enough.
 
-    The sets are built from the texts again, only where a bitmap of fixed size
-    marks their key as possibly wanted, so the texts themselves are never
-    shuffled.
+    Small profiles of the sets rule out most pairs. For the others, the sets
+    are built from the texts again, only where a bitmap of fixed size marks
+    their key as possibly wanted, so the texts themselves are never shuffled.
     """
-    pairs = written(pairs, "pairs")
+    side_a, side_b = (profiles.toDF(c, f"n_{c}", f"profile_{c}") for c in "ab")
+    compared = pairs.join(side_a, "a").join(side_b, "b").selectExpr("a", "b", "n_a + n_b AS sizes", "profile_a", "profile_b")
+    pairs = written(compared.mapInArrow(_possible(num, den), "a long, b long"), "pairs")
     wanted = written(pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct(), "wanted")
     parts = wanted.coalesce(16).mapInArrow(_marked, "marks binary").collect()
     marks = np.zeros((1 << MARK_BITS) // 8, np.uint8)
@@ -237,8 +268,10 @@ def similar_documents(
     ship_package(spark)
     slim = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     texts = slim.select("text")
-    scanned = written(slim.mapInArrow(_keyed(n_words, "id", "text"), "id long, set_key long, n_shingles long, counts binary"), "set-keys")
-    keys = scanned.where("counts is null").drop("counts")
+    scanned = written(slim.mapInArrow(_keyed(n_words, "id", "text"), "id long, set_key long, n_shingles long, profile binary, counts binary"), "set-keys")
+    keys = scanned.where("counts is null").select("id", "set_key", "n_shingles")
+    profiles = scanned.where("set_key is not null").groupBy("set_key").agg(F.first("n_shingles").alias("n"), F.first("profile").alias("profile"))
+    profiles = written(profiles, "profiles")
     frequency = spark.sparkContext.broadcast(_sketch(scanned.where("counts is not null").select("counts")))
     prefixes = written(
         texts.mapInArrow(_prefixes(n_words, num, den, "text", frequency), "token long, set_key long, size long, rest long"),
@@ -257,7 +290,7 @@ def similar_documents(
     centre = rows.groupBy("token").agg(F.min(F.struct((F.col("size") - F.col("rest")).alias("rarer"), "set_key", "size", "rest")).alias("c"))
     centre = centre.select("token", "c.set_key", "c.size", "c.rest")
     stars = rows.alias("x").join(centre.alias("y"), "token").where(f"x.set_key != y.set_key and {reachable('x', 'y')}")
-    links = _verified(stars.select(*ordered).distinct(), texts, n_words, num, den)
+    links = _verified(stars.select(*ordered).distinct(), profiles, texts, n_words, num, den)
     groups = connected_components(links)
 
     # Matrix: per token and group, the best any member can reach. Sets open only foreign groups within that bound.
@@ -275,7 +308,7 @@ def similar_documents(
         .select("token", "x.set_key", "x.size", "x.rest", F.col("y.grp").alias("grp"))
     )
     across = opened.alias("x").join(open_member.alias("y"), ["token", "grp"]).where(reachable("x", "y")).select(*ordered).distinct()
-    links = links.unionByName(_verified(across, texts, n_words, num, den))
+    links = links.unionByName(_verified(across, profiles, texts, n_words, num, den))
 
     classes = connected_components(links).withColumnRenamed("node", "set_key").withColumnRenamed("component", "class_key")
     per_set = keys.where("set_key is not null").groupBy("set_key").agg(F.min("id").alias("least_id"))

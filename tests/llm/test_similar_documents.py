@@ -1,10 +1,12 @@
 import random
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from linesmith.llm.components import connected_components
-from linesmith.llm.similar_documents import one_per_class, similar_documents
+from linesmith.llm.similar_documents import _possible, one_per_class, set_profile, similar_documents
 
 
 def shingles(text, n):
@@ -68,3 +70,16 @@ def test_connected_components(spark):
     edges = [(i, i + 1) for i in range(30)] + [(100, k) for k in range(101, 120)] + [(7, 7), (50, 40), (40, 50)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {**dict.fromkeys(range(31), 0), **dict.fromkeys(range(100, 120), 100), 40: 40, 50: 40}
+
+
+def test_profiles_never_rule_out_a_similar_pair():
+    rng = np.random.default_rng(3)
+    for size in (1, 40, 3000, 200_000):
+        pool = np.unique(rng.integers(0, 1 << 63, size + size // 5 + 1).astype(np.uint64))
+        for apart in {0, size // 20, size // 11, size // 10, size // 9, size // 5}:
+            a, b = pool[: len(pool) - apart], pool[apart:]
+            both, union = len(pool) - 2 * apart, len(pool)
+            columns = [[1], [2], [len(a) + len(b)], [set_profile(a)], [set_profile(b)]]
+            batch = pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "sizes", "profile_a", "profile_b"])
+            (kept,) = _possible(80, 100)([batch])
+            assert kept.num_rows or 100 * both < 80 * union
