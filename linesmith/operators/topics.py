@@ -9,6 +9,8 @@ one.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,6 +45,28 @@ def next_positions(taken: DataFrame, start: dict[int, int] | None = None) -> dic
     return pos
 
 
+def positions_since(records: DataFrame, since: str) -> tuple[dict[int, int], dict[int, int]]:
+    """Per partition, the first offset published at or after ``since``, and the offset after its last record.
+
+    A partition without such a record has only the latter. One row per
+    partition reaches the driver.
+    """
+    recent = F.col("timestamp") >= F.lit(since).cast("timestamp")
+    found = records.groupBy("partition").agg(
+        F.min(F.when(recent, F.col("offset"))).alias("start"), (F.max("offset") + 1).alias("next")
+    ).collect()
+    return {r["partition"]: r["start"] for r in found if r["start"] is not None}, {r["partition"]: r["next"] for r in found}
+
+
+def from_positions(records: DataFrame, start: dict[int, int]) -> DataFrame:
+    """The records at or after each partition's start; other partitions are not read.
+
+    The condition is plain comparisons, which reach the scan.
+    """
+    wanted = [(F.col("partition") == p) & (F.col("offset") >= o) for p, o in sorted(start.items())]
+    return records.where(reduce(Column.__or__, wanted, F.lit(False)))
+
+
 def decode_records(records: DataFrame) -> DataFrame:
     return records.select(
         "topic", "partition", "offset",

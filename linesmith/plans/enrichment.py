@@ -7,6 +7,8 @@ stand-in built from ``service_replies``, and production passes an
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from linesmith import config, fs
 from linesmith.functions import decode_utf8, split_fields, field
 from linesmith.operators import enrich as en
 from linesmith.operators import requests as req
+from linesmith.operators import topics as topic_ops
 from linesmith.plans.requests import append_new_keys, kept_requests
 from linesmith.schemas import RESULT_HEADER
 from linesmith.sinks.text import write_lines
@@ -129,19 +132,50 @@ def dedup_file_to_topic(
 
 
 def enrich_records(records: DataFrame, service, mode: str = "drop") -> DataFrame:
-    """Topic records (binary ``value``) to ``name,results`` text values.
+    """Topic records (binary ``value``) to ``name,results`` text values; see :func:`answered_records`."""
+    return answered_records(records, service, mode).select(F.concat_ws(",", "name", "results").alias("value"))
+
+
+def answered_records(records: DataFrame, service, mode: str = "drop") -> DataFrame:
+    """Topic records (binary ``value``) to ``partition, offset, name, results``.
 
     Values are decoded as UTF-8 (U+FFFD for invalid bytes) and split at
     commas; null values and values of fewer than two fields are malformed.
     """
-    decoded = records.select(decode_utf8("value").alias("text"))
+    decoded = records.select("partition", "offset", decode_utf8("value").alias("text"))
     fields = split_fields("text")
-    parsed = decoded.select(field(fields, 1).alias("name"), field(fields, 2).alias("query"),
+    parsed = decoded.select("partition", "offset", field(fields, 1).alias("name"), field(fields, 2).alias("query"),
                             F.size(fields).alias("n_fields"))
     malformed = F.col("n_fields").isNull() | (F.col("n_fields") < 2)
     parsed = req.enforce_mode(parsed, F.coalesce(malformed, F.lit(True)), mode, "topic record")
     answered = service.answer(parsed)
-    return answered.select(F.concat_ws(",", "name", en.results_from("status", "body")).alias("value"))
+    return answered.select("partition", "offset", "name", en.results_from("status", "body").alias("results"))
+
+
+def replay_topic_enrichment(
+    spark: SparkSession, tables_dir: str, topic: str = "request_feed", since: str = "2026-12-01 00:00:00+00:00",
+    start: dict[int, int] | None = None, work_dir: str | None = None, service=None,
+) -> DataFrame:
+    """Enrich again what was published from ``since`` on, as after an outage of the service.
+
+    Each partition is read from its first record at or after ``since`` to its
+    last present one, or from the saved offsets in ``start`` (a partition that
+    they lack is new and read whole). The results are published to
+    ``<topic>_enriched``, and the offsets to go on from are saved in
+    ``<work_dir>/positions.json``, also for partitions that had nothing to read.
+    """
+    service = service or recorded_service(spark, tables_dir)
+    work_dir = work_dir or config.run_dir(spark, "replay")
+    records = tables.topic_records(spark, tables_dir).where(F.col("topic") == topic)
+    recent, following = topic_ops.positions_since(records, since)
+    begin = recent if start is None else {p: start.get(p, 0) for p in following}
+    present = topic_ops.from_positions(records, begin)
+    out = answered_records(present, service)
+    out.write.mode("overwrite").parquet(f"{work_dir}/results")
+    stored = spark.read.schema(out.schema).parquet(f"{work_dir}/results")
+    publish(stored.select(F.concat_ws(",", "name", "results").alias("value")), TopicStore(f"{work_dir}/topics"), f"{topic}_enriched")
+    fs.write_text(spark, f"{work_dir}/positions.json", json.dumps(following))
+    return stored
 
 
 def file_topic_file_enrich(

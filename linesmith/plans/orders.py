@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from linesmith import config, fs
 from linesmith.functions import field, split_fields
+from linesmith.operators import order_table as typed
 from linesmith.operators import orders as ops
 from linesmith.schemas import ORDER_HEADER
 from linesmith.sinks.text import write_lines
 from linesmith.sources import tables
 from linesmith.sources.text_files import read_lines
+from linesmith.times import utc_date
 
 
 def keyed_rows(spark: SparkSession, tables_dir: str, mode: str = "drop") -> DataFrame:
@@ -236,11 +238,7 @@ def order_delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``max_lag_days`` is the file date minus the date of its earliest order.
     """
     rows = keyed_rows(spark, tables_dir)
-    ts = field("fields", 7)
-    at = F.coalesce(
-        F.try_to_timestamp(ts, F.lit("yyyy-MM-dd HH:mm:ss")),
-        F.try_to_timestamp(ts, F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'")),
-    )
+    at = typed.order_time(field("fields", 7))
     file_date = F.regexp_extract("file", r"(\d{4}-\d{2}-\d{2})-\d+\.[a-z]+\.csv\.gz$", 1).try_cast("date")
     per_file = rows.groupBy("file", "role").agg(
         F.count("*").alias("rows"),
@@ -250,5 +248,51 @@ def order_delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     return per_file.select(
         "file", "role", file_date.alias("file_date"), "rows", "timed_rows", "first_order_at", "last_order_at",
-        F.datediff(file_date, F.to_date("first_order_at")).alias("max_lag_days"),
+        F.datediff(file_date, utc_date("first_order_at")).alias("max_lag_days"),
+    )
+
+
+def load_order_table(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The typed order table: each readable order row of all deliveries once.
+
+    It is written to ``<output_dir>/orders`` and read back; unreadable rows go
+    to ``<output_dir>/rejected`` with their file, line number and reason.
+    """
+    output_dir = output_dir or config.run_dir(spark, "order-table")
+    lines = tables.basket_lines(spark, tables_dir)
+    typed.read_orders(lines).where(F.col("reason").isNotNull()).select("file", "line_no", "reason").write.mode(
+        "overwrite"
+    ).parquet(f"{output_dir}/rejected")
+    orders = typed.order_table(lines)
+    orders.write.mode("overwrite").parquet(f"{output_dir}/orders")
+    return spark.read.schema(orders.schema).parquet(f"{output_dir}/orders")
+
+
+def ad_sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sponsored ad (in lower case) and UTC day: baskets, units, sales and discount.
+
+    Resent order rows count once. Orders without an ad, or without a time, form
+    groups of their own.
+    """
+    orders = typed.order_table(tables.basket_lines(spark, tables_dir))
+    full_price = F.col("quantity") * F.col("regular_product_price")
+    sales = F.sum("total_price_with_discount")
+    return orders.groupBy(F.lower("ad_id").alias("ad_id"), utc_date("order_timestamp").alias("day")).agg(
+        F.count_distinct("basket_id").alias("baskets"),
+        F.sum("quantity").alias("units"),
+        sales.cast("decimal(38,4)").alias("sales"),
+        (F.sum(full_price) - sales).cast("decimal(38,4)").alias("discount"),
+    )
+
+
+def basket_size_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per order file and basket size: baskets of that many lines, and how many of them other files hold too.
+
+    Many small baskets that are split over files point to a truncated delivery.
+    """
+    rows = keyed_rows(spark, tables_dir).select("file", field("fields", 1).alias("basket_id")).where(F.col("basket_id") != "")
+    sizes = rows.groupBy("basket_id", "file").agg(F.count("*").alias("basket_lines"))
+    split = sizes.groupBy("basket_id").agg(F.count("*").alias("files")).where(F.col("files") > 1)
+    return sizes.join(split, "basket_id", "left").groupBy("file", "basket_lines").agg(
+        F.count("*").alias("baskets"), F.count("files").alias("split_baskets")
     )

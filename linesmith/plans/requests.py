@@ -14,6 +14,7 @@ from linesmith.operators import requests as req
 from linesmith.operators.tokens import token_array
 from linesmith.schemas import REQUEST_HEADER
 from linesmith.sources import tables
+from linesmith.times import utc_date
 
 
 def kept_requests(spark: SparkSession, tables_dir: str, mode: str = "drop") -> DataFrame:
@@ -177,11 +178,6 @@ def unknown_query_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_word.join(vocab, "word", "left_anti")
 
 
-def utc_date(time: str) -> Column:
-    """The UTC date of an instant, whatever the session's time zone."""
-    return F.to_date(F.to_utc_timestamp(time, F.current_timezone()))
-
-
 def path_date(file: str) -> Column:
     """The date folder of a delivered file's path; null where there is none."""
     return F.regexp_extract(file, r"(?:^|/)(\d{4}-\d{2}-\d{2})/", 1).try_cast("date")
@@ -333,3 +329,31 @@ def late_delivery_impact(spark: SparkSession, tables_dir: str, min_days_late: in
         "file", "landed_at", F.col("days_late").cast("int").alias("days_late"), "data_lines",
         F.coalesce("first_pairs", F.lit(0)).alias("first_pairs"),
     )
+
+
+def query_completions(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """For each query, the ``k`` most requested longer queries that begin with it and a space.
+
+    Queries are compared in lower case without outer spaces. Every query is
+    offered to each of its own leading word sequences, so no two queries are
+    ever compared, and a popular beginning is cut to ``k`` rows per task before
+    the shuffle.
+    """
+    asked = kept_requests(spark, tables_dir).select(F.trim(F.lower("query")).alias("query")).where(F.col("query") != "")
+    queries = asked.groupBy("query").agg(F.count("*").alias("requests"))
+    n_spaces = F.length("query") - F.length(F.replace("query", F.lit(" "), F.lit("")))
+    starts = (
+        queries.withColumn("spaces", n_spaces).where(F.col("spaces") > 0)
+        .select("query", "requests", F.explode(F.sequence(F.lit(1), F.col("spaces"))).alias("n"))
+        .select(F.expr("substring_index(query, ' ', n)").alias("start"), "query", "requests")
+    )
+    totals = starts.groupBy("start").agg(F.count("*").alias("completions"))
+    order = Window.partitionBy("start").orderBy(F.desc("requests"), "query")
+    best = starts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    ranked = best.groupBy("start").agg(F.sort_array(F.collect_list(F.struct("rank", "query"))).alias("best"))
+    found = totals.join(ranked, "start").withColumnRenamed("start", "query")
+    return queries.select("query").join(found, "query", "left").select(
+        "query",
+        F.coalesce(F.array_join("best.query", " ; "), F.lit("")).alias("results"),
+        F.coalesce("completions", F.lit(0)).cast("long").alias("completions"),
+    )

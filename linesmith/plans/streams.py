@@ -17,10 +17,12 @@ from linesmith.functions import decode_utf8, long_from_bytes
 from linesmith.operators import orders as order_ops
 from linesmith.plans.enrichment import recorded_service
 from linesmith.schemas import BASKET_LINES_SCHEMA
+from linesmith.sinks.text import write_lines
 from linesmith.sources import tables
 from linesmith.sources.tables import stream_path
 from linesmith.sources.topics import TopicStore, read_topic, table_topics
 from linesmith.streaming import jobs, keyed_table
+from linesmith.times import utc_hour_text
 
 
 def _run(spark: SparkSession, label: str) -> tuple[str, TopicStore]:
@@ -110,3 +112,24 @@ def stream_incremental_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     jobs.stream_incremental_dedup(spark, baseline, stream, f"{base}/accepted", f"{base}/checkpoint")
     return keyed_table.read(spark, f"{base}/accepted", ["order_key"]).select("file", "order_key", "line")
+
+
+def append_topic_to_files(spark: SparkSession, tables_dir: str, topic: str = "request_feed") -> DataFrame:
+    """Every value of a topic appended to text files as it arrives, with the record's position."""
+    base, _ = _run(spark, "append-topic")
+    jobs.append_values_to_files(spark, table_topics(tables_dir), f"{base}/lines", f"{base}/records", f"{base}/checkpoint", in_topic=topic)
+    return spark.read.schema("partition int, offset long, value string").option("recursiveFileLookup", "true").parquet(f"{base}/records")
+
+
+def aggregate_topic_to_file(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Per UTC hour, the requests published, their requesters and their queries.
+
+    The topic is counted as a stream; the table is then written to one file
+    (``output``, by default in a run folder) under a header.
+    """
+    base, _ = _run(spark, "hourly-requests")
+    jobs.count_requests_by_hour(spark, table_topics(tables_dir), f"{base}/counts", f"{base}/checkpoint", mode="drop")
+    hours = jobs.hourly_requests(spark, f"{base}/counts")
+    line = F.concat_ws(",", utc_hour_text("hour"), "requests", "requesters", "queries")
+    write_lines(hours.select(line.alias("line")), output or f"{base}/hourly_requests.csv", ",".join(hours.columns), single_file=True)
+    return hours

@@ -31,6 +31,11 @@ def service_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "service_replies")
 
 
+def reply_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every reply the enrichment service ever gave: reply_id, query, status, body, replied_at, latency_ms."""
+    return read_table(spark, tables_dir, "reply_log")
+
+
 def name_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "name_list")
 

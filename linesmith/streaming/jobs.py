@@ -20,6 +20,7 @@ from linesmith.sinks.topics import publish
 from linesmith.sources.text_files import number_lines
 from linesmith.sources.topics import TopicStore, read_topic_stream
 from linesmith.streaming import keyed_table
+from linesmith.times import utc_hour
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -111,6 +112,66 @@ def split_topic_lines(
     return _each_batch(out, lambda b, i: publish(b, sink, out_topic, producer=checkpoint, batch_id=i), checkpoint, once=once)
 
 
+# --- topic values to files ---------------------------------------------------
+
+def append_values_to_files(
+    spark: SparkSession, source: TopicStore, output_dir: str, records_dir: str, checkpoint: str, *,
+    in_topic: str = "request_feed", once: bool = True,
+) -> StreamingQuery:
+    """Keep appending every record's value as a line of text files, no header.
+
+    Nothing is filtered; a null value gives an empty line. Each micro-batch
+    first records ``partition, offset, value`` under ``records_dir`` and then
+    writes those values to its own folder in ``output_dir``, so a replayed batch
+    replaces its lines instead of repeating them.
+    """
+    values = read_topic_stream(spark, source, in_topic).select(
+        "partition", "offset", F.coalesce(decode_utf8("value"), F.lit("")).alias("value")
+    )
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        folder = f"batch-{batch_id:012d}"
+        batch.write.mode("overwrite").parquet(f"{records_dir}/{folder}")
+        written = batch.sparkSession.read.schema(values.schema).parquet(f"{records_dir}/{folder}")
+        written.select("value").write.mode("overwrite").option("lineSep", "\n").text(f"{output_dir}/{folder}")
+
+    return _each_batch(values, per_batch, checkpoint, once=once)
+
+
+def count_requests_by_hour(
+    spark: SparkSession, source: TopicStore, counts_dir: str, checkpoint: str, *,
+    in_topic: str = "request_feed", mode: str = "fail", once: bool = True,
+) -> StreamingQuery:
+    """Count each micro-batch's requests per UTC hour, name and query into its own folder.
+
+    :func:`hourly_requests` sums the folders. Late records count in their own
+    hour, and a replayed batch replaces its counts.
+    """
+    fields = split_fields(decode_utf8("value"))
+    parsed = read_topic_stream(spark, source, in_topic).select(
+        utc_hour("timestamp").alias("hour"), field(fields, 1).alias("name"), field(fields, 2).alias("query"),
+        F.coalesce(F.size(fields), F.lit(-1)).alias("n_fields"),
+    )
+    kept = req.enforce_mode(parsed, F.col("n_fields") < 2, mode, "topic record")
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("hour", "name", "query").agg(F.count("*").alias("requests"))
+        counts.write.mode("overwrite").parquet(f"{counts_dir}/batch-{batch_id:012d}")
+
+    return _each_batch(kept, per_batch, checkpoint, once=once)
+
+
+def hourly_requests(spark: SparkSession, counts_dir: str) -> DataFrame:
+    """Per UTC hour: requests, distinct names and distinct queries counted so far."""
+    counts = spark.read.schema("hour timestamp, name string, query string, requests long").option(
+        "recursiveFileLookup", "true"
+    ).parquet(counts_dir)
+    return counts.groupBy("hour").agg(
+        F.sum("requests").alias("requests"), F.count_distinct("name").alias("requesters"),
+        F.count_distinct("query").alias("queries"),
+    )
+
+
 # --- running word count -----------------------------------------------------
 
 def running_word_counts(records: DataFrame) -> DataFrame:
