@@ -9,7 +9,7 @@ keeping them aside with a reason).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linesmith.functions import clean_line, field, split_fields
@@ -32,10 +32,6 @@ def with_fields(lines: DataFrame, *, strip_bom: bool = True, text_col: str = "te
     )
 
 
-def is_header(text_col: str = "text", header: str = REQUEST_HEADER):
-    return F.col(text_col) == header
-
-
 def enforce_mode(df: DataFrame, malformed, mode: str, what: str) -> DataFrame:
     """Drop malformed rows, or make the job fail on the first one."""
     if mode not in MODES:
@@ -62,19 +58,22 @@ def parse_requests(lines: DataFrame, mode: str = "fail", *, header: str | None =
     ).drop("fields", "n_fields", "text")
 
 
-def quarantine_requests(lines: DataFrame, *, header: str = REQUEST_HEADER) -> DataFrame:
-    """Lines that cannot be parsed into name and query, with the reason.
+def malformed_reason(text: str = "text", n_fields: str = "n_fields") -> Column:
+    """Why a line has fewer than two fields: ``empty``, ``no_fields`` (only
+    commas) or ``one_field`` (a name alone or followed only by commas)."""
+    return (
+        F.when(F.col(text) == "", F.lit("empty"))
+        .when(F.col(n_fields) == 0, F.lit("no_fields"))
+        .when(F.col(n_fields) == 1, F.lit("one_field"))
+    )
 
-    ``reason`` is ``empty`` for an empty line and ``one_field`` otherwise
-    (a single name, or a name followed only by commas). Headers are never
-    quarantined.
-    """
+
+def quarantine_requests(lines: DataFrame, *, header: str = REQUEST_HEADER) -> DataFrame:
+    """Lines that cannot be parsed into name and query, with the reason (see
+    :func:`malformed_reason`). Headers are never quarantined."""
     df = with_fields(lines)
     return df.where((F.col("text") != header) & (F.col("n_fields") < 2)).select(
-        "file",
-        "line_no",
-        F.col("text").alias("line"),
-        F.when(F.col("text") == "", F.lit("empty")).otherwise(F.lit("one_field")).alias("reason"),
+        "file", "line_no", F.col("text").alias("line"), malformed_reason().alias("reason")
     )
 
 
@@ -90,7 +89,7 @@ def route_requests(lines: DataFrame, *, header: str = REQUEST_HEADER) -> DataFra
         F.when(~bad, field("fields", 1)).alias("name"),
         F.when(~bad, field("fields", 2)).alias("query"),
         F.when(~bad, F.greatest(F.col("n_fields") - 2, F.lit(0))).cast("int").alias("extra_fields"),
-        F.when(bad & (F.col("text") == ""), F.lit("empty")).when(bad, F.lit("one_field")).alias("reason"),
+        malformed_reason().alias("reason"),
         F.when(bad, F.lit("quarantined")).otherwise(F.lit("parsed")).alias("kind"),
     )
 
@@ -99,9 +98,3 @@ def request_texts(lines: DataFrame, *, header: str = REQUEST_HEADER) -> DataFram
     """Cleaned non-header line texts, unparsed, one row per line (``value``)."""
     text = clean_line("line", "line_no")
     return lines.select(text.alias("value")).where(F.col("value") != header)
-
-
-def split_line_pair(text_col: str = "value"):
-    """Columns ``name`` and ``query`` (fields 1 and 2) and the field count of a line."""
-    fields = split_fields(text_col)
-    return field(fields, 1), field(fields, 2), F.size(fields)

@@ -18,10 +18,3 @@ def explode_tokens(df: DataFrame, text_col: str, *, lower: bool, keep: list[str]
     """One row per token occurrence of ``text_col``, with ``keep`` columns."""
     keep = keep or []
     return df.select(*keep, F.explode(token_array(text_col, lower=lower)).alias(token_col))
-
-
-def count_words(df: DataFrame, text_col: str) -> DataFrame:
-    """``word, count`` of lower-cased tokens; the empty token is counted."""
-    return explode_tokens(df, text_col, lower=True, token_col="word").groupBy("word").agg(
-        F.count("*").alias("count")
-    )

@@ -87,7 +87,7 @@ SELECT file, line_no, {_split(_NO_CR)} AS fields, len({_split(_NO_CR)})::INT AS
 
 QUARANTINE_MALFORMED_REQUESTS_SQL = f"""
 WITH {REQUEST_CTE}
-SELECT file, line_no, text AS line, CASE WHEN text = '' THEN 'empty' ELSE 'one_field' END AS reason
+SELECT file, line_no, text AS line, CASE WHEN text = '' THEN 'empty' WHEN len(f) = 0 THEN 'no_fields' ELSE 'one_field' END AS reason
 FROM req WHERE text <> 'name,query' AND len(f) < 2
 """
 

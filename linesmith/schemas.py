@@ -37,15 +37,6 @@ TOPIC_SCHEMA = T.StructType(
     ]
 )
 
-REQUEST_LINES_SCHEMA = T.StructType(
-    [
-        T.StructField("file", T.StringType()),
-        T.StructField("line_no", T.LongType()),
-        T.StructField("line", T.StringType()),
-        T.StructField("landed_at", T.TimestampType()),
-    ]
-)
-
 BASKET_LINES_SCHEMA = T.StructType(
     [
         T.StructField("file", T.StringType()),
@@ -53,13 +44,3 @@ BASKET_LINES_SCHEMA = T.StructType(
         T.StructField("line", T.StringType()),
     ]
 )
-
-SERVICE_REPLIES_SCHEMA = T.StructType(
-    [
-        T.StructField("query", T.StringType()),
-        T.StructField("status", T.IntegerType()),
-        T.StructField("body", T.StringType()),
-        T.StructField("replied_at", T.TimestampType()),
-        T.StructField("latency_ms", T.IntegerType()),
-    ]
-)

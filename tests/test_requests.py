@@ -53,6 +53,13 @@ def test_quarantine_reasons(spark, tables_dir):
     assert len(got) == 3
 
 
+def test_lines_of_commas_have_no_fields(spark):
+    lines = spark.createDataFrame([("f", 2, ",,,"), ("f", 3, "solo,,"), ("f", 4, "")], "file string, line_no long, line string")
+    want = {2: "no_fields", 3: "one_field", 4: "empty"}
+    assert {r.line_no: r.reason for r in req.quarantine_requests(lines).collect()} == want
+    assert {r.line_no: r.reason for r in req.route_requests(lines).collect()} == want
+
+
 def test_quarantine_writes_both_outputs(spark, tables_dir, tmp_dir):
     requests.quarantine_malformed_requests(spark, tables_dir, output_dir=f"{tmp_dir}/routed")
     quarantined = spark.read.parquet(f"{tmp_dir}/routed/kind=quarantined")
