@@ -44,9 +44,12 @@ def read_orders(lines: DataFrame) -> DataFrame:
     ``reason`` is null for a readable row. Otherwise it names the first column
     that is missing or unreadable. Only an ad and a time may be missing.
     """
-    fields = F.split("line", ",", -1)
-    texts = lines.where(F.col("line") != ORDER_HEADER).select(
-        "file", "line_no", *[F.nullif(F.trim(F.get(fields, i)), F.lit("")).alias(f"_{c}") for i, c in enumerate(ORDER_COLUMNS)]
+    # Exploding the one array of fields keeps filters on ``reason`` from being moved below the split and repeating it.
+    split = lines.where(F.col("line") != ORDER_HEADER).select(
+        "file", "line_no", F.explode(F.array(F.split("line", ",", -1))).alias("fields")
+    )
+    texts = split.select(
+        "file", "line_no", *[F.nullif(F.trim(F.get("fields", i)), F.lit("")).alias(f"_{c}") for i, c in enumerate(ORDER_COLUMNS)]
     )
     typed = texts.select("*", *[READERS.get(c, lambda text: text)(F.col(f"_{c}")).alias(c) for c in ORDER_COLUMNS])
     problems = []
