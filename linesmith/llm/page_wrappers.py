@@ -1,19 +1,20 @@
 """Main text of web pages, by wrappers learned from the pages of each host.
 
-The block elements of a page form a tree. The trees of a host's pages are
-aligned with simple tree matching and merged into one wrapper. Text that is the
-same at the same place of many different pages is the host's template; places
-whose text varies are slots. A page's main text is what fills the slots that are
-not set apart as navigation, advertising, comments and the like.
+The elements of a page form a tree. The trees of a host's pages are aligned from
+the root down; siblings with the same tag, such as the paragraphs of an article,
+are one repeated node. Each node keeps the texts that stand there and on how many
+different pages. Text that many of them share is the host's template; what varies
+fills the slots. A page's main text is what fills the slots that are not set apart
+as navigation, advertising, comments and the like.
 """
 
 from __future__ import annotations
 
-import json
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from hashlib import blake2b
 from html.parser import HTMLParser
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -46,18 +47,19 @@ MAIN = ("article", "main")
 SAME_LEVEL = {t: g for g in ({"p"}, {"li"}, {"dt", "dd"}, {"tr"}, {"td", "th"}) for t in g}
 LISTS = frozenset("ul ol dl table".split())
 TEXT = "#text"
-#: A text is template only if it stands on pages with this many different texts.
+#: A text is template if it stands at its place on this many different pages,
 CONTEXTS = 5
+#: and on this share of the host's different pages that have the place.
+SHARE = 0.5
 
 
 class Block:
-    """A block element, or a stretch of text in one."""
+    """A block element, or a stretch of text in one. ``parent`` is its number in the page, ``place`` names its tags from the root."""
 
-    __slots__ = ("aside", "children", "label", "pieces", "tag")
+    __slots__ = ("aside", "parent", "pieces", "place", "tag")
 
-    def __init__(self, tag: str, label: str = "", aside: bool = False):
-        self.tag, self.label, self.aside = tag, label or tag, aside
-        self.children: list[Block] = []
+    def __init__(self, tag: str, parent: int, place: int, aside: bool = False):
+        self.tag, self.parent, self.place, self.aside = tag, parent, place, aside
         self.pieces: list[str] = []
 
     def text(self) -> str:
@@ -65,10 +67,17 @@ class Block:
 
 
 class _Builder(HTMLParser):
+    """Lists the blocks of a page in page order, so parents come before what they hold."""
+
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.root = Block("html")
-        self.open = [self.root]
+        self.page = [Block("html", 0, 0)]
+        self.open = [0]
+
+    def _add(self, tag: str, aside: bool = False) -> int:
+        parent = self.open[-1]
+        self.page.append(Block(tag, parent, crc32(tag.encode("utf-8", "replace"), self.page[parent].place), aside))
+        return len(self.page) - 1
 
     def handle_starttag(self, tag, attrs):
         if tag == "br":
@@ -80,8 +89,7 @@ class _Builder(HTMLParser):
             self._end_same_level({"p"})
         named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
         words = set(re.split(r"[^a-z]+", named)) & ASIDE_WORDS if tag not in MAIN or "comment" in named else set()
-        block = Block(tag, f"{tag} {named}".strip(), tag in ASIDE or bool(words))
-        self.open[-1].children.append(block)
+        block = self._add(tag, tag in ASIDE or bool(words))
         if tag not in VOID:
             self.open.append(block)
 
@@ -90,193 +98,101 @@ class _Builder(HTMLParser):
 
     def _end_same_level(self, tags):
         for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag in tags:
+            tag = self.page[self.open[i]].tag
+            if tag in tags:
                 del self.open[i:]
                 return
-            if self.open[i].tag in LISTS or self.open[i].tag not in SAME_LEVEL:
+            if tag in LISTS or tag not in SAME_LEVEL:
                 return
 
     def handle_endtag(self, tag):
         for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag == tag:
+            if self.page[self.open[i]].tag == tag:
                 del self.open[i:]
                 return
 
     def handle_data(self, data):
-        inside = self.open[-1].children
-        if not inside or inside[-1].tag != TEXT:
-            inside.append(Block(TEXT))
-        inside[-1].pieces.append(data)
+        last = self.page[-1]
+        if last.tag != TEXT or last.parent != self.open[-1]:
+            last = self.page[self._add(TEXT)]
+        last.pieces.append(data)
 
 
-def parsed(html: str) -> Block:
-    """The block tree of a page, however malformed; an unfinished page ends where it ends."""
+def parsed(html: str) -> list[Block]:
+    """The blocks of a page, however malformed; an unfinished page ends where it ends."""
     builder = _Builder()
     builder.feed(html)
     builder.close()
-    return builder.root
-
+    return builder.page
 
-def _main_blocks(root: Block) -> list[Block]:
-    """The articles of a page, or else its main element, or else all of it."""
-    found: dict[str, list[Block]] = {t: [] for t in MAIN}
-    todo = [root]
-    while todo:
-        block = todo.pop()
-        if block.aside:
-            continue
-        if block.tag in found:
-            found[block.tag].append(block)
-            if block.tag == "article":
-                continue
-        todo += reversed(block.children)
-    return next((blocks for blocks in found.values() if blocks), [root])
 
+def _digest(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
-def _slots(block: Block, within_main: bool) -> list[Block]:
-    """Children that may hold main text. A header outside the main element is the site's."""
-    return [c for c in block.children if not c.aside and c.tag not in VOID and (within_main or c.tag != "header")]
 
+def placed_texts(page: list[Block]) -> dict[int, tuple[str, int]]:
+    """By block number, the texts of a page that are not empty, each with a digest of text and place."""
+    texts = ((i, b.text(), b.place) for i, b in enumerate(page) if b.tag == TEXT)
+    return {i: (text, _digest(f"{place} {text}")) for i, text, place in texts if text}
 
-def wrapper_of(blocks: list[Block], context: str, within_main: bool) -> list:
-    """Wrapper nodes ``[label, text digest, contexts, children]`` of sibling blocks.
 
-    Neighbours with the same label are one repeated node. The digest is null
-    where the text varies. So a fixed line is template in an element of its
-    own kind, but stays if it is one paragraph among others.
-    """
-    nodes: list = []
-    for block in blocks:
-        text = block.text() if block.tag == TEXT else ""
-        if block.tag == TEXT and not text:
-            continue
-        digest = blake2b(text.encode("utf-8", "replace"), digest_size=8).hexdigest() if text else ""
-        node = [block.label, digest, [context], wrapper_of(_slots(block, within_main), context, within_main)]
-        if nodes and nodes[-1][0] == block.label:
-            nodes[-1] = merged(nodes[-1], node)
-        else:
-            nodes.append(node)
-    return nodes
-
-
-def matching(a: list, b: list) -> int:
-    """Simple tree matching: the most pairs of nodes that agree in label, order and ancestry."""
-    return 1 + _table(a[3], b[3])[-1][-1] if a[0] == b[0] else 0
-
-
-def _table(xs: list, ys: list) -> list[list[int]]:
-    best = [[0] * (len(ys) + 1) for _ in range(len(xs) + 1)]
-    for i, x in enumerate(xs):
-        for j, y in enumerate(ys):
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + matching(x, y))
-    return best
-
-
-def aligned(xs: list, ys: list) -> list[tuple]:
-    """Pair up two lists of nodes in order, as many as match; the others stand alone (with None)."""
-    if [x[0] for x in xs] == [y[0] for y in ys]:
-        return list(zip(xs, ys, strict=True))
-    best, i, j, pairs = _table(xs, ys), len(xs), len(ys), []
-    while i or j:
-        if i and j and xs[i - 1][0] == ys[j - 1][0] and best[i][j] == best[i - 1][j - 1] + matching(xs[i - 1], ys[j - 1]):
-            i, j = i - 1, j - 1
-            pairs.append((xs[i], ys[j]))
-        elif i and (not j or best[i][j] == best[i - 1][j]):
-            i -= 1
-            pairs.append((xs[i], None))
-        else:
-            j -= 1
-            pairs.append((None, ys[j]))
-    return pairs[::-1]
-
-
-def merged(a: list, b: list) -> list:
-    """One wrapper node for two that match."""
-    return [a[0], a[1] if a[1] == b[1] else None, sorted({*a[2], *b[2]})[:CONTEXTS], merged_lists(a[3], b[3])]
-
-
-def merged_lists(xs: list, ys: list) -> list:
-    return [merged(x, y) if x and y else x or y for x, y in aligned(xs, ys)]
-
-
-def has_template(nodes: list) -> bool:
-    return any(n[1] and len(n[2]) >= CONTEXTS or has_template(n[3]) for n in nodes)
-
-
-def _page_wrapper(root: Block) -> list:
-    blocks = _main_blocks(root)
-    within = blocks != [root]
-    context = blake2b("\n".join(_texts(blocks, within)).encode("utf-8", "replace"), digest_size=4).hexdigest()
-    return wrapper_of(blocks, context, within)
-
-
-def _texts(blocks: list[Block], within_main: bool, template: list | None = None) -> Iterator[str]:
-    """Texts of the slots in page order, without those that the wrapper ``template`` marks as fixed."""
-    nodes = [None] * len(blocks)
-    if template:
-        runs, labels = [], []
-        for b in blocks:
-            if not labels or labels[-1][0] != b.label:
-                labels.append([b.label, "", [], wrapper_of(_slots(b, within_main), "", within_main)])
-            runs.append(len(labels) - 1)
-        partner = {id(x): y for x, y in aligned(labels, template) if x and y}
-        nodes = [partner.get(id(labels[r])) for r in runs]
-    for block, node in zip(blocks, nodes, strict=True):
-        if block.tag == TEXT:
-            if (text := block.text()) and not (node and node[1] and len(node[2]) >= CONTEXTS):
-                yield text
-        else:
-            yield from _texts(_slots(block, within_main), within_main, node[3] if node else None)
-
-
-def main_text(html: str, wrapper: list | None = None) -> str:
-    """The main text of a page: its blocks in order, joined by an empty line, white space in each as one space."""
-    root = parsed(html)
-    blocks = _main_blocks(root)
-    return "\n\n".join(_texts(blocks, blocks != [root], wrapper))
-
-
-def _learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One wrapper per host and batch."""
-    for batch in bounded_batches(batches, "html"):
-        hosts: dict[str, list] = {}
-        for host, html in zip(batch.column("host").to_pylist(), texts_of(batch.column("html")).to_pylist(), strict=True):
-            own = _page_wrapper(parsed(html))
-            hosts[host] = merged_lists(hosts[host], own) if host in hosts else own
-        yield _wrapper_rows(hosts)
+def _slots(page: list[Block], texts: dict[int, tuple[str, int]]) -> list[int]:
+    """The texts that may be main text: those in the articles, or else in the main element, or else all that are not set apart."""
+    apart, within = [False] * len(page), [""] * len(page)
+    for i, block in enumerate(page[1:], 1):
+        apart[i] = apart[block.parent] or block.aside
+        within[i] = "article" if "article" in (block.tag, within[block.parent]) else "main" if block.tag == "main" else within[block.parent]
+    left = [i for i in range(len(page)) if not apart[i]]
+    kinds = {within[i] for i in left}
+    if "article" in kinds or "main" in kinds:
+        wanted = ("article",) if "article" in kinds else ("main",)
+        return [i for i in left if i in texts and within[i] in wanted]
+    header = [False] * len(page)
+    for i, block in enumerate(page[1:], 1):
+        header[i] = header[block.parent] or block.tag == "header"
+    return [i for i in left if i in texts and not header[i]]
 
 
-def _wrapper_rows(hosts: dict[str, list]) -> pa.RecordBatch:
-    rows = [pa.array(list(hosts), pa.string()), pa.array([json.dumps(w) for w in hosts.values()], pa.string())]
-    return pa.RecordBatch.from_arrays(rows, ["host", "wrapper"])
-
-
-def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge the wrappers of each host; rows come sorted by host, and one host is held at a time."""
-    host, wrapper = None, []
-    for batch in batches:
-        for name, text in zip(batch.column("host").to_pylist(), batch.column("wrapper").to_pylist(), strict=True):
-            if name != host and host is not None:
-                yield _wrapper_rows({host: wrapper})
-            wrapper = merged_lists(wrapper, json.loads(text)) if name == host else json.loads(text)
-            host = name
-    if host is not None:
-        yield _wrapper_rows({host: wrapper})
+def main_text(html: str, template: Collection[int] = ()) -> str:
+    """The main text of a page: its blocks in order, joined by an empty line, white space in each as one space.
 
+    Texts whose digests are in ``template`` are left out.
+    """
+    page = parsed(html)
+    texts = placed_texts(page)
+    return "\n\n".join(texts[i][0] for i in _slots(page, {i: t for i, t in texts.items() if t[1] not in template}))
 
-def host_wrappers(pages: DataFrame, *, spread: int = 32) -> DataFrame:
-    """``host, wrapper`` (as JSON) from ``host, html``, for hosts whose pages share a template.
 
-    Pages are merged where they lie, then in ``spread`` groups per host, then
-    per host, so only small wrappers are moved and a host with very many pages
-    is shared among tasks.
+def _seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``host, place, text, context`` for every text of every page, and once per place with a null text."""
+    for batch in bounded_batches(batches, "html"):
+        hosts, rows = [], []
+        for host, html in zip(batch.column("host").to_pylist(), texts_of(batch.column("html")).to_pylist(), strict=True):
+            page = parsed(html)
+            texts = placed_texts(page)
+            context = _digest("\n".join(texts[i][0] for i in _slots(page, texts)))
+            found = {(page[i].place, digest, context) for i, (_, digest) in texts.items()}
+            found |= {(place, None, context) for place, _, _ in found}
+            rows += found
+            hosts += [host] * len(found)
+        columns = zip(*rows, strict=True) if rows else ((), (), ())
+        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), *(pa.array(c, pa.int64()) for c in columns)], ["host", "place", "text", "context"])
+
+
+def host_templates(pages: DataFrame) -> DataFrame:
+    """``host, template`` from ``host, html``: digests of the host's template texts, for hosts that have any.
+
+    Pages with the same main text count once, so copies of an article don't
+    make it a template. Only digests are moved, and a host with very many pages
+    is shared among tasks. A template is not larger than a few pages, since its
+    texts each stand on a large share of them.
     """
-    kind = "host string, wrapper string"
-    parts = pages.mapInArrow(_learned, kind)
-    for keys in (["host", F.pmod(F.xxhash64("wrapper"), F.lit(spread))], ["host"]):
-        parts = parts.repartition(*keys).sortWithinPartitions("host", "wrapper").mapInArrow(_joined, kind)
-    fixed = F.udf(lambda w: has_template(json.loads(w)), "boolean")
-    return written(parts, "wrappers").where(fixed("wrapper"))
+    seen = pages.mapInArrow(_seen, "host string, place long, text long, context long")
+    counts = seen.groupBy("host", "place", "text").agg(F.count_distinct("context").alias("n")).where(F.col("n") >= CONTEXTS)
+    counts = written(counts, "text-counts")
+    places = counts.where(F.col("text").isNull()).select("host", "place", F.col("n").alias("pages"))
+    fixed = counts.where(F.col("text").isNotNull()).join(places, ["host", "place"]).where(F.col("n") >= SHARE * F.col("pages"))
+    return written(fixed.groupBy("host").agg(F.collect_list("text").alias("template")), "templates")
 
 
 def with_main_text(pages: DataFrame, *, url_column: str = "url", html_column: str = "html", text_column: str = "text") -> DataFrame:
@@ -284,20 +200,20 @@ def with_main_text(pages: DataFrame, *, url_column: str = "url", html_column: st
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles,
     comments and the host's template text are left out, nothing else. Pages
-    without a host (null or malformed address) share one wrapper. Other
+    without a host (null or malformed address) share one template. Other
     columns stay; one named like the new one is replaced.
     """
     ship_package(pages.sparkSession)
     hosted = pages.withColumn("_host", F.coalesce(url_parts(F.col(url_column))[0], F.lit("")))
-    wrappers = host_wrappers(hosted.select(F.col("_host").alias("host"), F.col(html_column).alias("html")))
-    rows = hosted.join(wrappers.select(F.col("host").alias("_host"), F.col("wrapper").alias("_wrapper")), "_host", "left")
+    templates = host_templates(hosted.select(F.col("_host").alias("host"), F.col(html_column).alias("html")))
+    rows = hosted.join(templates.select(F.col("host").alias("_host"), F.col("template").alias("_template")), "_host", "left")
     kept = [c for c in pages.columns if c != text_column]
     schema = pages.select(kept).withColumn(text_column, F.lit("")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, html_column):
-            wrappers = [w and json.loads(w) for w in batch.column("_wrapper").to_pylist()]
-            texts = [main_text(h, w) for h, w in zip(texts_of(batch.column(html_column)).to_pylist(), wrappers, strict=True)]
+            templates = [frozenset(t or ()) for t in batch.column("_template").to_pylist()]
+            texts = [main_text(h, t) for h, t in zip(texts_of(batch.column(html_column)).to_pylist(), templates, strict=True)]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(texts, pa.string())], [*kept, text_column])
 
     return rows.mapInArrow(run, schema)
