@@ -5,7 +5,8 @@ the root down; siblings with the same tag, such as the paragraphs of an article,
 are one repeated node. Each node keeps the texts that stand there and on how many
 different pages. Text that many of them share is the host's template; what varies
 fills the slots. A page's main text is what fills the slots that are not set apart
-as navigation, advertising, comments and the like.
+as navigation, advertising, comments and the like. Names only tell apart what
+varies, and never rule out the element that holds the article.
 """
 
 from __future__ import annotations
@@ -30,12 +31,11 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span "
     "strike strong sub sup time tt u var".split()
 )
-#: Elements that never hold main text.
-ASIDE = frozenset(
-    "aside audio button canvas dialog footer form iframe math menu nav noscript object script select style svg template "
-    "textarea title video".split()
-)
-#: Words in class, id or role that set an element apart from the main text.
+#: Elements whose content is no text of the page.
+SILENT = frozenset("audio button canvas iframe math noscript object script select style svg template textarea title video".split())
+#: Elements that are set apart from the main text.
+APART = frozenset("aside dialog footer form menu nav".split())
+#: Words in class, id or role that set an element apart as well, unless it holds the main text.
 ASIDE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disqus footer login masthead menu modal nav navbar navigation newsletter notice "
@@ -56,10 +56,11 @@ SHARE = 0.5
 class Block:
     """A block element, or a stretch of text in one. ``parent`` is its number in the page, ``place`` names its tags from the root."""
 
-    __slots__ = ("aside", "parent", "pieces", "place", "tag")
+    __slots__ = ("aside", "parent", "pieces", "place", "remarks", "silent", "tag")
 
-    def __init__(self, tag: str, parent: int, place: int, aside: bool = False):
-        self.tag, self.parent, self.place, self.aside = tag, parent, place, aside
+    def __init__(self, tag: str, parent: int, place: int, *, aside: bool = False, remarks: bool = False, silent: bool = False):
+        self.tag, self.parent, self.place = tag, parent, place
+        self.aside, self.remarks, self.silent = aside, remarks, silent
         self.pieces: list[str] = []
 
     def text(self) -> str:
@@ -74,9 +75,11 @@ class _Builder(HTMLParser):
         self.page = [Block("html", 0, 0)]
         self.open = [0]
 
-    def _add(self, tag: str, aside: bool = False) -> int:
-        parent = self.open[-1]
-        self.page.append(Block(tag, parent, crc32(tag.encode("utf-8", "replace"), self.page[parent].place), aside))
+    def _add(self, tag: str, aside: bool = False, remarks: bool = False) -> int:
+        above = self.page[self.open[-1]]
+        place = crc32(tag.encode("utf-8", "replace"), above.place)
+        silent = above.silent or tag in SILENT
+        self.page.append(Block(tag, self.open[-1], place, aside=aside, remarks=above.remarks or remarks, silent=silent))
         return len(self.page) - 1
 
     def handle_starttag(self, tag, attrs):
@@ -84,12 +87,13 @@ class _Builder(HTMLParser):
             self.handle_data(" ")
         if tag in INLINE or tag in ("br", "html", "head", "body"):
             return
-        if tag not in VOID and tag not in ASIDE:
+        if tag not in VOID and tag not in SILENT and tag not in APART:
             self._end_same_level(SAME_LEVEL.get(tag, set()))
             self._end_same_level({"p"})
         named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
-        words = set(re.split(r"[^a-z]+", named)) & ASIDE_WORDS if tag not in MAIN or "comment" in named else set()
-        block = self._add(tag, tag in ASIDE or bool(words))
+        remarks = any(name.startswith("comment") for name in named.split())
+        by_name = tag not in MAIN and not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", named))
+        block = self._add(tag, tag in APART or remarks or by_name, remarks)
         if tag not in VOID:
             self.open.append(block)
 
@@ -112,6 +116,8 @@ class _Builder(HTMLParser):
                 return
 
     def handle_data(self, data):
+        if self.page[self.open[-1]].silent:
+            return
         last = self.page[-1]
         if last.tag != TEXT or last.parent != self.open[-1]:
             last = self.page[self._add(TEXT)]
@@ -136,21 +142,55 @@ def placed_texts(page: list[Block]) -> dict[int, tuple[str, int]]:
     return {i: (text, _digest(f"{place} {text}")) for i, text, place in texts if text}
 
 
-def _slots(page: list[Block], texts: dict[int, tuple[str, int]]) -> list[int]:
-    """The texts that may be main text: those in the articles, or else in the main element, or else all that are not set apart."""
-    apart, within = [False] * len(page), [""] * len(page)
+def _slots(page: list[Block], texts: dict[int, tuple[str, int]], learned: bool) -> list[int]:
+    """Those of ``texts`` that are not set apart.
+
+    A header outside the article is set apart only while the host's template is
+    not ``learned``; after that, what is left of it belongs to the page.
+    """
+    apart, marked, within = ([False] * len(page) for _ in range(3))
+    for i, block in enumerate(page[1:], 1):
+        within[i] = within[block.parent] or block.tag in MAIN
+        marked[i] = block.aside or (block.tag == "header" and not learned and not within[i])
+        apart[i] = apart[block.parent] or marked[i]
+    for i in _holders(page, texts, apart):
+        marked[i] = False
     for i, block in enumerate(page[1:], 1):
-        apart[i] = apart[block.parent] or block.aside
-        within[i] = "article" if "article" in (block.tag, within[block.parent]) else "main" if block.tag == "main" else within[block.parent]
-    left = [i for i in range(len(page)) if not apart[i]]
-    kinds = {within[i] for i in left}
-    if "article" in kinds or "main" in kinds:
-        wanted = ("article",) if "article" in kinds else ("main",)
-        return [i for i in left if i in texts and within[i] in wanted]
-    header = [False] * len(page)
+        apart[i] = apart[block.parent] or marked[i]
+    return [i for i in texts if not apart[i]]
+
+
+def _holders(page: list[Block], texts: dict[int, tuple[str, int]], apart: list[bool]) -> list[int]:
+    """The elements that hold the page's article, or else most of its text, and so are not set apart whatever their names.
+
+    An article in an element set apart, such as a teaser in a sidebar, is the
+    page's only if the text that is not set apart is no longer.
+    """
+    size = [0] * len(page)
+    for i, (text, _) in texts.items():
+        size[i] = len(text)
+    for i in range(len(page) - 1, 0, -1):
+        size[page[i].parent] += size[i]
+    articles = [i for i, b in enumerate(page) if b.tag in MAIN]
+    # Where all seem to be comments, the first is what the others comment on.
+    article = max((i for i in articles if not page[i].remarks), key=size.__getitem__, default=next(iter(articles), 0))
+    known = article and (not apart[article] or size[article] >= sum(size[i] for i in texts if not apart[i]))
+    i = article if known else max((i for i in range(len(page)) if 2 * size[i] > size[0]), default=0)
+    holders = []
+    while i:
+        if known or page[i].tag == "form" or page[i].tag not in APART:
+            holders.append(i)
+        i = page[i].parent
+    return holders
+
+
+def _article_text(page: list[Block], texts: dict[int, tuple[str, int]]) -> str:
+    """What tells different pages from copies: the text of the articles, or else all that is not set apart."""
+    within = [False] * len(page)
     for i, block in enumerate(page[1:], 1):
-        header[i] = header[block.parent] or block.tag == "header"
-    return [i for i in left if i in texts and not header[i]]
+        within[i] = within[block.parent] or block.tag in MAIN
+    slots = _slots(page, texts, False)
+    return "\n".join(texts[i][0] for i in [i for i in slots if within[i]] or slots)
 
 
 def main_text(html: str, template: Collection[int] = ()) -> str:
@@ -160,7 +200,8 @@ def main_text(html: str, template: Collection[int] = ()) -> str:
     """
     page = parsed(html)
     texts = placed_texts(page)
-    return "\n\n".join(texts[i][0] for i in _slots(page, {i: t for i, t in texts.items() if t[1] not in template}))
+    varying = {i: t for i, t in texts.items() if t[1] not in template}
+    return "\n\n".join(texts[i][0] for i in _slots(page, varying, bool(template)))
 
 
 def _seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,7 +211,7 @@ def _seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for host, html in zip(batch.column("host").to_pylist(), texts_of(batch.column("html")).to_pylist(), strict=True):
             page = parsed(html)
             texts = placed_texts(page)
-            context = _digest("\n".join(texts[i][0] for i in _slots(page, texts)))
+            context = _digest(_article_text(page, texts))
             found = {(page[i].place, digest, context) for i, (_, digest) in texts.items()}
             found |= {(place, None, context) for place, _, _ in found}
             rows += found
@@ -198,8 +239,9 @@ def host_templates(pages: DataFrame) -> DataFrame:
 def with_main_text(pages: DataFrame, *, url_column: str = "url", html_column: str = "html", text_column: str = "text") -> DataFrame:
     """Add the main text of every page; it is empty for null or empty pages and for those without any.
 
-    Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles,
-    comments and the host's template text are left out, nothing else. Pages
+    The host's template text is left out first, then menus, footers, sidebars,
+    notices, adverts, forms, scripts, styles and comments, and the page's header
+    where no template is known. Nothing else is, inside or outside the article. Pages
     without a host (null or malformed address) share one template. Other
     columns stay; one named like the new one is replaced.
     """
