@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 
 from linesmith.config import ship_package
 
-#: Weight at which an address is rejected. A strict term weighs as much, a soft term half.
-LIMIT = 2
+#: Weight at which an address is rejected.
+LIMIT = 10
+#: Each is enough by itself.
 STRICT = ("casino", "escort", "hentai", "porn", "porno", "spam", "viagra", "warez", "xxx")
-SOFT = (
-    "ads", "adult", "bet", "bets", "bonus", "cheap", "click", "crack", "deal", "free", "loan", "loans", "naked",
-    "pills", "poker", "sex", "slots", "torrent", "track", "win", "x",
-)
-VOCABULARY = dict.fromkeys(STRICT, LIMIT) | dict.fromkeys(SOFT, 1)
+#: Each needs another one, or an everyday word that such offers use.
+SOFT = ("ads", "adult", "bet", "bets", "crack", "naked", "pills", "poker", "sex", "slots", "torrent")
+#: These never suffice among themselves: all together weigh less than the limit.
+EVERYDAY = ("bonus", "cheap", "click", "free", "track", "win")
+VOCABULARY = dict.fromkeys(STRICT, LIMIT) | dict.fromkeys(SOFT, LIMIT - 1) | dict.fromkeys(EVERYDAY, 1)
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -79,8 +80,8 @@ def judged_urls(
 
     The longest rule that fits decides. Without one, the distinct terms in host
     and path count, if no letter or digit adjoins them: an address is blocked
-    when their weights add up to ``limit``, so by one strict term or several
-    soft ones. Null and malformed addresses have no terms and are allowed.
+    when their weights add up to ``limit``, so by one strict term, two soft ones,
+    or a soft one with an everyday word. Null and malformed addresses have no terms and are allowed.
     Other columns stay, those with a new name are replaced, no row is shuffled.
     """
     ship_package(pages.sparkSession)
