@@ -7,6 +7,7 @@ in one pass over an address, however many there are.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -25,14 +26,19 @@ EVERYDAY = ("bonus", "cheap", "click", "free", "track", "win")
 VOCABULARY = dict.fromkeys(STRICT, LIMIT) | dict.fromkeys(SOFT, LIMIT - 1) | dict.fromkeys(EVERYDAY, 1)
 
 
+def after_scheme(url: Column) -> Column:
+    """All of an address after ``://``; empty without it."""
+    at = F.instr(url, "://")
+    return F.when(at > 0, F.substring(url, at + 3, F.length(url))).otherwise("")
+
+
 def url_parts(url: Column) -> tuple[Column, Column]:
     """Host (A-Z lower-cased) and path of an address; both empty without ``://``.
 
     The host ends at the first ``/``, ``?`` or ``#`` after ``://``, the path at
     the first ``?`` or ``#``.
     """
-    at = F.instr(url, "://")
-    rest = F.when(at > 0, F.substring(url, at + 3, F.length(url))).otherwise("")
+    rest = after_scheme(url)
     host = F.regexp_extract(rest, r"^[^/?#]*", 0)
     path = F.regexp_extract(F.substring(rest, F.length(host) + 1, F.length(rest)), r"^[^?#]*", 0)
     return F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), path
@@ -65,7 +71,7 @@ def _weigher(vocabulary: Mapping[str, int], names: list[str], column: str):
             return sorted({t for end, t in automaton.iter(address) if edge(end + 1) and edge(end - len(t))})
 
         for batch in batches:
-            terms = [hits((a or "").lower()) if vocabulary else [] for a in batch.column(column).to_pylist()]
+            terms = [hits(unquote(a or "").lower()) if vocabulary else [] for a in batch.column(column).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(terms, pa.list_(pa.string())), pa.array([sum(vocabulary[t] for t in ts) for ts in terms], pa.int32())], names
             )
@@ -78,16 +84,17 @@ def judged_urls(
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``terms``, ``weight`` and ``verdict`` (allow or block) to every row.
 
-    The longest rule that fits decides. Without one, the distinct terms in host
-    and path count, if no letter or digit adjoins them: an address is blocked
+    The longest rule that fits decides. Without one, the distinct terms anywhere
+    after ``://`` count, percent-encoding undone, if no letter or digit adjoins
+    them: an address is blocked
     when their weights add up to ``limit``, so by one strict term, two soft ones,
     or a soft one with an everyday word. Null and malformed addresses have no terms and are allowed.
     Other columns stay, those with a new name are replaced, no row is shuffled.
     """
     ship_package(pages.sparkSession)
     host, path = url_parts(F.col(url_column))
-    out = pages.withColumn("_host", host).withColumn("_path", path).drop("host", "path", "rule", "terms", "weight", "verdict")
-    out = out.withColumnsRenamed({"_host": "host", "_path": "path"}).withColumn("_address", F.concat("host", "path"))
+    out = pages.withColumns({"_host": host, "_path": path, "_address": after_scheme(F.col(url_column))}).drop("host", "path", "rule", "terms", "weight", "verdict")
+    out = out.withColumnsRenamed({"_host": "host", "_path": "path"})
     schema = out.withColumns({"terms": F.lit(None).cast("array<string>"), "weight": F.lit(None).cast("int")}).schema
     out = out.mapInArrow(_weigher(dict(vocabulary), schema.names, "_address"), schema).drop("_address")
     rule = matching_rule(F.col("host"), F.col("path"), [*allow, *block])
