@@ -61,9 +61,14 @@ def mixed(h: np.ndarray) -> np.ndarray:
 
 
 def bounded_batches(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 16 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the texts of each piece stay near ``max_bytes``; one longer text is a piece of its own."""
+    """Cut batches so that the texts of each piece, or its lists of 4-byte numbers, stay near ``max_bytes``.
+
+    One longer text is a piece of its own.
+    """
     for batch in batches:
-        size = np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0)).astype(np.int64)
+        values = batch.column(column)
+        size = pc.multiply(pc.list_value_length(values), 4) if pa.types.is_list(values.type) else pc.binary_length(values)
+        size = np.asarray(pc.fill_null(size, 0)).astype(np.int64)
         part, start = np.cumsum(size) // max_bytes, 0
         for end in [*(np.flatnonzero(np.diff(part)) + 1), len(size)]:
             if end > start:
