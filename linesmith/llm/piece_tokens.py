@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from linesmith.config import ship_package
 from linesmith.llm.arrow_text import bounded_batches, texts_of
-from linesmith.llm.word_tokens import ragged, token_lists
+from linesmith.llm.word_tokens import ragged, strings, token_lists
 
 SPACE = "▁"
 codecs.register_error("each-byte", lambda e: ("�" * (e.end - e.start), e.end))
@@ -80,7 +80,8 @@ class PieceCodec:
             out += [known] if known is not None else [self.byte_ids[b] for b in piece.encode()]
         return out
 
-    def _encode(self, words: list[str], first: bool) -> pa.ListArray:
+    def _encode(self, distinct: pa.StringArray, first: bool) -> pa.ListArray:
+        words = strings(distinct)
         ids = [self._word((SPACE + w).replace(" ", SPACE)) for w in words]
         if self.checked and ids != self.library.encode(words, num_threads=1):
             # An empty word stands for a lone space here, but for an empty text there.
@@ -94,7 +95,8 @@ class PieceCodec:
         return [w[1:] for w in re.findall(" *[^ ]+| +", " " + text.replace(SPACE, " "))] if text else []
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
-        odd = pc.match_substring_regex(texts, f"  |^ |{SPACE}|^$")
+        odd = pc.or_(pc.match_substring(texts, "  "), pc.match_substring(texts, SPACE))
+        odd = pc.or_(odd, pc.or_(pc.starts_with(texts, " "), pc.equal(texts, "")))
         return token_lists(texts, odd, self._split, self._encode)
 
     def decode(self, ids: pa.ListArray) -> list[str]:

@@ -24,7 +24,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from linesmith.config import ship_package
 from linesmith.llm.arrow_text import bounded_batches, texts_of
 from linesmith.llm.piece_tokens import SPACE, PieceCodec
-from linesmith.llm.word_tokens import BLANK, ByteEncoder, ragged, token_lists
+from linesmith.llm.word_tokens import ByteEncoder, WordStore, ragged, shared_encoder, spaces_in_white_runs, strings, token_lists
 from linesmith.llm.work_tables import written
 
 #: Token pairs that are sent to the tasks at once (24 bytes each).
@@ -56,7 +56,8 @@ def shared_cuts(ends_a: np.ndarray, ends_b: np.ndarray, low: np.ndarray, high: n
             pending = pending[~found]
             pending = pending[(left[pending] > low[pending]) | (right[pending] < high[pending])]
             step += 1
-        low, high = np.concatenate([low, right]), np.concatenate([left, high])
+        # In ascending order, neighbouring lookups touch the same memory.
+        low, high = np.stack([low, right], axis=1).ravel(), np.stack([left, high], axis=1).ravel()
     return cut
 
 
@@ -74,20 +75,27 @@ class SpacedByteEncoder(ByteEncoder):
         tokens = sorted(self.tokenizer.get_vocab().items(), key=lambda x: x[1])
         self.surface = pa.array([t.encode() if t in special else bytes(byte_of[c] for c in t) for t, _ in tokens], pa.binary())
 
-    def _spaced(self, words: list[str], first: bool) -> pa.ListArray:
-        return self._encode(words, False)
-
     def __call__(self, texts: pa.StringArray) -> pa.ListArray:
-        odd = pc.match_substring_regex(texts, f"(^|{BLANK}) ({BLANK}|$)")
-        return token_lists(texts, odd, lambda text: [w[1:] for w in re.split(r"(?<=\S)(?= )", " " + text)], self._spaced)
+        odd, white = spaces_in_white_runs(texts)
+        for begin in ("  ", " \t"):
+            odd = pc.or_(odd, pc.starts_with(white, begin))
+        odd = pc.or_(odd, pc.equal(texts, " "))
+        return token_lists(texts, odd, lambda text: [w[1:] for w in re.split(r"(?<=\S)(?= )", " " + text)], lambda words, _: self.spaced(words))
 
 
 class LibraryPieces(PieceCodec):
     """Piece ids as the sentencepiece library finds them for each distinct word."""
 
-    def _encode(self, words: list[str], first: bool) -> pa.ListArray:
+    def __init__(self, model: bytes):
+        super().__init__(model, checked=False)
+        self.store = WordStore(self._encode_new)
+
+    def _encode_new(self, words: pa.StringArray) -> pa.ListArray:
         lone_space = [self.ids[SPACE]]
-        return ragged([ids or lone_space for ids in self.library.encode(words, num_threads=1)])
+        return ragged([ids or lone_space for ids in self.library.encode(strings(words), num_threads=1)])
+
+    def _encode(self, distinct: pa.StringArray, first: bool) -> pa.ListArray:
+        return self.store(distinct)
 
 
 def _token_ends(ids: pa.ListArray, surface: pa.BinaryArray) -> tuple[bytes, np.ndarray]:
@@ -152,7 +160,7 @@ def with_aligned_tokens(docs: DataFrame, tokenizer_file: str, model_file: str, *
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         definition, model = files.value
-        encode_a, encode_b = SpacedByteEncoder(definition), LibraryPieces(model, checked=False)
+        encode_a, encode_b = shared_encoder(SpacedByteEncoder, definition), shared_encoder(LibraryPieces, model)
         for batch in bounded_batches(batches, text_column, 4 << 20):
             found = aligned_tokens(texts_of(batch.column(text_column)), encode_a, encode_b)
             yield pa.RecordBatch.from_arrays([*batch.columns, *found], schema.names)

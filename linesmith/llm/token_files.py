@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from linesmith.config import run_dir, ship_package
 from linesmith.llm.arrow_text import bounded_batches, texts_of
-from linesmith.llm.word_tokens import ByteEncoder
+from linesmith.llm.word_tokens import ByteEncoder, shared_encoder
 
 SCHEMA = "doc_id long, shard int, shard_offset long, n_tokens long, ids array<int>"
 #: Row groups of 32 MB, pages of 64 KB or 1000 rows; numbers about documents as deltas.
@@ -38,9 +38,9 @@ LAYOUT = {
 
 def _encoder(definition, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, offset = ByteEncoder(definition.value), 0
+        encode, offset = shared_encoder(ByteEncoder, definition.value), 0
         shard = TaskContext.get().partitionId()
-        for batch in bounded_batches(batches, "text", 8 << 20):
+        for batch in bounded_batches(batches, "text", 4 << 20):
             ids = encode(texts_of(batch.column("text")))
             ends = np.asarray(ids.offsets).astype(np.int64)
             n = len(ids)
