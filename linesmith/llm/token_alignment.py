@@ -24,11 +24,15 @@ from pyspark.sql.types import LongType, StructField, StructType
 from linesmith.config import ship_package
 from linesmith.llm.arrow_text import bounded_batches, texts_of
 from linesmith.llm.piece_tokens import SPACE, PieceCodec
-from linesmith.llm.word_tokens import ByteEncoder, WordStore, ragged, shared_encoder, spaces_in_white_runs, strings, token_lists
+from linesmith.llm.word_tokens import ByteEncoder, WordStore, ragged, spaces_in_white_runs, strings, token_lists
 from linesmith.llm.work_tables import written
 
 #: Token pairs that are sent to the tasks at once (24 bytes each).
 BLOCK_PAIRS = 2_000_000
+#: Bytes of a ids whose links are listed at once.
+PIECE_BYTES = 1 << 20
+#: Words whose ids a task remembers for each tokenizer.
+REMEMBERED = 200_000
 REPORT = StructType([StructField(n, LongType()) for n in ("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")]).add("groups_sha256", "string")
 
 
@@ -67,6 +71,7 @@ class SpacedByteEncoder(ByteEncoder):
     def __init__(self, definition: str):
         super().__init__(definition)
         self.tokenizer.encode_special_tokens = True
+        self.spaced.limit = REMEMBERED
         # Byte-level vocabularies write a byte as its own character if that is printable, else as the next free one from 256.
         plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
         other = [b for b in range(256) if b not in plain]
@@ -88,7 +93,7 @@ class LibraryPieces(PieceCodec):
 
     def __init__(self, model: bytes):
         super().__init__(model, checked=False)
-        self.store = WordStore(self._encode_new)
+        self.store = WordStore(self._encode_new, REMEMBERED)
 
     def _encode_new(self, words: pa.StringArray) -> pa.ListArray:
         lone_space = [self.ids[SPACE]]
@@ -160,8 +165,8 @@ def with_aligned_tokens(docs: DataFrame, tokenizer_file: str, model_file: str, *
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         definition, model = files.value
-        encode_a, encode_b = shared_encoder(SpacedByteEncoder, definition), shared_encoder(LibraryPieces, model)
-        for batch in bounded_batches(batches, text_column, 4 << 20):
+        encode_a, encode_b = SpacedByteEncoder(definition), LibraryPieces(model)
+        for batch in bounded_batches(batches, text_column, 2 << 20):
             found = aligned_tokens(texts_of(batch.column(text_column)), encode_a, encode_b)
             yield pa.RecordBatch.from_arrays([*batch.columns, *found], schema.names)
 
@@ -206,7 +211,7 @@ def linked_pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndar
 
 
 def _pair_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in bounded_batches(batches, "a_ids", 4 << 20):
+    for batch in bounded_batches(batches, "a_ids", PIECE_BYTES):
         keys, n = np.unique(linked_pairs(batch)[1], return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(keys >> 32, pa.int32()), pa.array(keys & 0xFFFFFFFF, pa.int32()), pa.array(n)], ["a_id", "b_id", "n_docs"])
 
@@ -220,7 +225,7 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
 def _scored(block, names: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, n_docs, best = block.value
-        for batch in bounded_batches(batches, "a_ids", 4 << 20):
+        for batch in bounded_batches(batches, "a_ids", PIECE_BYTES):
             row, key, times = linked_pairs(batch)
             at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
             here = times * (keys[at] == key)
@@ -275,7 +280,7 @@ def group_texts(batch: pa.RecordBatch) -> pa.StringArray:
 
 
 def _reported(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in bounded_batches(batches, "a_ids", 4 << 20):
+    for batch in bounded_batches(batches, "a_ids", PIECE_BYTES):
         digests = [sha256(t.encode()).hexdigest() if t else "" for t in group_texts(batch).to_pylist()]
         made = {n: pc.list_value_length(batch.column(c)).cast(pa.int64()) for n, c in (("n_a", "a_ids"), ("n_b", "b_ids"), ("n_groups", "a_ends"))}
         made |= {n: batch.column(n) for n in ("doc_id", "n_links", "n_best", "count_sum")} | {"groups_sha256": pa.array(digests, pa.string())}
