@@ -23,6 +23,8 @@ BOILERPLATE = (
     r"(?i)(all rights reserved|terms of (use|service)|privacy policy|cookie (policy|settings)|we use cookies|"
     r"enable javascript|subscribe to our newsletter|lorem ipsum)"
 )
+#: Marks that end or divide sentences, in any script. Thai and Lao have none, so their letters count as well.
+SENTENCES = r"[.!?;:\p{IsThai}\p{IsLao}[\p{Po}&&[^\x00-\x7F·•]]]"
 
 
 @dataclass(frozen=True)
@@ -32,7 +34,7 @@ class LineRules:
     navigation: str = NAVIGATION
     boilerplate: str = BOILERPLATE
     phrase_chars: int = 120  #: longer lines are text that happens to hold such a phrase
-    symbol_share: float = 0.05  #: symbols per byte of a line
+    symbol_share: float = 0.05  #: symbols per character of a line
     shout_chars: int = 20  #: lines at least this long without a small letter fail
     unpunctuated_chars: int = 400  #: lines at least this long without sentence punctuation fail
     lost_share: float = 0.5  #: documents that lose more of their text are rejected
@@ -51,11 +53,11 @@ def _n_symbols(text: Column) -> Column:
 
 
 def _line_fails(line: Column, rules: LineRules) -> Column:
-    size = F.octet_length(line)
+    size = F.char_length(line)
     return (
         (_n_symbols(line) > size * rules.symbol_share)
         | ((size >= rules.shout_chars) & line.rlike(r"\p{Lu}") & ~line.rlike(r"\p{Ll}"))
-        | ((size >= rules.unpunctuated_chars) & ~line.rlike("[.!?;:…。]"))
+        | ((size >= rules.unpunctuated_chars) & ~line.rlike(SENTENCES))
         | ((size <= rules.phrase_chars) & (line.rlike(rules.navigation) | line.rlike(rules.boilerplate)))
     )
 
@@ -113,10 +115,13 @@ def with_line_quality(docs: DataFrame, *, text_column: str = "text", rules: Line
         own("n_words"): F.size("_words").cast("long"),
         own("word_chars"): F.char_length(F.replace("_spaced", F.lit(" "), F.lit(""))).cast("long"),
         own("n_symbols"): _n_symbols(F.col("_raw")).cast("long"),
+        # Without the row number, the optimizer would move a filter on the verdict below the steps that compute it
+        # and repeat each of them for every use of its result.
+        own("n_repeat_words"): F.when(F.monotonically_increasing_id() >= 0, F.col(own("n_repeat_words"))).otherwise(0),
         own("n_dup_lines"): (F.size("_worded") - F.size(F.array_distinct("_worded"))).cast("long"),
     })
     failed = (F.col(own("n_words")) < rules.least_words) | (100 * F.col(own("n_repeat_words")) > rules.repeated_percent * F.col(own("n_words")))
-    left = F.octet_length(own("text")) >= F.octet_length("_raw") * (1 - rules.lost_share)
+    left = F.char_length(own("text")) >= F.char_length("_raw") * (1 - rules.lost_share)
     return df.withColumn(own("base_failed"), failed).withColumn(own("kept"), ~F.col(own("base_failed")) & left).drop(
         "_raw", "_spaced", "_words", "_lines", "_worded", "_passed"
     )
@@ -125,10 +130,7 @@ def with_line_quality(docs: DataFrame, *, text_column: str = "text", rules: Line
 def cleaned_documents(docs: DataFrame, *, text_column: str = "text", rules: LineRules = LineRules()) -> DataFrame:
     """The documents that are kept, with the text that the line rules leave of them; columns stay as they are."""
     found = with_line_quality(docs, text_column=text_column, rules=rules, prefix="_quality_")
-    # The row number keeps the optimizer from moving the filter below the steps that compute the verdict,
-    # where each would be repeated for every use of its result.
-    found = found.withColumn("_quality_row", F.monotonically_increasing_id()).where("_quality_kept and _quality_row >= 0")
-    return found.withColumn(text_column, F.col("_quality_text")).select(docs.columns)
+    return found.where("_quality_kept").withColumn(text_column, F.col("_quality_text")).select(docs.columns)
 
 
 def document_quality(spark, tables_dir: str) -> DataFrame:

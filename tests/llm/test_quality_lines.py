@@ -42,3 +42,22 @@ def test_lines_are_removed_and_documents_judged(spark, odd_docs, no_docs):
     assert cleaned_documents(odd_docs).columns == odd_docs.columns
     assert {r.doc_id for r in cleaned_documents(odd_docs).collect()} == {7}
     assert cleaned_documents(no_docs).count() == 0
+
+
+def test_other_scripts_are_kept(spark):
+    # Made-up texts of more than 20 words, each on one long line.
+    thai = "เรือ ข้ามฟาก ออก จาก ท่าเรือ เก่า ตอน เก้า โมง และ กลับ มา ก่อน น้ำขึ้น ใน ตอน เย็น ผู้โดยสาร ทุก คน ชอบ ห้อง ที่ แห้ง และ อบอุ่น"
+    hindi = "नाव पुराने बंदरगाह से नौ बजे निकलती है और शाम के ज्वार से पहले लौट आती है। बारिश से किसी को परेशानी नहीं होती क्योंकि केबिन गर्म है।"
+    arabic = "تغادر العبارة الميناء القديم في الساعة التاسعة وتعود قبل مد المساء، ولا يهتم أحد على متنها بالمطر لأن المقصورة جافة ودافئة، فهل تأتي معنا غدا؟"
+    rng = random.Random(6)
+    shuffled = lambda text: " ".join(rng.sample(text.split(), len(text.split())))
+    rows = [(i, " ".join(shuffled(t) for _ in range(8))) for i, t in enumerate([thai, hindi, arabic])]
+    docs = spark.createDataFrame([*rows, (3, " ".join(f"word{k} menu" for k in range(60)))], "doc_id long, text string")
+    assert {r.doc_id for r in cleaned_documents(docs).collect()} == {0, 1, 2}
+
+
+def test_filters_on_the_verdict_stay_above_it(spark):
+    docs = spark.range(200).selectExpr("id AS doc_id", "concat_ws(' ', transform(sequence(1, 300), i -> concat('w', i * id))) || '.' AS text")
+    found = with_line_quality(docs, prefix="")
+    for condition in ("kept", "NOT base_failed", "n_repeat_words = 0"):
+        assert found.where(condition).count() == 199
