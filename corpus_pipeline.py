@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from linesmith.llm import benchmark_overlap, language_id, piece_tokens, quality_lines, similar_documents
 from linesmith.llm.work_tables import written
 
-#: A text whose best language is less probable than this is in none of those learned.
-LEAST_SCORE = 0.3
+#: A text for which no language is more probable than all others together is in none of those learned.
+LEAST_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
