@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import sha256
 
 import numpy as np
@@ -29,10 +29,12 @@ from linesmith.llm.work_tables import written
 
 #: Token pairs that are sent to the tasks at once (24 bytes each).
 BLOCK_PAIRS = 2_000_000
-#: Bytes of a ids whose links are listed at once.
-PIECE_BYTES = 1 << 20
+#: Stored bytes of a ids whose links are listed at once.
+PIECE_BYTES = 1 << 19
 #: Words whose ids a task remembers for each tokenizer.
 REMEMBERED = 200_000
+ALIGNED = ["a_ids", "b_ids", "a_sizes", "b_sizes"]
+STORED = ["n_a", "a_ids", "a_ends", "n_b", "b_ids", "b_ends"]
 REPORT = StructType([StructField(n, LongType()) for n in ("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")]).add("groups_sha256", "string")
 
 
@@ -115,7 +117,7 @@ def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
 
 
 def aligned_tokens(texts: pa.StringArray, encode_a: SpacedByteEncoder, encode_b: LibraryPieces) -> list[pa.ListArray]:
-    """Ids of both tokenizers, and the number of tokens of each up to the end of every group."""
+    """Ids of both tokenizers, and how many tokens of each every group holds."""
     ids, data, ends, offsets = [], [], [], []
     for encode, surface in ((encode_a, encode_a.surface), (encode_b.encode, encode_b.surface)):
         found = encode(texts)
@@ -143,34 +145,90 @@ def aligned_tokens(texts: pa.StringArray, encode_a: SpacedByteEncoder, encode_b:
     group_b = np.searchsorted(end_b, end_a[group_a])
     text = np.repeat(np.arange(len(texts)), n[0])[group_a]
     n_groups = np.bincount(text, minlength=len(texts))
-    first = [np.cumsum(m) - m for m in n]
-    return [_lists(ids[0], n[0]), _lists(ids[1], n[1]), _lists(group_a + 1 - first[0][text], n_groups), _lists(group_b + 1 - first[1][text], n_groups)]
+    return [_lists(ids[0], n[0]), _lists(ids[1], n[1]), _lists(np.diff(group_a, prepend=-1), n_groups), _lists(np.diff(group_b, prepend=-1), n_groups)]
 
 
 def with_aligned_tokens(docs: DataFrame, tokenizer_file: str, model_file: str, *, text_column: str = "text") -> DataFrame:
     """Add the tokens of a byte-level tokenizer (a) and a SentencePiece model (b), and their alignment.
 
-    New columns: ``a_ids`` and ``b_ids``, and ``a_ends`` and ``b_ends`` with one
-    value per group: how many tokens of the text lie before the group's end.
+    New columns: ``a_ids`` and ``b_ids``, and ``a_sizes`` and ``b_sizes`` with one
+    value per group: how many of the tokens belong to it.
     Both encode the text with a space before it, without special tokens. Null
     and empty texts have no tokens, nor have texts that one of the two
     tokenizers doesn't reproduce byte for byte. All rows and other columns are
     kept, those with the new names are replaced. No row is shuffled.
     """
-    ship_package(docs.sparkSession)
+    out = docs.drop(*ALIGNED)
+    schema = out.withColumns({n: F.lit(None).cast("array<int>") for n in ALIGNED}).schema
+    return out.mapInArrow(_aligner(docs.sparkSession, tokenizer_file, model_file, text_column, lambda batch, found, _: [*batch.columns, *found], schema.names), schema)
+
+
+def _aligner(spark, tokenizer_file: str, model_file: str, text_column: str, columns: Callable[[pa.RecordBatch, list[pa.ListArray], type], list[pa.Array]], names: list[str]):
+    ship_package(spark)
     with open(tokenizer_file, encoding="utf-8") as f, open(model_file, "rb") as m:
-        files = docs.sparkSession.sparkContext.broadcast((f.read(), m.read()))
-    out = docs.drop("a_ids", "b_ids", "a_ends", "b_ends")
-    schema = out.withColumns({n: F.lit(None).cast("array<int>") for n in ("a_ids", "b_ids", "a_ends", "b_ends")}).schema
+        files = spark.sparkContext.broadcast((f.read(), m.read()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         definition, model = files.value
         encode_a, encode_b = SpacedByteEncoder(definition), LibraryPieces(model)
+        kind = np.uint16 if max(len(encode_a.surface), len(encode_b.surface)) <= 1 << 16 else np.uint32
         for batch in bounded_batches(batches, text_column, 2 << 20):
             found = aligned_tokens(texts_of(batch.column(text_column)), encode_a, encode_b)
-            yield pa.RecordBatch.from_arrays([*batch.columns, *found], schema.names)
+            yield pa.RecordBatch.from_arrays(columns(batch, found, kind), names)
+
+    return run
+
+
+def _binary(values: np.ndarray, sizes: np.ndarray) -> pa.BinaryArray:
+    """Consecutive parts of ``values``, of ``sizes`` bytes each."""
+    ends = np.append(0, np.cumsum(sizes)).astype(np.int32)
+    return pa.BinaryArray.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(values.tobytes())])
+
+
+def _bytes(column: pa.BinaryArray) -> np.ndarray:
+    _, offsets, data = column.buffers()
+    ends = np.frombuffer(offsets, np.int32)[column.offset : column.offset + len(column) + 1]
+    return np.frombuffer(data or b"", np.uint8)[ends[0] : ends[-1]]
+
+
+def _bit_places(n: np.ndarray) -> np.ndarray:
+    """Where the bit of each token is if every text begins with a new byte."""
+    whole = 8 * -(-n // 8)
+    return np.arange(n.sum()) + np.repeat(np.cumsum(whole - n) - (whole - n), n)
+
 
-    return out.mapInArrow(run, schema)
+def packed(found: list[pa.ListArray], kind: type) -> list[pa.Array]:
+    """Alignments as the columns ``STORED``: ids as numbers of one ``kind``, and a bit per token that ends a group.
+
+    Lists of numbers would take Spark several times the memory to read.
+    """
+    out = []
+    for ids, sizes in ((found[0], found[2]), (found[1], found[3])):
+        n = np.asarray(pc.list_value_length(ids)).astype(np.int64)
+        ends = np.zeros(8 * int((-(-n // 8)).sum()), np.uint8)
+        ends[_bit_places(n)[np.cumsum(np.asarray(sizes.values)) - 1]] = 1
+        out += [pa.array(n), _binary(np.asarray(ids.values).astype(kind), np.dtype(kind).itemsize * n), _binary(np.packbits(ends), -(-n // 8))]
+    return out
+
+
+def unpacked(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The lists of ids and group sizes that ``packed`` stored."""
+    made = {}
+    for side in "ab":
+        n = np.asarray(batch.column(f"n_{side}"))
+        ends = np.flatnonzero(np.unpackbits(_bytes(batch.column(f"{side}_ends")))[_bit_places(n)])
+        data = _bytes(batch.column(f"{side}_ids"))
+        kind = np.uint16 if len(data) == 2 * n.sum() else np.uint32
+        n_groups = np.diff(np.searchsorted(ends, np.append(0, np.cumsum(n))))
+        made[f"{side}_ids"] = _lists(data.view(kind).astype(np.int32), n)
+        made[f"{side}_sizes"] = _lists(np.diff(ends, prepend=-1), n_groups)
+    return pa.RecordBatch.from_arrays([made[c] for c in ALIGNED], ALIGNED)
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch]]:
+    """Cut batches of stored alignments to a bounded size; the second of each pair has the lists unpacked."""
+    for piece in bounded_batches(batches, "a_ids", PIECE_BYTES):
+        yield piece, unpacked(piece)
 
 
 def _distinct_in_long_groups(group: np.ndarray, ids: np.ndarray, long: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -185,16 +243,9 @@ def _distinct_in_long_groups(group: np.ndarray, ids: np.ndarray, long: np.ndarra
 
 def linked_pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The token pairs of each row that share a group: ``(row, a << 32 | b, how often)``, each row and pair once."""
-    n_groups = np.asarray(pc.list_value_length(batch.column("a_ends"))).astype(np.int64)
+    n_groups = np.asarray(pc.list_value_length(batch.column("a_sizes"))).astype(np.int64)
     row = np.repeat(np.arange(len(batch)), n_groups)
-    first = np.cumsum(n_groups) - n_groups
-    sizes, ids = [], []
-    for side in "ab":
-        size = np.diff(np.asarray(batch.column(f"{side}_ends").flatten()).astype(np.int64), prepend=0)
-        begun = first[n_groups > 0]
-        size[begun] = np.asarray(batch.column(f"{side}_ends").flatten())[begun]
-        sizes.append(size)
-        ids.append(np.asarray(batch.column(f"{side}_ids").flatten()).astype(np.int64))
+    sizes, ids = ([np.asarray(batch.column(f"{side}_{name}").flatten()).astype(np.int64) for side in "ab"] for name in ("sizes", "ids"))
     long = sizes[0] * sizes[1] > 64
     sides = [_distinct_in_long_groups(np.repeat(np.arange(len(row)), n), i, long) for n, i in zip(sizes, ids, strict=True)]
     n_a, n_b = (np.bincount(g, minlength=len(row)) for g, _, _ in sides)
@@ -211,22 +262,25 @@ def linked_pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndar
 
 
 def _pair_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in bounded_batches(batches, "a_ids", PIECE_BYTES):
-        keys, n = np.unique(linked_pairs(batch)[1], return_counts=True)
+    for _, lists in _pieces(batches):
+        keys, n = np.unique(linked_pairs(lists)[1], return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(keys >> 32, pa.int32()), pa.array(keys & 0xFFFFFFFF, pa.int32()), pa.array(n)], ["a_id", "b_id", "n_docs"])
 
 
 def pair_counts(aligned: DataFrame) -> DataFrame:
-    """How many rows link each pair of ids in at least one group: ``a_id, b_id, n_docs``. Counted per batch before the shuffle."""
-    slim = aligned.select("a_ids", "b_ids", "a_ends", "b_ends")
+    """How many rows of packed alignments link each pair of ids in at least one group: ``a_id, b_id, n_docs``.
+
+    Pairs are counted per batch before the shuffle.
+    """
+    slim = aligned.select(STORED)
     return slim.mapInArrow(_pair_rows, "a_id int, b_id int, n_docs long").groupBy("a_id", "b_id").agg(F.sum("n_docs").alias("n_docs"))
 
 
 def _scored(block, names: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, n_docs, best = block.value
-        for batch in bounded_batches(batches, "a_ids", PIECE_BYTES):
-            row, key, times = linked_pairs(batch)
+        for batch, lists in _pieces(batches):
+            row, key, times = linked_pairs(lists)
             at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
             here = times * (keys[at] == key)
             made = dict(zip(batch.schema.names, batch.columns, strict=True))
@@ -243,7 +297,7 @@ def _scored(block, names: list[str]):
 
 
 def with_pair_scores(aligned: DataFrame, counts: DataFrame, *, block_pairs: int = BLOCK_PAIRS) -> DataFrame:
-    """Add the number of each row's links and how well they agree with all others: ``n_links, n_best, count_sum``.
+    """Add the number of links of each row of packed alignments, and how well they agree with all others: ``n_links, n_best, count_sum``.
 
     A link is an occurrence of an a token and one of a b token in one group.
     ``count_sum`` adds up the counts of all links' pairs. ``n_best`` counts the
@@ -269,28 +323,28 @@ def with_pair_scores(aligned: DataFrame, counts: DataFrame, *, block_pairs: int
 
 def group_texts(batch: pa.RecordBatch) -> pa.StringArray:
     """Groups in writing: ``a1,a2|b1;a3|b2,b3`` for the groups (a1 a2, b1) and (a3, b2 b3)."""
-    ends = np.append(0, np.cumsum(np.asarray(pc.list_value_length(batch.column("a_ends")))))
+    ends = np.append(0, np.cumsum(np.asarray(pc.list_value_length(batch.column("a_sizes")))))
     sides = []
     for side in "ab":
-        ids, last = batch.column(f"{side}_ids"), np.asarray(batch.column(f"{side}_ends").flatten())
-        before = np.append(0, np.cumsum(np.asarray(pc.list_value_length(ids))))[:-1]
-        borders = np.append(0, last + np.repeat(before, np.diff(ends)))
-        sides.append(pc.binary_join(pa.ListArray.from_arrays(pa.array(borders, pa.int32()), ids.flatten().cast(pa.string())), ","))
+        borders = np.append(0, np.cumsum(np.asarray(batch.column(f"{side}_sizes").flatten())))
+        sides.append(pc.binary_join(pa.ListArray.from_arrays(pa.array(borders, pa.int32()), batch.column(f"{side}_ids").flatten().cast(pa.string())), ","))
     return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pc.binary_join_element_wise(*sides, "|")), ";")
 
 
 def _reported(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in bounded_batches(batches, "a_ids", PIECE_BYTES):
-        digests = [sha256(t.encode()).hexdigest() if t else "" for t in group_texts(batch).to_pylist()]
-        made = {n: pc.list_value_length(batch.column(c)).cast(pa.int64()) for n, c in (("n_a", "a_ids"), ("n_b", "b_ids"), ("n_groups", "a_ends"))}
-        made |= {n: batch.column(n) for n in ("doc_id", "n_links", "n_best", "count_sum")} | {"groups_sha256": pa.array(digests, pa.string())}
+    for batch, lists in _pieces(batches):
+        digests = [sha256(t.encode()).hexdigest() if t else "" for t in strings(group_texts(lists))]
+        made = {"n_groups": pc.list_value_length(lists.column("a_sizes")).cast(pa.int64()), "groups_sha256": pa.array(digests, pa.string())}
+        made |= {n: batch.column(n) for n in REPORT.names if n not in made}
         yield pa.RecordBatch.from_arrays([made[n] for n in REPORT.names], REPORT.names)
 
 
 def alignment_report(docs: DataFrame, tokenizer_file: str, model_file: str, **options) -> DataFrame:
     """One row per row of ``docs`` (``doc_id, text``): sizes, scores and a digest of its alignment, empty without tokens."""
     slim = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    aligned = written(with_aligned_tokens(slim, tokenizer_file, model_file).drop("text"), "aligned-tokens")
+    kinds = "doc_id long, n_a long, a_ids binary, a_ends binary, n_b long, b_ids binary, b_ends binary"
+    store = _aligner(docs.sparkSession, tokenizer_file, model_file, "text", lambda batch, found, kind: [batch.column("doc_id"), *packed(found, kind)], ["doc_id", *STORED])
+    aligned = written(slim.mapInArrow(store, kinds), "aligned-tokens")
     return with_pair_scores(aligned, pair_counts(aligned), **options).mapInArrow(_reported, REPORT)
 
 

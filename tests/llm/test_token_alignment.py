@@ -4,11 +4,12 @@ from collections import Counter, defaultdict
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from linesmith.llm.token_alignment import alignment_report, document_token_alignment, shared_cuts, with_aligned_tokens
+from linesmith.llm.token_alignment import STORED, alignment_report, document_token_alignment, packed, shared_cuts, unpacked, with_aligned_tokens
 
 BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -78,13 +79,25 @@ def test_report_equals_plain_python(spark, block_pairs):
     assert {r[0]: tuple(r)[1:] for r in rows} == plain_report(texts)
 
 
+@pytest.mark.parametrize("kind", [np.uint16, np.uint32])
+def test_stored_alignments_come_back(kind):
+    rng = random.Random(3)
+    sizes = [[[rng.randrange(1, 4) for _ in range(n)] for n in counts] for counts in [[0, 3, 0, 8, 1, 40, 0]] * 2]
+    ids = [[[rng.randrange(60_000) for _ in range(sum(s))] for s in side] for side in sizes]
+    lists = [pa.array(x, pa.list_(pa.int32())) for x in (*ids, *sizes)]
+    stored = pa.RecordBatch.from_arrays(packed(lists, kind), STORED)
+    for part in (slice(0, 7), slice(1, 5), slice(2, 3)):
+        got = unpacked(stored.slice(part.start, part.stop - part.start))
+        assert [c.to_pylist() for c in got.columns] == [x[part] for x in (*ids, *sizes)]
+
+
 def test_odd_rows_and_empty_tables(odd_docs, no_docs):
     found = with_aligned_tokens(odd_docs, BYTES, PIECES)
-    assert found.columns == [*odd_docs.columns, "a_ids", "b_ids", "a_ends", "b_ends"]
+    assert found.columns == [*odd_docs.columns, "a_ids", "b_ids", "a_sizes", "b_sizes"]
     rows = found.collect()
     assert len(rows) == odd_docs.count()
-    assert all(bool(r.a_ids) == bool(r.text) and len(r.a_ends) == len(r.b_ends) for r in rows)
-    assert all((r.a_ends[-1], r.b_ends[-1]) == (len(r.a_ids), len(r.b_ids)) for r in rows if r.text)
+    assert all(bool(r.a_ids) == bool(r.text) and len(r.a_sizes) == len(r.b_sizes) for r in rows)
+    assert all((sum(r.a_sizes), sum(r.b_sizes)) == (len(r.a_ids), len(r.b_ids)) for r in rows if r.text)
     assert alignment_report(odd_docs, BYTES, PIECES).count() == odd_docs.count()
     assert alignment_report(no_docs, BYTES, PIECES).count() == 0
 
