@@ -24,14 +24,14 @@ from pyspark.sql.types import LongType, StructField, StructType
 from linesmith.config import ship_package
 from linesmith.llm.arrow_text import bounded_batches, texts_of
 from linesmith.llm.piece_tokens import SPACE, PieceCodec
-from linesmith.llm.word_tokens import ByteEncoder, WordStore, ragged, spaces_in_white_runs, strings, token_lists
+from linesmith.llm.word_tokens import ByteEncoder, WordStore, ragged, shared_encoder, spaces_in_white_runs, strings, token_lists
 from linesmith.llm.work_tables import written
 
 #: Token pairs that are sent to the tasks at once (24 bytes each).
 BLOCK_PAIRS = 2_000_000
 #: Stored bytes of a ids whose links are listed at once.
 PIECE_BYTES = 1 << 19
-#: Words whose ids a task remembers for each tokenizer.
+#: Words whose ids a worker remembers for each tokenizer.
 REMEMBERED = 200_000
 ALIGNED = ["a_ids", "b_ids", "a_sizes", "b_sizes"]
 STORED = ["n_a", "a_ids", "a_ends", "n_b", "b_ids", "b_ends"]
@@ -170,7 +170,7 @@ def _aligner(spark, tokenizer_file: str, model_file: str, text_column: str, colu
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         definition, model = files.value
-        encode_a, encode_b = SpacedByteEncoder(definition), LibraryPieces(model)
+        encode_a, encode_b = shared_encoder(SpacedByteEncoder, definition), shared_encoder(LibraryPieces, model)
         kind = np.uint16 if max(len(encode_a.surface), len(encode_b.surface)) <= 1 << 16 else np.uint32
         for batch in bounded_batches(batches, text_column, 2 << 20):
             found = aligned_tokens(texts_of(batch.column(text_column)), encode_a, encode_b)
@@ -254,11 +254,14 @@ def linked_pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndar
     place = np.arange(len(group)) - (np.cumsum(n) - n)[group]
     a = (np.cumsum(n_a) - n_a)[group] + place // n_b[group]
     b = (np.cumsum(n_b) - n_b)[group] + place % n_b[group]
-    key, times = sides[0][1][a] << 32 | sides[1][1][b], sides[0][2][a] * sides[1][2][b]
-    order = np.lexsort((key, row[group]))
-    owner, key = row[group][order], key[order]
-    new = np.flatnonzero((np.diff(owner, prepend=-1) != 0) | (np.diff(key, prepend=-1) != 0))
-    return owner[new], key[new], np.add.reduceat(times[order], new) if len(new) else times
+    times = sides[0][2][a] * sides[1][2][b]
+    base = int(ids[1].max(initial=0)) + 1
+    per_row = (int(ids[0].max(initial=0)) + 1) * base
+    keys, n = np.unique(row[group] * per_row + sides[0][1][a] * base + sides[1][1][b], return_inverse=True)
+    total = np.zeros(len(keys), np.int64)
+    np.add.at(total, n, times)
+    pair = keys % per_row
+    return keys // per_row, (pair // base) << 32 | pair % base, total
 
 
 def _pair_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
