@@ -28,12 +28,12 @@ from linesmith.operators import enrich as en
 from linesmith.operators import generate as gen
 from linesmith.operators import requests as req
 from linesmith.plans.orders import run_incremental_dedup
-from linesmith.plans.topics import export_topic
+from linesmith.plans.topics import export_topic, read_first
 from linesmith.schemas import REQUEST_HEADER, RESULT_HEADER
 from linesmith.sinks.text import write_lines
 from linesmith.sinks.topics import publish
 from linesmith.sources.text_files import read_numbered_lines
-from linesmith.sources.topics import TopicStore, read_topic
+from linesmith.sources.topics import TopicStore
 from linesmith.streaming import jobs
 
 
@@ -140,7 +140,7 @@ def run(spark: SparkSession, argv: list[str]) -> dict:
         return {}
     if args.command == "export-topic":
         start = {int(k): int(v) for k, v in json.loads(args.start).items()} if args.start else None
-        _, positions = export_topic(spark, read_topic(spark, _store(args), args.topic), args.n, args.output,
+        _, positions = export_topic(spark, read_first(spark, _store(args), args.topic, args.n, start), args.n, args.output,
                                     header=args.header, start=start)
         return {"next_offsets": positions}
     once = args.available_now

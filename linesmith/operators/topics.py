@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linesmith.functions import decode_utf8, split_fields
+from linesmith.times import utc_date
 
 # Records per chunk when ordered per-partition logic is split into chunks.
 DEFAULT_CHUNK = 1 << 20
@@ -67,6 +68,25 @@ def from_positions(records: DataFrame, start: dict[int, int]) -> DataFrame:
     return records.where(reduce(Column.__or__, wanted, F.lit(False)))
 
 
+def daily_positions(records: DataFrame) -> DataFrame:
+    """Offsets that one run per UTC day reads: ``day, partition, start, end``.
+
+    A run ends before the first record that is dated on a later day, or after
+    the last record, and the next one starts there. A record that comes late
+    so belongs to the run that reaches its offset. Runs that read nothing of a
+    partition have no row for it.
+    """
+    per_day = records.groupBy("partition", utc_date("timestamp").alias("day")).agg(
+        F.min("offset").alias("first"), (F.max("offset") + 1).alias("next")
+    )
+    latest_first = Window.partitionBy("partition").orderBy(F.desc("day"))
+    runs = per_day.select(
+        "day", "partition", F.min("first").over(latest_first).alias("start"), F.max("next").over(Window.partitionBy("partition")).alias("following")
+    )
+    end = F.coalesce(F.lag("start").over(latest_first), F.col("following"))
+    return runs.select("day", "partition", "start", end.alias("end")).where("start < end")
+
+
 def decode_records(records: DataFrame) -> DataFrame:
     return records.select(
         "topic", "partition", "offset",

@@ -56,7 +56,7 @@ def dedup_enrich_file(
     under the ``name,results`` header, unquoted.
     """
     service = service or recorded_service(spark, tables_dir)
-    out = en.enrich_pairs(distinct_pairs(spark, tables_dir, mode), service, once_per="pair")
+    out = config.stored(en.enrich_pairs(distinct_pairs(spark, tables_dir, mode), service, once_per="pair"), "enriched-pairs")
     output = output or f"{config.run_dir(spark, 'results')}/results"
     write_lines(out.select(F.concat_ws(",", "name", "results").alias("line")), output, RESULT_HEADER,
                 single_file=single_file)
@@ -69,7 +69,7 @@ def enrich_distinct_queries(
 ) -> DataFrame:
     """Like :func:`dedup_enrich_file`, asking the service once per distinct query."""
     service = service or recorded_service(spark, tables_dir)
-    out = en.enrich_pairs(distinct_pairs(spark, tables_dir, mode), service, once_per="query")
+    out = config.stored(en.enrich_pairs(distinct_pairs(spark, tables_dir, mode), service, once_per="query"), "enriched-pairs")
     output = output or f"{config.run_dir(spark, 'results')}/results"
     write_lines(out.select(F.concat_ws(",", "name", "results").alias("line")), output, RESULT_HEADER,
                 single_file=single_file)
@@ -126,7 +126,7 @@ def dedup_file_to_topic(
     They are published to ``topic`` of ``store`` (by default recorded in a run
     folder) as UTF-8 with a null key.
     """
-    values = req.request_texts(tables.request_lines(spark, tables_dir)).distinct()
+    values = config.stored(req.request_texts(tables.request_lines(spark, tables_dir)).distinct(), "distinct-lines")
     publish(values, store or TopicStore(config.run_dir(spark, "published")), topic)
     return values
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import logging
 from collections.abc import Callable
 from functools import reduce
 from typing import Union
@@ -19,6 +21,8 @@ from linesmith.sources import tables
 from linesmith.sources.text_files import read_lines
 from linesmith.times import utc_date
 
+log = logging.getLogger(__name__)
+
 
 def keyed_rows(spark: SparkSession, tables_dir: str, mode: str = "drop") -> DataFrame:
     return ops.keyed_orders(tables.basket_lines(spark, tables_dir), mode)
@@ -53,13 +57,18 @@ def incremental_dedup(
     """One candidate row per order key missing from the baseline.
 
     The rows are written to ``output`` (by default in a run folder) as gzip CSV under the order header
-    (one file by default, a folder of shards with ``single_file=False``).
+    (one file by default, a folder of shards with ``single_file=False``). The numbers of candidate rows
+    read and rows written are logged and saved beside it as ``<output>.counts.json``.
     """
-    baseline, candidate = _sides(spark, tables_dir, mode)
-    out = ops.new_orders(baseline, candidate)
-    output = output or f"{config.run_dir(spark, 'new-orders')}/new_orders.csv.gz"
-    write_lines(out, output, ORDER_HEADER, single_file=single_file, compression="gzip")
-    return out
+    folder = config.run_dir(spark, "new-orders")
+    output = output or f"{folder}/new_orders.csv.gz"
+    counts = run_incremental_dedup(
+        spark, _loader(tables_dir, "baseline"), _loader(tables_dir, "candidate"), output,
+        mode=mode, single_file=single_file, rows_dir=f"{folder}/rows",
+    )
+    log.info("order deduplication: %s", counts)
+    fs.write_text(spark, f"{output}.counts.json", json.dumps(counts))
+    return spark.read.parquet(f"{folder}/rows")
 
 
 OrderInput = Union[str, list, Callable[[SparkSession], DataFrame]]
@@ -71,9 +80,13 @@ def _order_lines(session: SparkSession, source: OrderInput) -> DataFrame:
     return read_lines(session, source)
 
 
+def _loader(tables_dir: str, role: str) -> Callable[[SparkSession], DataFrame]:
+    return lambda session: tables.basket_lines(session, tables_dir).where(ops.role_of("file") == role)
+
+
 def run_incremental_dedup(
     spark: SparkSession, baseline: OrderInput, candidate: OrderInput, output: str,
-    *, mode: str = "fail", single_file: bool = True,
+    *, mode: str = "fail", single_file: bool = True, rows_dir: str | None = None,
 ) -> dict:
     """The order deduplication job: write the new rows and report the counts.
 
@@ -81,7 +94,8 @@ def run_incremental_dedup(
     by their ``.gz`` name) or a function that loads the lines (``file``,
     ``line``) in a given session. Both counts are observed on the run that
     writes the file: candidate rows read (after headers and, in ``drop``
-    mode, short rows) and rows written.
+    mode, short rows) and rows written. The rows are stored as a table in
+    ``rows_dir`` (by default a run folder) and written to ``output`` from there.
 
     The run uses its own session on the same application: observed metrics
     register an observation manager on a session, and a session holding one
@@ -95,19 +109,16 @@ def run_incremental_dedup(
         cand_obs, F.count(F.lit(1)).alias("rows")
     )
     out = ops.new_orders(base, cand).observe(out_obs, F.count(F.lit(1)).alias("rows"))
-    write_lines(out, output, ORDER_HEADER, single_file=single_file, compression="gzip")
+    write_lines(config.stored(out, "new-order-rows", rows_dir), output, ORDER_HEADER, single_file=single_file, compression="gzip")
     return {"candidate_rows": cand_obs.get["rows"], "output_rows": out_obs.get["rows"]}
 
 
 def incremental_dedup_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Candidate rows read and rows written by one deduplication run."""
 
-    def side(role: str):
-        return lambda session: tables.basket_lines(session, tables_dir).where(ops.role_of("file") == role)
-
     out_dir = config.run_dir(spark, "incremental-dedup")
     counts = run_incremental_dedup(
-        spark, side("baseline"), side("candidate"), f"{out_dir}/new_orders.csv.gz", mode="drop"
+        spark, _loader(tables_dir, "baseline"), _loader(tables_dir, "candidate"), f"{out_dir}/new_orders.csv.gz", mode="drop"
     )
     return spark.createDataFrame(
         [(int(counts["candidate_rows"]), int(counts["output_rows"]))], "candidate_rows bigint, output_rows bigint"

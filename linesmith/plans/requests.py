@@ -38,7 +38,8 @@ def quarantine_malformed_requests(spark: SparkSession, tables_dir: str, *, outpu
     routed = req.route_requests(lines)
     output_dir = output_dir or config.run_dir(spark, "routed-requests")
     routed.write.mode("overwrite").partitionBy("kind").parquet(output_dir)
-    return req.quarantine_requests(lines)
+    found = spark.read.schema(routed.schema).parquet(output_dir).where("kind = 'quarantined'")
+    return found.select(req.quarantine_requests(lines).columns)
 
 
 def split_request_fields(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -129,7 +129,7 @@ def aggregate_topic_to_file(spark: SparkSession, tables_dir: str, output: str |
     """
     base, _ = _run(spark, "hourly-requests")
     jobs.count_requests_by_hour(spark, table_topics(tables_dir), f"{base}/counts", f"{base}/checkpoint", mode="drop")
-    hours = jobs.hourly_requests(spark, f"{base}/counts")
+    hours = config.stored(jobs.hourly_requests(spark, f"{base}/counts"), "hourly-requests")
     line = F.concat_ws(",", utc_hour_text("hour"), "requests", "requesters", "queries")
     write_lines(hours.select(line.alias("line")), output or f"{base}/hourly_requests.csv", ",".join(hours.columns), single_file=True)
     return hours

@@ -11,8 +11,10 @@ from linesmith import config, fs
 from linesmith.functions import decode_utf8, is_valid_utf8
 from linesmith.operators import topics as ops
 from linesmith.schemas import RESULT_HEADER
-from linesmith.sinks.text import write_lines
+from linesmith.sinks.text import write_file_per, write_lines
 from linesmith.sources import tables
+from linesmith.sources.offsets import planned_ends
+from linesmith.sources.topics import TopicStore, next_offsets, read_topic
 
 
 def _topic(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
@@ -84,6 +86,41 @@ def export_topic_resume(
     return runs[0].unionByName(runs[1])
 
 
+def read_first(spark: SparkSession, store: TopicStore, topic: str, n: int, start: dict[int, int] | None = None) -> DataFrame:
+    """The first ``n`` records from ``start`` on, in order of offset, then partition.
+
+    Only offsets that a plan made from positions names are read. Where gaps
+    leave too few records in them, a longer range is planned.
+    """
+    following, wanted = next_offsets(spark, store, topic), n
+    while True:
+        end = planned_ends(start or {}, following, wanted)
+        records = read_topic(spark, store, topic, start or {}, end)
+        if all(end[p] >= following[p] for p in following) or records.count() >= n:
+            return ops.bounded_prefix(records, n)
+        wanted *= 2
+
+
+def export_topic_daily(
+    spark: SparkSession, tables_dir: str, topic: str = "request_feed", header: str = RESULT_HEADER, output: str | None = None
+) -> DataFrame:
+    """A whole topic in one headed file per UTC day, as daily runs with saved offsets export it.
+
+    Returns every record once, with the day of its run. ``<output>/days`` holds
+    a folder with one file per day, ``<output>/positions`` where each run
+    started and ended in every partition, so that a day can be exported again.
+    """
+    output = output or config.run_dir(spark, "daily-export")
+    records = _topic(spark, tables_dir, topic)
+    positions = config.stored(ops.daily_positions(records), "positions", f"{output}/positions")
+    run = F.broadcast(positions.withColumnRenamed("partition", "_partition"))  # a row per day and partition
+    inside = (F.col("partition") == F.col("_partition")) & (F.col("offset") >= F.col("start")) & (F.col("offset") < F.col("end"))
+    value = F.coalesce(decode_utf8("value"), F.lit("")).alias("value")
+    rows = config.stored(records.join(run, inside).select("day", "partition", "offset", value), "records", f"{output}/records")
+    write_file_per(rows, f"{output}/days", "day", header, ["offset", "partition"], line_col="value")
+    return rows
+
+
 def topic_partition_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic partition: records, offsets, gaps, resume position, nulls, times."""
     return ops.partition_summary(tables.topic_records(spark, tables_dir))

@@ -3,7 +3,8 @@
 Spark's CSV writer trims, quotes and escapes fields, which would change the
 lines, so lines are written as plain text. Each output shard starts with the
 header: one header row per shard is unioned in, rows are placed by shard id
-and headers sort first within a partition. The default is a folder of shards
+and headers sort first within a partition. A line's shard follows from its text
+alone, so a task that runs again writes the same lines. The default is a folder of shards
 written in parallel; ``single_file=True`` routes everything through one
 writer task and moves the part file to ``path``.
 """
@@ -18,6 +19,36 @@ from pyspark.sql import functions as F
 from linesmith import fs
 
 
+#: Copies of one line that go to one shard together.
+COPIES = 1000
+
+
+def _placed(lines: DataFrame, n: int) -> DataFrame:
+    """Each distinct line with a number of copies and the shard for them.
+
+    Equal lines are counted before they are shuffled. A line with very many
+    copies is dealt to several shards, a numbered lot to each.
+    """
+    counted = lines.groupBy("line").agg(F.count("*").alias("_n"))
+    lots = counted.select("line", "_n", F.explode(F.sequence(F.lit(0).cast("long"), F.expr(f"(_n - 1) div {COPIES}"))).alias("_lot"))
+    return lots.select(
+        "line",
+        F.least(F.lit(COPIES), F.col("_n") - F.col("_lot") * COPIES).cast("int").alias("_copies"),
+        F.pmod(F.xxhash64("line", "_lot"), F.lit(n)).cast("int").alias("_shard"),
+    )
+
+
+def write_file_per(df: DataFrame, path: str, by: str, header: str, order: list[str], *, line_col: str = "line") -> None:
+    """One text file for each value of ``by``, in ``<path>/<by>=<value>``: the header, then the lines in ``order``.
+
+    Each file is written by one task; use it where a single file is wanted.
+    """
+    lines = df.select(by, F.lit(1).alias("_order"), *order, F.coalesce(F.col(line_col), F.lit("")).alias("_line"))
+    heads = df.select(by).distinct().select(by, F.lit(0).alias("_order"), F.lit(header).alias("_line"))
+    both = lines.unionByName(heads, allowMissingColumns=True)
+    both.repartition(by).sortWithinPartitions(by, "_order", *order).select(by, "_line").write.partitionBy(by).option("lineSep", "\n").text(path)
+
+
 def write_lines(
     df: DataFrame,
     path: str,
@@ -30,17 +61,14 @@ def write_lines(
 ) -> None:
     spark = df.sparkSession
     n = 1 if single_file else (shards or int(spark.conf.get("spark.sql.shuffle.partitions")))
-    data = df.select(
-        F.coalesce(F.col(line_col).cast("string"), F.lit("")).alias("line"),
-        F.lit(1).alias("_order"),
-        F.pmod(F.monotonically_increasing_id(), F.lit(n)).cast("int").alias("_shard"),
-    )
+    data = df.select(F.coalesce(F.col(line_col).cast("string"), F.lit("")).alias("line"))
+    data = _placed(data, n) if n > 1 else data.select("line", F.lit(1).alias("_copies"), F.lit(0).alias("_shard"))
+    data = data.withColumn("_order", F.lit(1))
     if header is not None:
-        heads = spark.range(n).select(
-            F.lit(header).alias("line"), F.lit(0).alias("_order"), F.col("id").cast("int").alias("_shard")
-        )
+        heads = spark.range(n).select(F.lit(header).alias("line"), F.lit(1).alias("_copies"), F.col("id").cast("int").alias("_shard"), F.lit(0).alias("_order"))
         data = heads.unionByName(data)
-    out = data.repartitionById(n, "_shard").sortWithinPartitions("_order").select("line")
+    out = data.repartitionById(n, "_shard").sortWithinPartitions("_order")
+    out = out.select(F.explode(F.array_repeat("line", F.col("_copies"))).alias("line"))
     target = path
     if single_file:
         target = f"{path}.parts-{uuid.uuid4().hex[:8]}"

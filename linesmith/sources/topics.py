@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linesmith.schemas import TOPIC_SCHEMA
+from linesmith.sources.offsets import broker_positions, source_options
 
 
 @dataclass(frozen=True)
@@ -48,15 +49,20 @@ class TopicStore:
         return opts
 
 
-def read_topic(spark: SparkSession, store: TopicStore, topic: str) -> DataFrame:
-    """All committed records of ``topic`` as a batch DataFrame."""
+def read_topic(
+    spark: SparkSession, store: TopicStore, topic: str, start: dict[int, int] | None = None, end: dict[int, int] | None = None
+) -> DataFrame:
+    """The committed records of ``topic`` as a batch DataFrame.
+
+    ``start`` and ``end`` bound the read per partition, ``end`` itself not
+    included. Partitions that one of them lacks are not bounded on that side;
+    those that both lack are left out, unless neither is given.
+    """
     if store.is_kafka:
         return (
             spark.read.format("kafka")
             .options(**store.options)
-            .option("subscribe", topic)
-            .option("startingOffsets", "earliest")
-            .option("endingOffsets", "latest")
+            .options(**source_options(topic, start, end))
             .option("kafka.isolation.level", "read_committed")
             .load()
             .select(*TOPIC_SCHEMA.fieldNames())
@@ -67,7 +73,28 @@ def read_topic(spark: SparkSession, store: TopicStore, topic: str) -> DataFrame:
         .options(**store._file_options())
         .load(store.topic_path(topic))
     )
-    return df.where(F.col("topic") == topic)
+    return between_positions(df.where(F.col("topic") == topic), start, end)
+
+
+def between_positions(records: DataFrame, start: dict[int, int] | None, end: dict[int, int] | None) -> DataFrame:
+    """The records from ``start`` up to before ``end``, as plain comparisons that reach the scan; see :func:`read_topic`."""
+    if start is None and end is None:
+        return records
+    start, end = start or {}, end or {}
+    wanted = F.lit(False)
+    for p in sorted({*start, *end}):
+        inside = F.col("partition") == p
+        inside = inside & (F.col("offset") >= start[p]) if p in start else inside
+        wanted |= inside & (F.col("offset") < end[p]) if p in end else inside
+    return records.where(wanted)
+
+
+def next_offsets(spark: SparkSession, store: TopicStore, topic: str) -> dict[int, int]:
+    """Per partition, the offset after the last record. One row per partition reaches the driver."""
+    if store.is_kafka:
+        return broker_positions(spark, store.options, topic)
+    found = read_topic(spark, store, topic).groupBy("partition").agg(F.max("offset").alias("last"))
+    return {r["partition"]: r["last"] + 1 for r in found.collect()}
 
 
 def read_topic_stream(spark: SparkSession, store: TopicStore, topic: str, **source_options) -> DataFrame:
