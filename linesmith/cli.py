@@ -45,7 +45,7 @@ def _store(args) -> TopicStore:
 
 def _service(spark: SparkSession, args):
     if args.service_url:
-        return en.HttpService(args.service_url, timeout=args.timeout)
+        return en.HttpService(args.service_url, timeout=args.timeout, retries=args.retries)
     return en.RecordedService(spark.read.parquet(args.replies))
 
 
@@ -58,6 +58,7 @@ def _add_service(p: argparse.ArgumentParser) -> None:
     p.add_argument("--service-url", help="lookup service base URL")
     p.add_argument("--replies", help="parquet of recorded replies (query, status, body)")
     p.add_argument("--timeout", type=float, default=10.0)
+    p.add_argument("--retries", type=int, default=0, help="how often a transient failure is asked again")
 
 
 def parser() -> argparse.ArgumentParser:
@@ -100,6 +101,14 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--start", help="JSON object of partition -> starting offset")
     _add_topics(p)
 
+    p = sub.add_parser("enrich-folder", help="follow a landing folder and append enriched lines")
+    p.add_argument("--landing", required=True)
+    p.add_argument("--output", required=True)
+    p.add_argument("--checkpoint", required=True)
+    p.add_argument("--available-now", action="store_true", help="enrich what is there and stop")
+    p.add_argument("--mode", choices=req.MODES, default="fail")
+    _add_service(p)
+
     for name in ("enrich-topic", "word-count"):
         p = sub.add_parser(name)
         p.add_argument("--in-topic", default="request_feed")
@@ -144,7 +153,9 @@ def run(spark: SparkSession, argv: list[str]) -> dict:
                                     header=args.header, start=start)
         return {"next_offsets": positions}
     once = args.available_now
-    if args.command == "enrich-topic":
+    if args.command == "enrich-folder":
+        q = jobs.enrich_file_stream(spark, args.landing, args.output, _service(spark, args), args.checkpoint, mode=args.mode, once=once)
+    elif args.command == "enrich-topic":
         q = jobs.enrich_topic(spark, _store(args), _store(args), _service(spark, args), args.checkpoint,
                               in_topic=args.in_topic, out_topic=args.out_topic, mode=args.mode,
                               quarantine_dir=args.quarantine, once=once)

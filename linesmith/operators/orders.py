@@ -129,3 +129,25 @@ def cogroup_sizes(rows: DataFrame) -> DataFrame:
         F.count(F.when(is_cand, 1)).alias("candidate_rows"),
         F.count_distinct(F.when(is_cand, F.col("line"))).alias("distinct_candidate_rows"),
     )
+
+
+def cogrouped_orders(rows: DataFrame) -> DataFrame:
+    """All rows of both sides in order of key: each key's baseline rows, then its candidate rows.
+
+    The order holds across partitions, and a key with very many rows spans
+    several of them, so whoever reads the rows or a file of them one after
+    another has every group together without anything holding it whole.
+    """
+    return rows.select("order_key", "role", "file", "line_no", "line").orderBy("order_key", "role", "file", "line_no")
+
+
+def dropped_orders(distinct_rows: DataFrame) -> DataFrame:
+    """Candidate rows that deduplication by key leaves out though no baseline row equals them.
+
+    ``distinct_rows`` has each row once (``order_key, fields, in_baseline``).
+    ``held_by`` says which side has the row that stands for the key instead.
+    """
+    per_key = distinct_rows.groupBy("order_key").agg(F.max("in_baseline").alias("_held"), F.min("fields").alias("_written"))
+    left_out = distinct_rows.where(~F.col("in_baseline")).join(per_key, "order_key").where(F.col("_held") | (F.col("fields") != F.col("_written")))
+    held_by = F.when(F.col("_held"), F.lit("baseline")).otherwise(F.lit("candidate"))
+    return left_out.select(F.array_join("fields", ",").alias("line"), "order_key", held_by.alias("held_by"))

@@ -239,6 +239,16 @@ WHERE role = 'candidate' AND order_key NOT IN (SELECT order_key FROM rows WHERE
 GROUP BY order_key
 """
 
+RECOVER_DROPPED_ORDERS_SQL = f"""
+WITH {ORDER_CTE},
+written AS (SELECT min(f) AS f FROM rows WHERE role = 'candidate'
+            AND order_key NOT IN (SELECT order_key FROM rows WHERE role = 'baseline') GROUP BY order_key)
+SELECT DISTINCT array_to_string(f, ',') AS line, order_key,
+       CASE WHEN order_key IN (SELECT order_key FROM rows WHERE role = 'baseline') THEN 'baseline' ELSE 'candidate' END AS held_by
+FROM rows WHERE role = 'candidate'
+  AND f NOT IN (SELECT f FROM rows WHERE role = 'baseline') AND f NOT IN (SELECT f FROM written)
+"""
+
 INCREMENTAL_DEDUP_SERIES_SQL = f"""
 WITH {ORDER_CTE},
 firsts AS (SELECT order_key, min(file) AS file FROM rows WHERE role = 'candidate'
@@ -412,6 +422,7 @@ ORACLE_SQL: dict[str, str] = {
     "order_keys": ORDER_KEYS_SQL,
     "cogroup_baseline_candidate": COGROUP_BASELINE_CANDIDATE_SQL,
     "incremental_dedup": INCREMENTAL_DEDUP_SQL,
+    "recover_dropped_orders": RECOVER_DROPPED_ORDERS_SQL,
     "incremental_dedup_series": INCREMENTAL_DEDUP_SERIES_SQL,
     "stream_incremental_dedup": INCREMENTAL_DEDUP_SERIES_SQL,
     "baseline_merge": BASELINE_MERGE_SQL,

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from functools import reduce
 from typing import Union
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linesmith import config, fs
@@ -307,3 +307,30 @@ def basket_size_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sizes.join(split, "basket_id", "left").groupBy("file", "basket_lines").agg(
         F.count("*").alias("baskets"), F.count("files").alias("split_baskets")
     )
+
+
+def recover_dropped_orders(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Purchases that :func:`incremental_dedup` drops because another basket or time has the same order key.
+
+    They are written to ``output`` (by default in a run folder) as gzip CSV under the order header.
+    """
+    rows = keyed_rows(spark, tables_dir)
+    is_base = F.col("role") == "baseline"
+    distinct_rows = rows.where(F.col("role").isNotNull()).groupBy("order_key", "fields").agg(F.max(is_base).alias("in_baseline"))
+    found = config.stored(ops.dropped_orders(config.stored(distinct_rows, "distinct-orders")), "dropped-orders")
+    write_lines(found, output or f"{config.run_dir(spark, 'recovered')}/orders.csv.gz", ORDER_HEADER, single_file=True, compression="gzip")
+    return found
+
+
+def ad_attribution_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines with an ad that follow lines of the same basket without one, which may have lost theirs.
+
+    Only readable lines of one file and one ``basket_id`` are compared, in the order of the file.
+    """
+    lines = typed.read_orders(tables.basket_lines(spark, tables_dir)).where(F.col("reason").isNull())
+    before = Window.partitionBy("file", "basket_id").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    missing = F.when(F.col("ad_id").isNull(), F.col("line_no"))
+    counted = lines.select(
+        "file", "line_no", "basket_id", "ad_id", F.count(missing).over(before).alias("missing_before"), F.max(missing).over(before).alias("last_missing")
+    )
+    return counted.where("ad_id IS NOT NULL AND missing_before > 0")

@@ -67,3 +67,13 @@ def _empty_replies(spark, tmp_dir):
     path = f"{tmp_dir}/no-replies"
     spark.createDataFrame([], "query string, status int, body string").write.parquet(path)
     return path
+
+
+def test_follow_a_landing_folder(spark, tmp_dir):
+    folder = ["--landing", f"{tmp_dir}/in", "--output", f"{tmp_dir}/out", "--checkpoint", f"{tmp_dir}/ck", "--available-now"]
+    service = ["--replies", _empty_replies(spark, tmp_dir)]
+    os.makedirs(f"{tmp_dir}/in")
+    for name, text in (("a", "Ann,fox\n"), ("b", "Bo,cab\nAnn,fox\n")):
+        Path(f"{tmp_dir}/in/{name}.csv").write_text(text, encoding="utf-8")
+        cli.run(spark, ["enrich-folder", *folder, *service])
+    assert sorted(r.value for r in spark.read.text(f"{tmp_dir}/out").collect()) == ["Ann,xof", "Ann,xof", "Bo,bac"]

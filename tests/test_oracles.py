@@ -33,6 +33,7 @@ JOBS = {
     "order_keys": orders.order_keys,
     "cogroup_baseline_candidate": orders.cogroup_baseline_candidate,
     "incremental_dedup": orders.incremental_dedup,
+    "recover_dropped_orders": orders.recover_dropped_orders,
     "incremental_dedup_series": orders.incremental_dedup_series,
     "stream_incremental_dedup": streams.stream_incremental_dedup,
     "baseline_merge": orders.baseline_merge,

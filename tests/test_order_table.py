@@ -4,6 +4,7 @@ from datetime import date
 from decimal import Decimal
 
 from linesmith import fs
+from linesmith.operators import orders as ops
 from linesmith.plans import orders
 from linesmith.schemas import ORDER_HEADER
 from tests.conftest import data_dir, write_tables
@@ -56,3 +57,17 @@ def test_basket_sizes_per_file(spark, tmp_dir):
     got = {tuple(r) for r in orders.basket_size_profile(spark, folder).collect()}
     assert got == {("a.csv.gz", 2, 1, 1), ("a.csv.gz", 1, 2, 0), ("b.csv.gz", 1, 2, 1)}
     assert fs.exists(spark, folder)
+
+
+def test_ads_after_lines_without_one(spark, tmp_dir):
+    line = lambda basket, ad: f"{basket},1,77,2,2,{ad},2026-11-01 10:00:00"
+    a = [line("x", ""), line("y", "ad1"), line("x", "AD2"), line("x", ""), "x,broken", line("x", "ad3"), line("y", "")]
+    folder = _tables(spark, tmp_dir, a=a, b=[line("y", "ad4")])
+    got = {tuple(r) for r in orders.ad_attribution_gaps(spark, folder).collect()}
+    assert got == {("a.csv.gz", 3, "x", "AD2", 1, 1), ("a.csv.gz", 6, "x", "ad3", 2, 4)}
+
+
+def test_rows_of_both_sides_come_in_order_of_key(spark):
+    rows = orders.keyed_rows(spark, data_dir("sf0.001"))
+    got = [(r.order_key, r.role, r.file, r.line_no) for r in ops.cogrouped_orders(rows).toLocalIterator()]
+    assert got == sorted((r.order_key, r.role, r.file, r.line_no) for r in rows.collect())
