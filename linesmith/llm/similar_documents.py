@@ -34,6 +34,8 @@ from linesmith.llm.work_tables import written
 FOLD = lower_ascii_and_blank(SPACES)
 #: Counters of the shingle frequency sketch (2 ** SKETCH_BITS). They only order the shingles; any order is exact.
 SKETCH_BITS = 18
+#: Parts into which the members of a class are dealt when they get its id.
+LOTS = 32
 #: Size (as a power of two) of the bitmap that tells which sets are needed whole. It only saves work.
 MARK_BITS = 22
 #: Counters of a set's profile, one byte each. They only save work; see ``_possible``.
@@ -312,9 +314,14 @@ def similar_documents(
 
     classes = connected_components(links).withColumnRenamed("node", "set_key").withColumnRenamed("component", "class_key")
     per_set = keys.where("set_key is not null").groupBy("set_key").agg(F.min("id").alias("least_id"))
-    per_set = per_set.join(classes, "set_key", "left").withColumn("class_key", F.coalesce("class_key", "set_key"))
-    per_class = per_set.groupBy("class_key").agg(F.min("least_id").alias("component_id"))
-    named = per_set.join(per_class, "class_key").select("set_key", "class_key", "component_id")
+    per_set = per_set.join(classes, "set_key", "left").select(
+        "set_key", "least_id", F.coalesce("class_key", "set_key").alias("class_key"), F.col("class_key").isNotNull().alias("linked"),
+        F.pmod(F.xxhash64("set_key"), F.lit(LOTS)).alias("lot"),
+    )
+    # Every class of several sets is repeated per lot, so that one with very many members is not joined in one task.
+    per_class = per_set.where("linked").groupBy("class_key").agg(F.min("least_id").alias("component_id"))
+    per_class = per_class.withColumn("lot", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(LOTS - 1).cast("long"))))
+    named = per_set.join(per_class, ["class_key", "lot"], "left").select("set_key", "class_key", F.coalesce("component_id", "least_id").alias("component_id"))
     return keys.join(named, "set_key", "left").select(
         "id", "n_shingles", "set_key", "class_key", F.when(F.col("set_key").isNull(), F.col("id")).otherwise(F.col("component_id")).alias("component_id")
     )
