@@ -31,8 +31,8 @@ from linesmith.llm.work_tables import written
 BLOCK_PAIRS = 2_000_000
 #: Stored bytes of a ids whose links are listed at once.
 PIECE_BYTES = 1 << 19
-#: Words whose ids a worker remembers for each tokenizer.
-REMEMBERED = 200_000
+#: Words whose ids a task remembers for each tokenizer.
+REMEMBERED = 100_000
 ALIGNED = ["a_ids", "b_ids", "a_sizes", "b_sizes"]
 STORED = ["n_a", "a_ids", "a_ends", "n_b", "b_ids", "b_ends"]
 REPORT = StructType([StructField(n, LongType()) for n in ("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")]).add("groups_sha256", "string")
@@ -172,9 +172,12 @@ def _aligner(spark, tokenizer_file: str, model_file: str, text_column: str, colu
         definition, model = files.value
         encode_a, encode_b = shared_encoder(SpacedByteEncoder, definition), shared_encoder(LibraryPieces, model)
         kind = np.uint16 if max(len(encode_a.surface), len(encode_b.surface)) <= 1 << 16 else np.uint32
-        for batch in bounded_batches(batches, text_column, 2 << 20):
+        for batch in bounded_batches(batches, text_column, 1 << 20):
             found = aligned_tokens(texts_of(batch.column(text_column)), encode_a, encode_b)
             yield pa.RecordBatch.from_arrays(columns(batch, found, kind), names)
+        for store in (encode_a.spaced, encode_b.store):  # the steps that follow need the memory
+            store.clear()
+        pa.default_memory_pool().release_unused()
 
     return run
 

@@ -81,8 +81,10 @@ class WordStore:
 
     def __init__(self, encode: Callable[[pa.StringArray], pa.ListArray], limit: int = REMEMBERED):
         self.encode, self.limit = encode, limit
-        self.place: dict[str, int] = {}
-        self.ids = ragged([])
+        self.clear()
+
+    def clear(self) -> None:
+        self.place, self.ids = {}, ragged([])
 
     def __call__(self, wanted: pa.StringArray) -> pa.ListArray:
         """Ids of distinct words."""
