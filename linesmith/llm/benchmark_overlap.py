@@ -2,39 +2,48 @@
 
 Every shard of documents (a piece of an Arrow batch) gets a suffix array over
 its words. All suffixes of the benchmark texts are looked up in it by binary
-search, which yields each place where at least a window of words is repeated;
-neighbouring hits join to the longest verbatim matches.
+search, which yields each place where at least a window of words is repeated.
+From there, a suffix array of the benchmark tells how far the longest verbatim
+match goes. Which items hold a window is stored once per window, so a passage
+that many documents and many items share costs their sum, not their product.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator, Mapping
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linesmith.config import ship_package
 from linesmith.llm.arrow_text import bounded_batches, fold, lower_ascii_and_blank, split_words, texts_of
+from linesmith.llm.work_tables import written
 
 #: Words are runs of digits, letters and non-ASCII characters.
 FOLD = lower_ascii_and_blank(bytes(b for b in range(128) if not chr(b).isalnum()))
 MATCHES = "array<struct<item_id:string,start:int,length:int>>"
 #: Benchmark text that is searched for in one pass over the documents.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 8 << 20
 
 
-class Windows(NamedTuple):
-    """The benchmark's suffixes, cut to one window each."""
+class BenchmarkIndex(NamedTuple):
+    """The suffixes of benchmark items that begin with a window of words, in order."""
 
     vocabulary: pa.StringArray
+    codes: np.ndarray  # words of all items; a negative number ends each item
+    suffixes: np.ndarray  # where in ``codes`` each suffix begins
+    owners: np.ndarray  # the item of each suffix, as a place in ``item_ids``
+    item_ids: pa.StringArray
     keys: np.ndarray  # distinct windows as sortable byte strings
     sizes: np.ndarray  # words per window
-    places: list[list[tuple[str, int]]]  # (item, word offset) of each
+    begins: np.ndarray  # first suffix with each window, and the number of suffixes
+    item_sets: np.ndarray  # which items hold each window, as a hash of their ids
 
 
 def _suffix_keys(codes: np.ndarray, at: np.ndarray, length: np.ndarray, width: int, pad: int = 0) -> np.ndarray:
@@ -45,27 +54,57 @@ def _suffix_keys(codes: np.ndarray, at: np.ndarray, length: np.ndarray, width: i
     return np.ascontiguousarray(rows.astype(">u4")).view(f"S{4 * width}").ravel()
 
 
-def benchmark_windows(items: list[tuple[str, str | None]], width: int) -> Windows:
-    """Index ``(item_id, text)`` pairs. An item with fewer than ``width`` words is one window, one without words none."""
-    words, start = split_words(fold(texts_of(pa.array([t for _, t in items], pa.string())), FOLD))
-    coded = words.dictionary_encode()
-    codes = np.asarray(coded.indices).astype(np.int64)
-    places, at = defaultdict(list), []
-    for (item, _), s, e in zip(items, start, start[1:], strict=False):
-        at += [(item, p - s, p, min(width, e - s)) for p in range(s, max(e - width, s) + 1) if e > s]
-    if at:
-        sizes = np.array([n for *_, n in at])
-        keys = _suffix_keys(codes, np.array([p for _, _, p, _ in at]), sizes, width)
-        for key, n, (item, offset, _, _) in zip(keys, sizes, at, strict=True):
-            places[key, n].append((item, int(offset)))
-    order = sorted(places)
-    return Windows(
-        coded.dictionary, np.array([k for k, _ in order], f"S{4 * width}"), np.array([n for _, n in order], np.int64), [places[k] for k in order]
-    )
+def sorted_suffixes(codes: np.ndarray) -> np.ndarray:
+    """Where the suffixes of ``codes`` begin, in order of the suffixes; sorts by 1, 2, 4, ... numbers."""
+    rank = np.unique(codes, return_inverse=True)[1].astype(np.int64)
+    order, step = np.argsort(rank, kind="stable"), 1
+    while step < len(codes) and rank[order[-1]] < len(codes) - 1:
+        later = np.zeros(len(codes), np.int64)
+        later[:-step] = rank[step:] + 1
+        both = rank * (len(codes) + 1) + later
+        order = np.argsort(both, kind="stable")
+        rank[order] = np.cumsum(np.diff(both[order], prepend=both[order[0]]) != 0)
+        step *= 2
+    return order
 
 
-def shard_matches(texts: pa.StringArray, windows: Windows, width: int) -> tuple[np.ndarray, list[list[dict]]]:
-    """Word count and longest verbatim matches of each text of one shard.
+def benchmark_index(items: list[tuple[str, str | None]], width: int) -> BenchmarkIndex:
+    """Index ``(item_id, text)`` pairs. An item with fewer than ``width`` words is one window, one without words none."""
+    words, start = split_words(fold(texts_of(pa.array([t for _, t in items], pa.string())), FOLD))
+    coded, size = words.dictionary_encode(), np.diff(start)
+    item = np.repeat(np.arange(len(items)), size)
+    codes = np.empty(len(words) + len(items), np.int64)
+    codes[np.arange(len(words)) + item] = np.asarray(coded.indices)
+    codes[start[1:] + np.arange(len(items))] = -2 - np.arange(len(items))
+    left = np.zeros(len(codes), np.int64)  # words from here to the item's end, where a window begins
+    left[np.arange(len(words)) + item] = np.repeat(start[1:], size) - np.arange(len(words))
+    whole = np.repeat(size, size + 1)
+    suffixes = sorted_suffixes(codes)
+    suffixes = suffixes[(left[suffixes] > 0) & (left[suffixes] >= np.minimum(whole[suffixes], width))]
+    sizes = np.minimum(left[suffixes], width)
+    keys = _suffix_keys(codes, suffixes, sizes, width)
+    new = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
+    begins = np.flatnonzero(new)
+
+    ids = pa.array([i for i, _ in items], pa.string()).dictionary_encode()
+    owners = np.asarray(ids.indices).astype(np.int64)[np.repeat(np.arange(len(items)), size + 1)[suffixes]]
+    held = np.unique((np.cumsum(new) - 1) * len(items) + owners)  # each window with each of its items once
+    digests = np.array([int.from_bytes(blake2b(i.encode(), digest_size=8).digest(), "big") for i in ids.dictionary.to_pylist()], np.uint64)
+    first = np.searchsorted(held, np.arange(len(begins)) * len(items))
+    item_sets = np.add.reduceat(digests[held % len(items)], first).view(np.int64) if len(begins) else np.empty(0, np.int64)
+    return BenchmarkIndex(coded.dictionary, codes, suffixes, owners, ids.dictionary, keys[begins], sizes[begins], np.append(begins, len(keys)), item_sets)
+
+
+def items_of_sets(index: BenchmarkIndex) -> pa.Table:
+    """``item_set, item_id``: the items of each distinct set."""
+    sets, window = np.unique(index.item_sets, return_index=True)
+    count = index.begins[window + 1] - index.begins[window]
+    suffix = np.repeat(index.begins[window] - np.cumsum(count) + count, count) + np.arange(count.sum())
+    return pa.table({"item_set": np.repeat(sets, count), "item_id": index.item_ids.take(pa.array(index.owners[suffix]))})
+
+
+def shard_matches(texts: pa.StringArray, index: BenchmarkIndex, width: int) -> tuple[np.ndarray, list[list[dict]], list[list[int]]]:
+    """Word count, longest verbatim matches and item sets of each text of one shard.
 
     Only suffixes that begin with enough words of the benchmark's vocabulary
     can match, so the suffix array leaves the others out. It is sorted by the
@@ -73,55 +112,84 @@ def shard_matches(texts: pa.StringArray, windows: Windows, width: int) -> tuple[
     """
     words, start = split_words(fold(texts, FOLD))
     found: list[list[dict]] = [[] for _ in range(len(texts))]
-    if not len(windows.keys) or not len(words):
-        return np.diff(start), found
-    codes = np.asarray(pc.fill_null(pc.index_in(words, value_set=windows.vocabulary), -1)).astype(np.int64)
+    sets: list[list[int]] = [[] for _ in range(len(texts))]
+    if not len(index.keys) or not len(words):
+        return np.diff(start), found, sets
+    codes = np.asarray(pc.fill_null(pc.index_in(words, value_set=index.vocabulary), -1)).astype(np.int64)
     breaks = codes < 0
     breaks[start[:-1][np.diff(start) > 0]] = True
     stops = np.append(np.flatnonzero(breaks), len(codes))
     at = np.arange(len(codes))
-    run = np.where(codes < 0, 0, stops[np.searchsorted(stops, at, side="right").clip(max=len(stops) - 1)] - at)
-    at = np.flatnonzero(run >= windows.sizes.min())
+    stop = stops[np.searchsorted(stops, at, side="right").clip(max=len(stops) - 1)]
+    run = np.where(codes < 0, 0, stop - at)
+    at = np.flatnonzero(run >= index.sizes.min())
     if not len(at):
-        return np.diff(start), found
+        return np.diff(start), found, sets
     keys = _suffix_keys(codes, at, np.minimum(run[at], width), width)
     order = np.argsort(keys, kind="stable")
     suffixes, keys = at[order], keys[order]
-    low = np.searchsorted(keys, windows.keys, side="left")
-    high = np.searchsorted(keys, _last_keys(windows, width), side="right")
-    hits = defaultdict(list)
-    for w in np.flatnonzero(high > low):
-        for p in suffixes[low[w] : high[w]]:
-            for item, offset in windows.places[w]:
-                hits[item, int(p) - offset].append((int(p), int(windows.sizes[w])))
-    for (item, _), places in hits.items():
-        places.sort()
-        begin, (last, size) = places[0][0], places[0]
-        for p, n in [*places[1:], (-1, 0)]:
-            if p != last + 1:
-                doc = int(np.searchsorted(start, begin, side="right")) - 1
-                found[doc].append({"item_id": item, "start": begin - int(start[doc]), "length": last + size - begin})
-                begin = p
-            last, size = p, n
-    return np.diff(start), found
-
-
-def _last_keys(windows: Windows, width: int) -> np.ndarray:
+    low = np.searchsorted(keys, index.keys, side="left")
+    count = np.searchsorted(keys, _last_keys(index, width), side="right") - low
+    window = np.repeat(np.arange(len(count)), count)
+    place = suffixes[np.repeat(low - np.cumsum(count) + count, count) + np.arange(len(window))]
+    doc = np.searchsorted(start, place, side="right") - 1
+    for d, s in np.unique(np.column_stack([doc, index.item_sets[window]]), axis=0).tolist():
+        sets[d].append(s)
+
+    short = index.sizes[window] < width
+    matches = [(p, int(index.sizes[w]), int(index.owners[index.begins[w]])) for p, w in zip(place[short].tolist(), window[short].tolist(), strict=True)]
+    matches += _longest_matches(codes, stop, dict(zip(place[~short].tolist(), window[~short].tolist(), strict=True)), index, width)
+    for p, n, owner in matches:
+        d = int(np.searchsorted(start, p, side="right")) - 1
+        found[d].append({"item_id": index.item_ids[owner].as_py(), "start": p - int(start[d]), "length": n})
+    return np.diff(start), found, sets
+
+
+def _longest_matches(codes: np.ndarray, stop: np.ndarray, windows: dict[int, int], index: BenchmarkIndex, width: int) -> Iterator[tuple[int, int, int]]:
+    """``place, length, item`` of each match that no longer one contains, from the window that begins at each place."""
+
+    def reach(p: int) -> tuple[int, int]:
+        """Where the longest match from ``p`` ends, and a suffix of the benchmark that begins with it."""
+        low, high = int(index.begins[windows[p]]), int(index.begins[windows[p] + 1])
+        for end in range(p + width, int(stop[p])):
+            word = lambda k, n=end - p: index.codes[index.suffixes[k] + n]
+            first = bisect_left(range(high), codes[end], low, key=word)
+            last = bisect_right(range(high), codes[end], first, key=word)
+            if first == last:
+                return end, low
+            low, high = first, last
+        return max(int(stop[p]), p + width), low
+
+    places = sorted(windows)
+    i = 0
+    while i < len(places):
+        end, suffix = reach(places[i])
+        yield places[i], end - places[i], int(index.owners[suffix])
+        # A later match goes beyond this one: the first that does, if the window across its end is repeated, too.
+        across = bisect_left(places, end + 1 - width)
+        if end + 1 - width in windows:
+            i = bisect_left(range(across), True, i + 1, key=lambda k, end=end: reach(places[k])[0] > end)
+        else:
+            i = across
+
+
+def _last_keys(index: BenchmarkIndex, width: int) -> np.ndarray:
     """For each window, the largest suffix key that begins with it."""
-    raw = np.frombuffer(windows.keys.tobytes(), ">u4").reshape(-1, width).copy()
-    raw[np.arange(width) >= windows.sizes[:, None]] = 0xFFFFFFFF
+    raw = np.frombuffer(index.keys.tobytes(), ">u4").reshape(-1, width).copy()
+    raw[np.arange(width) >= index.sizes[:, None]] = 0xFFFFFFFF
     return np.ascontiguousarray(raw).view(f"S{4 * width}").ravel()
 
 
-def _matcher(windows, width: int, text_column: str, words_column: str, matches_column: str, names: list[str]):
+def _matcher(index, width: int, text_column: str, made_columns: list[str], names: list[str]):
     kind = pa.list_(pa.struct([("item_id", pa.string()), ("start", pa.int32()), ("length", pa.int32())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, text_column, 8 << 20):
-            n_words, found = shard_matches(texts_of(batch.column(text_column)), windows.value, width)
-            if matches_column in batch.schema.names:
-                found = [old + new for old, new in zip(batch.column(matches_column).to_pylist(), found, strict=True)]
-            made = {words_column: pa.array(n_words, pa.int64()), matches_column: pa.array(found, kind)}
+            n_words, *lists = shard_matches(texts_of(batch.column(text_column)), index.value, width)
+            for name, new in zip(made_columns[1:], lists, strict=True):
+                if name in batch.schema.names:  # from earlier parts of the benchmark
+                    new[:] = [old + more for old, more in zip(batch.column(name).to_pylist(), new, strict=True)]
+            made = dict(zip(made_columns, [pa.array(n_words, pa.int64()), pa.array(lists[0], kind), pa.array(lists[1], pa.list_(pa.int64()))], strict=True))
             yield pa.RecordBatch.from_arrays([made[n] if n in made else batch.column(n) for n in names], names)
 
     return run
@@ -137,38 +205,62 @@ def with_benchmark_matches(
     item_text_column: str = "text",
     words_column: str = "n_words",
     matches_column: str = "benchmark_matches",
+    sets_column: str = "item_sets",
     block_bytes: int = BLOCK_BYTES,
-) -> DataFrame:
-    """Add each document's word count and its verbatim matches with the benchmark.
-
-    A match is ``(item_id, start, length)`` in words of the document: the
-    longest run that repeats ``item_id`` word for word, at least ``width``
-    words, or the whole item if that is shorter. A-Z count as a-z. Null, empty
-    and wordless texts have no words and no match, as have such items. All
-    rows and columns of ``docs`` are kept; columns that bear the two new names
+) -> tuple[DataFrame, DataFrame]:
+    """Add each document's word count and its verbatim matches with the benchmark; also return the items of each set.
+
+    A match is ``(item_id, start, length)`` in words of the document: a
+    stretch that an item repeats word for word and that no longer match
+    contains, at least ``width`` words, or a whole item if that is shorter.
+    ``item_id`` is one item with it. All items that share a window with the
+    document are those of its ``item_sets`` in the second table,
+    ``item_set, item_id``; ``with_matched_items`` joins them.
+
+    A-Z count as a-z. Null, empty and wordless texts have no words and no
+    match, as have such items; an item without id has an empty one. All
+    rows and columns of ``docs`` are kept; columns that bear the new names
     are replaced. No row is shuffled.
 
     The benchmark is sent to the tasks in blocks of about ``block_bytes`` (one
     longer item is a block of its own), with one pass over the documents each,
     so its size is not limited.
     """
-    ship_package(docs.sparkSession)
+    spark = docs.sparkSession
+    ship_package(spark)
     items = benchmark.select(F.coalesce(F.col(item_id_column).cast("string"), F.lit("")).alias("item_id"), F.col(item_text_column).alias("text"))
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-total // block_bytes) or 1
-    out = docs.drop(words_column, matches_column)
-    schema = out.withColumns({words_column: F.lit(None).cast("long"), matches_column: F.lit(None).cast(MATCHES)}).schema
+    made = [words_column, matches_column, sets_column]
+    out, sets = docs.drop(*made), spark.createDataFrame([], "item_set long, item_id string")
+    types = ["long", MATCHES, "array<long>"]
+    schema = out.withColumns({n: F.lit(None).cast(t) for n, t in zip(made, types, strict=True)}).schema
     for b in range(blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b)
-        windows = docs.sparkSession.sparkContext.broadcast(benchmark_windows([tuple(r) for r in block.toLocalIterator()], width))
-        out = out.mapInArrow(_matcher(windows, width, text_column, words_column, matches_column, schema.names), schema)
-    return out
+        index = benchmark_index([tuple(r) for r in block.toLocalIterator()], width)
+        if len(index.keys):
+            sets = sets.unionByName(written(spark.createDataFrame(items_of_sets(index)), "item-sets"))
+        out = out.mapInArrow(_matcher(spark.sparkContext.broadcast(index), width, text_column, made, schema.names), schema)
+    return out, sets.distinct()
+
+
+def with_matched_items(found: DataFrame, sets: DataFrame, made: Mapping[str, Column], *, sets_column: str = "item_sets") -> DataFrame:
+    """Add columns made from ``items``, the sorted distinct ids of the items that share a window with each document.
+
+    ``found`` and ``sets`` are the tables of ``with_benchmark_matches``. The
+    columns are made once for all documents with the same sets. They are null
+    for documents without a match.
+    """
+    groups = found.where(F.size(sets_column) > 0).select(F.col(sets_column).alias("_sets")).distinct()
+    items = groups.select("_sets", F.explode("_sets").alias("item_set")).join(sets, "item_set")
+    items = items.groupBy("_sets").agg(F.array_sort(F.collect_set("item_id")).alias("items")).select("_sets", *(c.alias(n) for n, c in made.items()))
+    return found.drop(*made).join(items, F.col(sets_column) == F.col("_sets"), "left").drop("_sets")
 
 
 def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """Keep the documents that repeat no passage of the benchmark, with their columns as they are."""
-    found = with_benchmark_matches(docs, benchmark, words_column="_n_words", matches_column="_matches", **options)
-    return found.where(F.size("_matches") == 0).drop("_n_words", "_matches")
+    found, _ = with_benchmark_matches(docs, benchmark, words_column="_n_words", matches_column="_matches", sets_column="_sets", **options)
+    return found.where(F.size("_matches") == 0).drop("_n_words", "_matches", "_sets")
 
 
 def covered_words(matches: str) -> F.Column:
@@ -184,10 +276,11 @@ def covered_words(matches: str) -> F.Column:
 def document_contamination(spark, tables_dir: str) -> DataFrame:
     """How much of every document repeats passages of ten words of the ``benchmark`` table."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    found = with_benchmark_matches(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    items = F.array_sort(F.array_distinct(F.transform("benchmark_matches", lambda m: m["item_id"])))
-    n_hit = covered_words("benchmark_matches")
+    found, sets = with_benchmark_matches(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    found = written(found.select("doc_id", "n_words", covered_words("benchmark_matches").alias("n_hit"), "item_sets"), "benchmark-hits")
+    items = F.col("items")
+    found = with_matched_items(found, sets, {"n_items": F.size(items).cast("long"), "items_sha256": F.sha2(F.concat_ws(",", items), 256)})
     return found.select(
-        "doc_id", "n_words", n_hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"),
-        F.sha2(F.concat_ws(",", items), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
+        "doc_id", "n_words", "n_hit", F.coalesce("n_items", F.lit(0).cast("long")).alias("n_items"),
+        F.coalesce("items_sha256", F.sha2(F.lit(""), 256)).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
     )
