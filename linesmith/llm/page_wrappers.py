@@ -1,12 +1,12 @@
 """Main text of web pages, by wrappers learned from the pages of each host.
 
-The elements of a page form a tree. The trees of a host's pages are aligned from
-the root down; siblings with the same tag, such as the paragraphs of an article,
-are one repeated node. Each node keeps the texts that stand there and on how many
-different pages. Text that many of them share is the host's template; what varies
-fills the slots. A page's main text is what fills the slots that are not set apart
-as navigation, advertising, comments and the like. Names only tell apart what
-varies, and never rule out the element that holds the article.
+The elements of a page form a tree. Trees of pages from the same host are aligned
+by simple tree matching: siblings keep their order, nodes match those with the same
+tag, and the match with the most equal texts, then the most nodes, counts. Text that stays the same across aligned nodes is
+the host's template; what varies fills the slots. A page's main text is what fills
+the slots that are not set apart as navigation, advertising, comments and the like,
+with the fixed headings above it. Names only tell apart what varies, and never rule
+out the element that holds the article.
 """
 
 from __future__ import annotations
@@ -46,11 +46,24 @@ MAIN = ("article", "main")
 #: Elements that end when one of the same group begins in the same parent.
 SAME_LEVEL = {t: g for g in ({"p"}, {"li"}, {"dt", "dd"}, {"tr"}, {"td", "th"}) for t in g}
 LISTS = frozenset("ul ol dl table".split())
+#: A fixed text in one of these belongs to the varying text that follows it.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 dt th caption summary".split())
 TEXT = "#text"
-#: A text is template if it stands at its place on this many different pages,
+#: A text is template if it matches itself on this many different pages,
 CONTEXTS = 5
-#: and on this share of the host's different pages that have the place.
+#: and in this share of the alignments that match it with a text.
 SHARE = 0.5
+#: Weight of two equal texts, against 1 for any node: more than all nodes of a page.
+EQUAL = 1 << 32
+#: Each page is aligned with this many others before it, and so with as many after it.
+PARTNERS = 3
+#: Longer lists of siblings are aligned in stretches of at most this many.
+STRETCH = 64
+#: Elements nested more deeply than this count as siblings.
+DEPTH = 100
+#: Pages of one host that one task aligns; more where this would give over ``MOST_LOTS`` lots.
+LOT_PAGES = 1000
+MOST_LOTS = 10_000
 
 
 class Block:
@@ -196,43 +209,150 @@ def _article_text(page: list[Block], texts: dict[int, tuple[str, int]]) -> str:
 def main_text(html: str, template: Collection[int] = ()) -> str:
     """The main text of a page: its blocks in order, joined by an empty line, white space in each as one space.
 
-    Texts whose digests are in ``template`` are left out.
+    Texts whose digests are in ``template`` are left out, but for headings of what stays.
     """
     page = parsed(html)
     texts = placed_texts(page)
     varying = {i: t for i, t in texts.items() if t[1] not in template}
-    return "\n\n".join(texts[i][0] for i in _slots(page, varying, bool(template)))
+    kept = set(_slots(page, varying, bool(template)))
+    below = None
+    for i in reversed(texts):
+        heading = page[i].parent
+        if i not in kept and i not in varying and below in kept and page[heading].tag in HEADINGS and _holds(page, page[heading].parent, below):
+            kept.add(i)
+        below = i
+    return "\n\n".join(texts[i][0] for i in texts if i in kept)
+
+
+def _holds(page: list[Block], outer: int, inner: int) -> bool:
+    while inner > outer:
+        inner = page[inner].parent
+    return inner == outer
+
+
+class Tree:
+    """What alignment needs of a page: the elements that hold text, and which texts matched how often."""
+
+    def __init__(self, page: list[Block], texts: dict[int, tuple[str, int]]):
+        self.context = _digest(_article_text(page, texts))
+        self.tags = [b.tag for b in page]
+        self.texts = {i: digest for i, (_, digest) in texts.items()}
+        self.below: dict[int, list[int]] = {0: []}
+        self.votes: dict[int, list[int]] = {digest: [0, 0] for digest in self.texts.values()}  # matched with itself, with any text
+        depth, above = [0] * len(page), [0] * len(page)
+        for i, block in enumerate(page[1:], 1):
+            above[i] = block.parent if depth[block.parent] < DEPTH else above[block.parent]
+            depth[i] = depth[above[i]] + 1
+        holding = set()
+        for i in texts:
+            while i and i not in holding:
+                holding.add(i)
+                i = above[i]
+        for i in sorted(holding):
+            self.below.setdefault(above[i], []).append(i)
+        #: Texts, and elements that hold nothing but one text, with that text.
+        self.only = {i: i for i in texts} | {i: held[0] for i, held in self.below.items() if len(held) == 1 and held[0] in self.texts}
+
+
+def _match(a: Tree, b: Tree, x: int, y: int) -> tuple[int, tuple | None]:
+    """Weight of the best match of two subtrees whose roots have the same tag, and its texts as nested pairs."""
+    mine, other = a.below[x], b.below[y]
+    parts = -(-max(len(mine), len(other)) // STRETCH)
+    weight, pairs = 1, None
+    for p in range(parts):
+        columns = [(j, b.tags[j], b.only.get(j)) for j in other[p * len(other) // parts : (p + 1) * len(other) // parts]]
+        weights, matches = [0] * (len(columns) + 1), [None] * (len(columns) + 1)  # of the siblings up to here, by column
+        for i in mine[p * len(mine) // parts : (p + 1) * len(mine) // parts]:
+            tag, only = a.tags[i], a.only.get(i)
+            before, match_before = 0, None  # of the siblings before both i and j
+            best, match = 0, None
+            for k, (j, other_tag, other_only) in enumerate(columns, 1):
+                above, match_above = weights[k], matches[k]
+                if tag != other_tag:
+                    more = 0
+                elif only and other_only:
+                    more, inner = 2 + EQUAL * (a.texts[only] == b.texts[other_only]), (only, other_only)
+                else:
+                    more, inner = _match(a, b, i, j)
+                if above > best:
+                    best, match = above, match_above
+                if more and before + more > best:
+                    best, match = before + more, (match_before, inner)
+                before, match_before = above, match_above
+                weights[k], matches[k] = best, match
+        weight, pairs = weight + weights[-1], (pairs, matches[-1])
+    return weight, pairs
+
+
+def align(a: Tree, b: Tree) -> list[tuple[int, int]]:
+    """The texts of two pages that stand at the same node of their best match; counts them in both pages' votes."""
+    found, rest = [], [_match(a, b, 0, 0)[1]]
+    while rest:
+        pair = rest.pop()
+        if pair and isinstance(pair[0], int):
+            found.append(pair)
+        elif pair:
+            rest += pair
+    for x, y in found:
+        same = a.texts[x] == b.texts[y]
+        for vote in (a.votes[a.texts[x]], b.votes[b.texts[y]]):
+            vote[0] += same
+            vote[1] += 1
+    return found
+
+
+def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``host, text, context, same, matched`` for every text of pages that come sorted by host."""
+    names = ["host", "text", "context", "same", "matched"]
+    host, partners, rows = None, [], []
+
+    def leave(tree: Tree) -> None:
+        rows.extend((host, text, tree.context, same, matched) for text, (same, matched) in tree.votes.items() if matched)
+
+    def taken() -> pa.RecordBatch:
+        columns = list(zip(*rows, strict=True)) or [()] * 5
+        rows.clear()
+        return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.string()), *(pa.array(c, pa.int64()) for c in columns[1:])], names)
 
-
-def _seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``host, place, text, context`` for every text of every page, and once per place with a null text."""
     for batch in bounded_batches(batches, "html"):
-        hosts, rows = [], []
-        for host, html in zip(batch.column("host").to_pylist(), texts_of(batch.column("html")).to_pylist(), strict=True):
+        for new_host, html in zip(batch.column("host").to_pylist(), texts_of(batch.column("html")).to_pylist(), strict=True):
+            if new_host != host:
+                for tree in partners:
+                    leave(tree)
+                host, partners = new_host, []
             page = parsed(html)
-            texts = placed_texts(page)
-            context = _digest(_article_text(page, texts))
-            found = {(page[i].place, digest, context) for i, (_, digest) in texts.items()}
-            found |= {(place, None, context) for place, _, _ in found}
-            rows += found
-            hosts += [host] * len(found)
-        columns = zip(*rows, strict=True) if rows else ((), (), ())
-        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), *(pa.array(c, pa.int64()) for c in columns)], ["host", "place", "text", "context"])
+            tree = Tree(page, placed_texts(page))
+            if any(tree.context == p.context for p in partners):
+                continue  # a copy shows nothing about the template
+            for other in partners:
+                align(tree, other)
+            partners.append(tree)
+            if len(partners) > PARTNERS:
+                leave(partners.pop(0))
+        yield taken()
+    for tree in partners:
+        leave(tree)
+    yield taken()
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
     """``host, template`` from ``host, html``: digests of the host's template texts, for hosts that have any.
 
-    Pages with the same main text count once, so copies of an article don't
-    make it a template. Only digests are moved, and a host with very many pages
-    is shared among tasks. A template is not larger than a few pages, since its
+    A host's pages are put in order of a hash, and each is aligned with its
+    neighbours. Pages with the same main text count once, so copies of an
+    article don't make it a template. The pages of a large host are dealt to
+    several tasks. A template is not larger than a few pages, since its
     texts each stand on a large share of them.
     """
-    seen = pages.mapInArrow(_seen, "host string, place long, text long, context long")
-    counts = seen.groupBy("host", "place", "text").agg(F.count_distinct("context").alias("n")).where(F.col("n") >= CONTEXTS)
-    counts = written(counts, "text-counts")
-    places = counts.where(F.col("text").isNull()).select("host", "place", F.col("n").alias("pages"))
-    fixed = counts.where(F.col("text").isNotNull()).join(places, ["host", "place"]).where(F.col("n") >= SHARE * F.col("pages"))
+    counts = written(pages.groupBy("host").agg(F.count("*").alias("n")), "host-sizes")
+    most = max((counts.agg(F.sum("n")).first()[0] or 0) / MOST_LOTS, LOT_PAGES)
+    large = counts.where(F.col("n") > most).select("host", F.ceil(F.col("n") / most).alias("lots"))  # at most MOST_LOTS hosts
+    order = F.xxhash64("html")
+    dealt = pages.join(F.broadcast(large), "host", "left").select("host", "html", order.alias("at"), F.pmod(order, F.coalesce("lots", F.lit(1))).alias("lot"))
+    rows = dealt.repartition("host", "lot").sortWithinPartitions("host", "lot", "at").select("host", "html")
+    votes = rows.mapInArrow(_aligned, "host string, text long, context long, same long, matched long")
+    found = votes.groupBy("host", "text").agg(F.count_distinct(F.when(F.col("same") > 0, F.col("context"))).alias("n"), F.sum("same").alias("same"), F.sum("matched").alias("matched"))
+    fixed = found.where((F.col("n") >= CONTEXTS) & (F.col("same") >= SHARE * F.col("matched")))
     return written(fixed.groupBy("host").agg(F.collect_list("text").alias("template")), "templates")
 
 
@@ -241,7 +361,8 @@ def with_main_text(pages: DataFrame, *, url_column: str = "url", html_column: st
 
     The host's template text is left out first, then menus, footers, sidebars,
     notices, adverts, forms, scripts, styles and comments, and the page's header
-    where no template is known. Nothing else is, inside or outside the article. Pages
+    where no template is known. Nothing else is, inside or outside the article: a
+    fixed heading stays with the varying text below it. Pages
     without a host (null or malformed address) share one template. Other
     columns stay; one named like the new one is replaced.
     """
