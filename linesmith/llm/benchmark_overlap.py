@@ -30,6 +30,8 @@ FOLD = lower_ascii_and_blank(bytes(b for b in range(128) if not chr(b).isalnum()
 MATCHES = "array<struct<item_id:string,start:int,length:int>>"
 #: Benchmark text that is searched for in one pass over the documents.
 BLOCK_BYTES = 8 << 20
+#: Documents with the same matches are dealt to this many lots when they get their items.
+LOTS = 32
 
 
 class BenchmarkIndex(NamedTuple):
@@ -251,10 +253,15 @@ def with_matched_items(found: DataFrame, sets: DataFrame, made: Mapping[str, Col
     columns are made once for all documents with the same sets. They are null
     for documents without a match.
     """
-    groups = found.where(F.size(sets_column) > 0).select(F.col(sets_column).alias("_sets")).distinct()
+    matched = found.drop(*made).where(F.size(sets_column) > 0)
+    groups = matched.select(F.col(sets_column).alias("_sets")).distinct()
     items = groups.select("_sets", F.explode("_sets").alias("item_set")).join(sets, "item_set")
     items = items.groupBy("_sets").agg(F.array_sort(F.collect_set("item_id")).alias("items")).select("_sets", *(c.alias(n) for n, c in made.items()))
-    return found.drop(*made).join(items, F.col(sets_column) == F.col("_sets"), "left").drop("_sets")
+    # Repeated per lot, so that documents with one very common passage are not joined in one task.
+    items = items.withColumn("_lot", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(LOTS - 1).cast("long"))))
+    matched = matched.withColumn("_lot", F.monotonically_increasing_id() % LOTS)
+    matched = matched.join(items, (F.col(sets_column) == F.col("_sets")) & (matched["_lot"] == items["_lot"])).drop("_sets", "_lot")
+    return matched.unionByName(found.drop(*made).where(F.size(sets_column) == 0), allowMissingColumns=True)
 
 
 def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
