@@ -6,6 +6,7 @@ in one pass over an address, however many there are.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from urllib.parse import unquote
 
@@ -18,12 +19,24 @@ from linesmith.config import ship_package
 #: Weight at which an address is rejected.
 LIMIT = 10
 #: Each is enough by itself.
-STRICT = ("casino", "escort", "hentai", "porn", "porno", "spam", "viagra", "warez", "xxx")
+STRICT = (
+    "camgirl", "camgirls", "casino", "cialis", "freeporn", "hentai", "livesex", "onlinecasino", "porn", "porno", "pornos",
+    "sexcam", "sexcams", "sexshop", "sexvideos", "spam", "viagra", "warez", "xxx",
+)
 #: Each needs another one, or an everyday word that such offers use.
-SOFT = ("ads", "adult", "bet", "bets", "crack", "naked", "pills", "poker", "sex", "slots", "torrent")
+SOFT = (
+    "ads", "adult", "bet", "betting", "bets", "crack", "escort", "escorts", "gambling", "jackpot", "keygen", "naked", "nude", "pills",
+    "poker", "sex", "slots", "torrent", "torrents",
+)
 #: These never suffice among themselves: all together weigh less than the limit.
 EVERYDAY = ("bonus", "cheap", "click", "free", "track", "win")
+#: Harmless phrases with the term whose weight they take back. A hyphen stands for any sign between words.
+HARMLESS = {
+    "adult-education": "adult", "adult-learning": "adult", "adult-literacy": "adult", "anti-spam": "spam", "ford-escort": "escort",
+    "report-spam": "spam", "same-sex": "sex", "sex-education": "sex", "spam-filter": "spam",
+}
 VOCABULARY = dict.fromkeys(STRICT, LIMIT) | dict.fromkeys(SOFT, LIMIT - 1) | dict.fromkeys(EVERYDAY, 1)
+VOCABULARY |= {phrase: -VOCABULARY[term] for phrase, term in HARMLESS.items()}
 
 
 def after_scheme(url: Column) -> Column:
@@ -67,7 +80,8 @@ def _weigher(vocabulary: Mapping[str, int], names: list[str], column: str):
         automaton.make_automaton()
 
         def hits(address: str) -> list[str]:
-            edge = lambda i: not 0 <= i < len(address) or not address[i].isalnum()
+            address = re.sub(r"[\W_]", "-", address)
+            edge = lambda i: not 0 <= i < len(address) or not address[i].isalpha()
             return sorted({t for end, t in automaton.iter(address) if edge(end + 1) and edge(end - len(t))})
 
         for batch in batches:
@@ -85,7 +99,7 @@ def judged_urls(
     """Add ``host``, ``path``, ``rule``, ``terms``, ``weight`` and ``verdict`` (allow or block) to every row.
 
     The longest rule that fits decides. Without one, the distinct terms anywhere
-    after ``://`` count, percent-encoding undone, if no letter or digit adjoins
+    after ``://`` count, percent-encoding undone, if no letter adjoins
     them: an address is blocked
     when their weights add up to ``limit``, so by one strict term, two soft ones,
     or a soft one with an everyday word. Null and malformed addresses have no terms and are allowed.
