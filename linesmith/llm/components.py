@@ -29,10 +29,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         before = state
         both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
-        wide = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        # Edges compress well, so the planner takes them for a small table and would broadcast them without the hints.
+        wide = both.where("v > u").hint("merge").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         root = wide.groupBy("u").agg(F.min("v").alias("m"))
         e = written(
-            wide.join(root, "u").select(F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v")).where("u != v").distinct(),
+            wide.hint("merge").join(root, "u").select(F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v")).where("u != v").distinct(),
             "edges",
         )
     return e.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(

@@ -139,8 +139,9 @@ def fingerprint_links(prints: DataFrame, *, radius: int = 4, group_limit: int =
     masks = F.array(*(F.lit(int(np.uint64(m).astype(np.int64))) for m in covering_masks(radius)))
     masked = prints.select("fingerprint", "id", F.posexplode(masks).alias("mask", "bits")).withColumn("value", F.col("bits").bitwiseAND(F.col("fingerprint"))).drop("bits")
     sizes = masked.groupBy("mask", "value").agg(F.count("*").alias("n")).where("n > 1")
-    # Written before it is grouped, so that a very common value can be joined by several tasks.
-    sized = written(masked.join(sizes, ["mask", "value"]), "masked-fingerprints")
+    # Written before it is grouped, so that a very common value can be joined by several tasks. The planner judges
+    # ``masked`` by the small file below it, not by its many rows, and would broadcast it without the hint.
+    sized = written(masked.hint("merge").join(sizes, ["mask", "value"]), "masked-fingerprints")
     members = F.sort_array(F.collect_list(F.struct("fingerprint", "id"))).alias("members")
     small = sized.where(F.col("n") <= group_limit).groupBy("mask", "value").agg(members)
     large = sized.where(F.col("n") > group_limit).select("fingerprint", "id").distinct()
@@ -168,7 +169,7 @@ def fingerprint_groups(
     marked = written(slim.mapInArrow(_fingerprinted(n_words), "id long, fingerprint long"), "fingerprints")
     prints = written(marked.where("id is not null").groupBy("fingerprint").agg(F.min("id").alias("id")), "distinct-fingerprints")
     groups = connected_components(fingerprint_links(prints, radius=radius, group_limit=group_limit))
-    named = prints.join(groups, F.col("id") == F.col("node"), "left").select("fingerprint", F.coalesce("component", "id").alias("component_id"))
+    named = prints.join(groups.hint("merge"), F.col("id") == F.col("node"), "left").select("fingerprint", F.coalesce("component", "id").alias("component_id"))
     return marked.join(named, "fingerprint", "left").select("id", "fingerprint", "component_id")
 
 

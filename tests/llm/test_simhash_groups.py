@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
+from linesmith.llm.components import connected_components
 from linesmith.llm.simhash_groups import covering_masks, document_fingerprint_groups, fingerprint_groups, fingerprint_links, spanning_links
 
 
@@ -89,6 +90,25 @@ def test_midpoints_find_links_of_random_values(spark):
         assert least == plain_components(dict(enumerate(values)), 4)
 
 
+@pytest.fixture
+def small_broadcasts(spark):
+    """A join that broadcasts more than 32 MB fails."""
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "32m")
+    yield
+    spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
+def test_masked_fingerprints_are_not_broadcast(spark, tmp_dir, small_broadcasts):
+    spark.range(30_000).selectExpr("xxhash64(id div 2) ^ (id % 2) AS fingerprint", "id").write.parquet(f"{tmp_dir}/prints")
+    links = fingerprint_links(spark.read.parquet(f"{tmp_dir}/prints"))
+    assert links.where("least(a, b) % 2 = 0 AND abs(a - b) = 1").count() == links.count() == 15_000
+
+
+def test_edges_are_not_broadcast(spark, small_broadcasts):
+    found = connected_components(spark.range(1_000_000).selectExpr("id AS a", "0L AS b"))
+    assert found.where("component = 0").count() == found.count() == 1_000_000
+
+
 def test_odd_rows_and_empty_tables(odd_docs, no_docs):
     got = fingerprint_groups(odd_docs).collect()
     assert len(got) == odd_docs.count()
