@@ -107,8 +107,9 @@ def export_topic_daily(
     """A whole topic in one headed file per UTC day, as daily runs with saved offsets export it.
 
     Returns every record once, with the day of its run. ``<output>/days`` holds
-    a folder with one file per day, ``<output>/positions`` where each run
-    started and ended in every partition, so that a day can be exported again.
+    a folder with one file per day (a very large day continues in further
+    files), ``<output>/positions`` where each run started and ended in every
+    partition, so that a day can be exported again.
     """
     output = output or config.run_dir(spark, "daily-export")
     records = _topic(spark, tables_dir, topic)
