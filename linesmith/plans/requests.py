query_completions: shuffle only beginnings that are queries

Symptom: query_completions wrote and read 328 MB of shuffle data for 0.03 GB of request lines.
Evidence: it counted the queries three times, and shuffled every beginning of every query twice with its text (239 MB), although few beginnings are queries themselves.
Fix: the queries are counted once and put in order of their words, so one pass finds the queries that begin each one; only those pairs are ranked and counted.
Effect: at 1 GB of input CPU 1401 -> 586 s, shuffle 3.26 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.83 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 487 -> 190 MB; at 6 GB of input CPU 6368 -> 2146 s, shuffle 19.09 -> 4.90 GB, spill 4.89 -> 0.00 GB, read 6.15 -> 4.84 GB, longest task 75 -> 46 s, peak JVM execution memory of a task 1376 -> 604 MB; with hot keys, at 1 GB of input CPU 1541 -> 599 s, shuffle 3.26 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.83 GB, longest task 38 -> 22 s, peak JVM execution memory of a task 487 -> 190 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -332,21 +334,45 @@ def late_delivery_impact(spark: SparkSession, tables_dir: str, min_days_late: in
     )
 
 
+def beginnings_asked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Add to each query the lengths of the other queries that begin it (``starts``).
+
+    The queries come in order of their words, so those that begin with the same
+    words follow one another. What came before the first query is not known:
+    all its beginnings are given, for it and for the queries that share them.
+    """
+    last, lengths = None, []
+    for batch in batches:
+        starts = []
+        for query in batch["query"]:
+            if last is None:
+                lengths = [i for i, char in enumerate(query) if char == " "]
+            while last and lengths and not query.startswith(last[: lengths[-1]] + " "):
+                lengths.pop()
+            starts.append(lengths.copy())
+            lengths.append(len(query))
+            last = query
+        yield batch.assign(starts=starts)
+
+
 def query_completions(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """For each query, the ``k`` most requested longer queries that begin with it and a space.
 
-    Queries are compared in lower case without outer spaces. Every query is
-    offered to each of its own leading word sequences, so no two queries are
-    ever compared, and a popular beginning is cut to ``k`` rows per task before
-    the shuffle.
+    Queries are compared in lower case without outer spaces. They are put in
+    order once, so that each one meets only the queries that begin it; most
+    beginnings are no query and are never shuffled. A popular beginning is cut
+    to ``k`` rows per task before the shuffle.
     """
+    ship_package(spark)
     asked = kept_requests(spark, tables_dir).select(F.trim(F.lower("query")).alias("query")).where(F.col("query") != "")
-    queries = asked.groupBy("query").agg(F.count("*").alias("requests"))
-    n_spaces = F.length("query") - F.length(F.replace("query", F.lit(" "), F.lit("")))
-    starts = (
-        queries.withColumn("spaces", n_spaces).where(F.col("spaces") > 0)
-        .select("query", "requests", F.explode(F.sequence(F.lit(1), F.col("spaces"))).alias("n"))
-        .select(F.expr("substring_index(query, ' ', n)").alias("start"), "query", "requests")
+    words = F.split("query", " ")
+    ordered = (
+        asked.groupBy("query").agg(F.count("*").alias("requests"))
+        .repartitionByRange(words).withColumn("words", words).sortWithinPartitions("words").drop("words")
+    )
+    queries = config.stored(ordered.mapInPandas(beginnings_asked, "query string, requests long, starts array<int>"), "asked-queries")
+    starts = queries.select("query", "requests", F.explode("starts").alias("n")).select(
+        F.substring("query", F.lit(1), F.col("n")).alias("start"), "query", "requests"
     )
     totals = starts.groupBy("start").agg(F.count("*").alias("completions"))
     order = Window.partitionBy("start").orderBy(F.desc("requests"), "query")

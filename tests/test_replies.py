@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta, timezone
 from urllib.parse import unquote, urlparse
 
+import pandas as pd
 import pyarrow.parquet as pq
 
 from linesmith.plans import replies, requests
@@ -87,3 +88,30 @@ def test_completions(spark, tmp_dir):
         "red": ("red bus ; red car", 4), "red car": ("red car wash", 1), "red  car": ("", 0), "red car wash": ("", 0),
         "redcar": ("", 0), "blue sky": ("", 0), "red bus": ("", 0),
     }
+
+
+def test_completions_do_not_depend_on_how_queries_are_dealt_out(spark, tmp_dir):
+    # Made-up queries: a tab sorts before a space, and beginnings are shared by queries of several tasks.
+    asked = [f"red{c}{w}" for c in (" ", "\t", "  ", "-") for w in ("car", "car wash", "car wash now", "é", "\U0001f697 car")] * 2
+    asked += ["red", "red", "red car wash now or later", "é", "é a", "\U0001f697", "\U0001f697 x", "\U0001f697 x y"]
+    rows = [("f", i + 2, f"n,{q}", datetime(2026, 1, 1)) for i, q in enumerate(asked)] + [("f", 1, None, datetime(2026, 1, 1))]
+    write_tables(spark, tmp_dir, request_lines=spark.createDataFrame(rows, "file string, line_no long, line string, landed_at timestamp"))
+    counts, want = Counter(asked), {}
+    for query in counts:
+        found = sorted((-n, q) for q, n in counts.items() if q.startswith(f"{query} "))
+        want[query] = (" ; ".join(q for _, q in found[:3]), len(found))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        completions = requests.query_completions(spark, tmp_dir, k=3)
+        got = [(r.query, (r.results, r.completions)) for r in completions.collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(got) == len(want) and dict(got) == want
+    assert not any("request_lines" in file for file in completions.inputFiles())  # the lines are read and counted once
+
+
+def test_only_queries_are_offered_completions():
+    asked = ["a b c", "a b c d", "a b x", "a c", "b", "b a", "b a c"]
+    batches = [pd.DataFrame({"query": asked[:3]}), pd.DataFrame({"query": asked[3:]})]
+    found = [[*starts] for batch in requests.beginnings_asked(iter(batches)) for starts in batch["starts"]]
+    assert found == [[1, 3], [1, 3, 5], [1, 3], [1], [], [1], [1, 3]]
