@@ -52,24 +52,29 @@ def refresh_lookup_cache(
     return stored
 
 
-def replies_in_force(moments: DataFrame, log: DataFrame) -> DataFrame:
+def replies_in_force(moments: DataFrame, log: DataFrame, landings: DataFrame | None = None) -> DataFrame:
     """For each distinct ``query, landed_at`` of ``moments``, the last ``reply`` at or before it (null if none).
 
-    Moments and replies are put in order day by day, and each day only hands its
-    last reply on, so that no task sees all replies of a much asked query.
+    Of a query's replies on one day, only the last before each landing can be in
+    force, so no task has to put all replies of a much asked query in order.
+    ``landings`` has every ``landed_at`` of ``moments``, where a smaller table does.
     """
+    times = (moments if landings is None else landings).groupBy(utc_date("landed_at").alias("day")).agg(
+        F.collect_set("landed_at").alias("landings")
+    )
+    next_landing = F.array_min(F.filter("landings", lambda landed_at: landed_at >= F.col("replied_at")))
     reply = F.struct("replied_at", "reply_id", "status", "body")
-    replies = log.select("query", F.col("replied_at").alias("at"), reply.alias("reply"))
-    events = moments.select("query", F.col("landed_at").alias("at")).distinct().unionByName(replies, allowMissingColumns=True)
-    events = events.withColumn("day", utc_date("at")).withColumn("is_moment", F.col("reply").isNull())
-    so_far = Window.partitionBy("query", "day").orderBy("at", "is_moment", "reply.reply_id")
-    same_day = events.withColumn("reply", F.last("reply", ignorenulls=True).over(so_far)).where("is_moment")
-    days_before = Window.partitionBy("query").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = events.groupBy("query", "day").agg(F.max("reply").alias("last")).select(
-        "query", "day", F.last("last", ignorenulls=True).over(days_before).alias("carried")
+    replies = (
+        log.withColumn("day", utc_date("replied_at")).join(F.broadcast(times), "day", "left")
+        .groupBy("query", "day", next_landing.alias("landing")).agg(F.max(reply).alias("reply"))
+        .select("query", F.col("reply.replied_at").alias("at"), "reply")
     )
-    return same_day.join(carried, ["query", "day"]).select(
-        "query", F.col("at").alias("landed_at"), F.coalesce("reply", "carried").alias("reply")
+    events = moments.select("query", F.col("landed_at").alias("at")).distinct().unionByName(replies, allowMissingColumns=True)
+    so_far = Window.partitionBy("query").orderBy("at", "is_moment")
+    return (
+        events.withColumn("is_moment", F.col("reply").isNull())
+        .withColumn("reply", F.last("reply", ignorenulls=True).over(so_far.rowsBetween(Window.unboundedPreceding, 0)))
+        .where("is_moment").select("query", F.col("at").alias("landed_at"), "reply")
     )
 
 
@@ -81,9 +86,10 @@ def rebuild_past_results(spark: SparkSession, tables_dir: str, output_dir: str |
     under ``output_dir`` to one text file, ``name,results`` first.
     """
     landed = tables.request_lines(spark, tables_dir).groupBy("file").agg(F.min("landed_at").alias("landed_at"))
-    pairs = kept_requests(spark, tables_dir).select("file", "name", "query").distinct().join(landed, "file")
-    known = replies_in_force(pairs, tables.reply_log(spark, tables_dir))
-    results = pairs.join(known, ["query", "landed_at"]).select(
+    kept = kept_requests(spark, tables_dir).where("query is not null")
+    pairs = kept.select("file", "name", "query").distinct().join(landed.where("landed_at is not null"), "file")
+    known = replies_in_force(pairs, tables.reply_log(spark, tables_dir), landed).where("reply is not null")
+    results = pairs.join(known, ["query", "landed_at"], "left").select(
         "file", "name", "query",
         F.when(F.col("reply").isNotNull(), results_from("reply.status", "reply.body")).alias("results"),
         F.col("reply.replied_at").alias("replied_at"),

@@ -79,6 +79,51 @@ def test_reply_in_force_on_the_day_and_from_days_before(spark):
     assert {tuple(r) for r in got} == {(1, None), (5, "same instant"), (9, "later")}
 
 
+def _landings_and_log(spark):
+    """Made-up landings (two on one day, one at midnight) and replies around them, some without a time or a query."""
+    start = datetime(2026, 1, 5)
+    landings = [start, start + timedelta(hours=8), start + timedelta(hours=16), start + timedelta(days=4, hours=1)]
+    times = [None, None] + [start + timedelta(hours=h) for h in (-30, -1, 0, 7, 8, 8, 9, 15, 17, 18, 40, 97, 98)]
+    log = [(i, "often", 200, f"body {i}", at) for i, at in enumerate(times)] + [(90, "untimed", 404, None, None), (91, None, 200, "x", start)]
+    log += [(92, "late", 200, "late", start + timedelta(hours=12)), (93, "null body", 200, None, start)]
+    asked = [(q, at) for q in ("often", "untimed", "late", "null body", "never") for at in landings] * 2
+    return asked, log, (
+        spark.createDataFrame(asked, "query string, landed_at timestamp"),
+        spark.createDataFrame(log, "reply_id long, query string, status int, body string, replied_at timestamp"),
+    )
+
+
+def test_last_reply_before_each_landing(spark):
+    asked, log, (moments, replies_log) = _landings_and_log(spark)
+    want = {}
+    for query, at in asked:
+        known = [(t or datetime.min, i) for i, q, _, _, t in log if q == query and (t is None or t <= at)]
+        want[query, at] = max(known)[1] if known else None
+    for landings in (None, moments.select("landed_at")):
+        got = replies.replies_in_force(moments, replies_log, landings).select("query", "landed_at", "reply.reply_id").collect()
+        assert len(got) == len(want) and {(r.query, r.landed_at): r.reply_id for r in got} == want
+
+
+def test_reply_lookup_shuffles_moments_twice(spark):
+    _, _, (moments, log) = _landings_and_log(spark)
+    plan = replies.replies_in_force(moments, log, moments)._jdf.queryExecution().executedPlan().toString()
+    # Days of the landings, distinct moments, replies by landing, and both together by query.
+    assert plan.count("Exchange hashpartitioning") <= 4
+
+
+def test_files_without_a_landing_time_have_only_a_header(spark, tmp_dir):
+    rows = [("a", 2, "n,q", None), ("b", 2, "n,q", datetime(2026, 1, 2)), ("b", 3, "n,q", None), ("b", 4, "n,other", None), (None, 2, "n,q", datetime(2026, 1, 2))]
+    log = [(1, "q", 200, "first", datetime(2026, 1, 1)), (2, "q", 200, "later", datetime(2026, 1, 3))]
+    write_tables(
+        spark, tmp_dir, request_lines=spark.createDataFrame(rows, "file string, line_no long, line string, landed_at timestamp"),
+        reply_log=spark.createDataFrame(log, "reply_id long, query string, status int, body string, replied_at timestamp"),
+    )
+    got = replies.rebuild_past_results(spark, tmp_dir, output_dir=f"{tmp_dir}/out").select("file", "name", "query", "results").collect()
+    assert sorted(map(tuple, got), key=str) == [("b", "n", "other", None), ("b", "n", "q", "first")]
+    written = spark.read.text(f"{tmp_dir}/out/files").where("file = 'a'").collect()
+    assert [r.value for r in written] == ["name,results"]
+
+
 def test_completions(spark, tmp_dir):
     asked = ["red", "RED car", "red car", " red  car ", "red car wash", "redcar", "blue sky", "", "red bus", "red bus "]
     rows = [("f", i + 2, f"n,{q}", datetime(2026, 1, 1)) for i, q in enumerate(asked)]
